@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from railbook.functions import columns as C
 from railbook.functions import rules
 from railbook.functions.ordering import consecutive_ids
-from railbook.sources.tables import Tables, bounded_broadcast
+from railbook.sources.tables import Tables, bounded_broadcast, distinct_calls
 
 
 # ---------------------------------------------------------------- routes
@@ -60,6 +60,11 @@ def station_pairs(stops: DataFrame) -> DataFrame:
     )
 
 
+def route_pairs(tables: Tables) -> DataFrame:
+    """``station_pairs`` of the snapshot's stops, built once and broadcast after a size check."""
+    return tables.lookup("station_pairs", lambda: station_pairs(tables["stops"]))
+
+
 def resolve_journey(requests: DataFrame, stops: DataFrame) -> DataFrame:
     """Locate both stations of each request on its train; distance is null when it cannot be travelled."""
     pairs = bounded_broadcast(station_pairs(stops))
@@ -125,9 +130,12 @@ def band_lookup(tables: Tables) -> DataFrame:
 
     Keyed by (train_code, class_id, from_km, to_km); bounded by the network size.
     """
-    pairs = station_pairs(tables["stops"]).select("train_code", "from_km", "to_km").distinct()
-    keys = pairs.crossJoin(tables.small("classes").select("class_id").distinct())
-    return best_bands(keys, tables.small("fares"))
+    def build():
+        pairs = station_pairs(tables["stops"]).select("train_code", "from_km", "to_km").distinct()
+        keys = pairs.crossJoin(tables.small("classes").select("class_id").distinct())
+        return best_bands(keys, tables.small("fares"))
+
+    return tables.lookup("band_lookup", build)
 
 
 def priced_requests(tables: Tables, requests: DataFrame) -> DataFrame:
@@ -135,9 +143,9 @@ def priced_requests(tables: Tables, requests: DataFrame) -> DataFrame:
 
     Three broadcast hash joins against bounded lookups; the requests are not shuffled.
     """
-    pairs = bounded_broadcast(station_pairs(tables["stops"]))
+    pairs = route_pairs(tables)
     classes = tables.small("classes").select(C.code("class_code").alias("class_code_n"), "class_id")
-    bands = bounded_broadcast(band_lookup(tables))
+    bands = band_lookup(tables)
     req = requests.withColumns({
         "from_code": C.code("from_station"), "to_code": C.code("to_station"), "class_code_n": C.code("class_code"),
     })
@@ -149,7 +157,7 @@ def priced_requests(tables: Tables, requests: DataFrame) -> DataFrame:
 
 
 def _requests(tables: Tables) -> DataFrame:
-    return tables["booking_requests"].dropDuplicates(["request_seq"])
+    return distinct_calls(tables["booking_requests"])
 
 
 def _resolved_priced(tables: Tables) -> DataFrame:

@@ -41,6 +41,7 @@ class Tables(Mapping):
         self.root = root
         self._frames: dict[str, DataFrame] = dict(frames or {})
         self._counts: dict[str, int] = {}
+        self._lookups: dict[str, DataFrame] = {}
         self.broadcast_row_limit = broadcast_row_limit
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -63,6 +64,8 @@ class Tables(Mapping):
         merged.update(frames)
         out = Tables(self.spark, self.root, merged, self.broadcast_row_limit)
         out._counts = {k: v for k, v in self._counts.items() if k not in frames}
+        if not set(frames) & {"stops", "fares", "classes", "trains"}:
+            out._lookups = self._lookups
         return out
 
     def row_count(self, name: str) -> int:
@@ -70,6 +73,18 @@ class Tables(Mapping):
             self._counts[name] = self[name].count()
         return self._counts[name]
 
+    def lookup(self, key: str, build) -> DataFrame:
+        """A lookup derived from dimension tables, built once per snapshot view.
+
+        The lookup is cached and counted once; it is hinted for broadcast only
+        when that count is within the broadcast limit.
+        """
+        if key not in self._lookups:
+            df = build().cache()
+            n = df.count()
+            self._lookups[key] = F.broadcast(df) if n <= self.broadcast_row_limit else df
+        return self._lookups[key]
+
     def small(self, name: str) -> DataFrame:
         """A dimension table, hinted for broadcast when its checked size allows it."""
         df = self[name]
@@ -109,11 +124,19 @@ def normalise_table(name: str, df: DataFrame) -> DataFrame:
         fix["rac_limit"] = F.coalesce("rac_limit", F.lit(rules.DEFAULT_RAC_LIMIT))
     out = df.withColumns(fix) if fix else df
     if name in ("booking_requests", "cancel_requests"):
-        # Replayed calls carry the same request_seq and are identical: keep one.
-        out = out.dropDuplicates(["request_seq"])
+        out = distinct_calls(out)
     return out
 
 
+def distinct_calls(calls: DataFrame) -> DataFrame:
+    """Replayed calls repeat a request_seq with identical content: keep one of each.
+
+    ``distinct`` over all columns runs as a hash aggregate with a map-side
+    partial step, unlike keeping the first row per key, which sorts.
+    """
+    return calls.distinct()
+
+
 def normalise(tables: Tables, names: Iterable[str] = SOURCE_TABLES) -> Tables:
     """The published snapshot view: every named table normalised."""
     return tables.with_tables(**{n: normalise_table(n, tables[n]) for n in names})
