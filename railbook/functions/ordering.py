@@ -4,6 +4,11 @@ A window with no ``partitionBy`` runs on a single task. Here the table is
 range-partitioned on the order key instead. Each range is numbered locally,
 and the offsets of the ranges (one row per partition, so their number is
 bounded by the partition count) are summed and broadcast back.
+
+Range bounds come from sampling, so two evaluations of the same plan may cut
+the ranges differently. The locally numbered frame is therefore checkpointed
+to the session's shared checkpoint folder, and both the offsets and the rows
+are read from that one copy.
 """
 
 from __future__ import annotations
@@ -13,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from railbook.session import shared_dir
+
 _PART = "_range_part"
 
 
@@ -23,13 +30,18 @@ def _ranged(df: DataFrame, order: Sequence[str], partitions: int | None) -> Data
     )
 
 
+def _materialise(df: DataFrame) -> DataFrame:
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def consecutive_ids(
     df: DataFrame, order: Sequence[str], id_col: str, start: int | F.Column = 1, partitions: int | None = None
 ) -> DataFrame:
     """Number rows ``start, start + 1, ...`` in ``order`` (which must be a unique key)."""
     ranged = _ranged(df, order, partitions)
     local = Window.partitionBy(_PART).orderBy(*[F.col(c).asc_nulls_last() for c in order])
-    numbered = ranged.withColumn("_local", F.row_number().over(local))
+    numbered = _materialise(ranged.withColumn("_local", F.row_number().over(local)))
     sizes = numbered.groupBy(_PART).agg(F.max("_local").alias("_n"))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(_PART, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
@@ -45,7 +57,7 @@ def earlier_max(df: DataFrame, order: str, value: str, out_col: str, partitions:
     """For each row, the maximum of ``value`` over rows with a smaller ``order`` (null for the first)."""
     ranged = _ranged(df, [order], partitions)
     local = Window.partitionBy(_PART).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    with_local = ranged.withColumn("_local_max", F.max(value).over(local))
+    with_local = _materialise(ranged.withColumn("_local_max", F.max(value).over(local)))
     part_max = with_local.groupBy(_PART).agg(F.max(value).alias("_pmax"))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = part_max.select(_PART, F.max("_pmax").over(before).alias("_prev_max"))

@@ -269,3 +269,113 @@ def ticket_fare_check(tables: Tables) -> DataFrame:
     ).withColumn("difference", diff).withColumn(
         "mismatch", F.coalesce(F.col("difference") != 0, F.lit(True))
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Independent statements of what the jobs above return, used to test them.
+
+ROUTE_LEGS_SQL = """
+WITH m AS (SELECT DISTINCT train_code, km_from_origin AS km FROM stops WHERE km_from_origin IS NOT NULL)
+SELECT a.train_code, a.km AS from_km, min(b.km) AS to_km, min(b.km) - a.km AS distance
+FROM m a JOIN m b ON a.train_code = b.train_code AND b.km > a.km
+GROUP BY a.train_code, a.km
+"""
+
+REQUEST_JOURNEYS_CTE = """
+req AS (SELECT DISTINCT request_seq, train_code, upper(trim(from_station)) AS fc, upper(trim(to_station)) AS tc,
+               upper(trim(class_code)) AS cc, lower(trim(category)) AS cat
+        FROM booking_requests),
+st AS (SELECT train_code, upper(trim(via_station_code)) AS code, km_from_origin AS km
+       FROM stops WHERE km_from_origin IS NOT NULL),
+fromkm AS (SELECT req.request_seq, min(a.km) AS from_km
+           FROM req JOIN st a ON a.train_code = req.train_code AND a.code = req.fc
+                    JOIN st b ON b.train_code = req.train_code AND b.code = req.tc AND b.km > a.km
+           GROUP BY req.request_seq),
+journey AS (SELECT req.*, f.from_km,
+                   (SELECT min(b.km) FROM st b
+                    WHERE b.train_code = req.train_code AND b.code = req.tc AND b.km > f.from_km) AS to_km
+            FROM req LEFT JOIN fromkm f USING (request_seq)),
+j AS (SELECT journey.*, c.class_id FROM journey LEFT JOIN classes c ON upper(trim(c.class_code)) = journey.cc
+      WHERE journey.from_km IS NOT NULL),
+cov AS (SELECT j.request_seq, f.train_fare_id, f.fare,
+               row_number() OVER (PARTITION BY j.request_seq ORDER BY f.to_km - f.from_km, f.train_fare_id) AS rn
+        FROM j JOIN fares f ON f.train_code = j.train_code AND f.class_id = j.class_id
+                           AND f.from_km <= j.from_km AND f.to_km >= j.to_km),
+near AS (SELECT j.request_seq, f.train_fare_id, f.fare,
+                abs(f.from_km - j.from_km) + abs(f.to_km - j.to_km) AS gap,
+                row_number() OVER (PARTITION BY j.request_seq
+                                   ORDER BY abs(f.from_km - j.from_km) + abs(f.to_km - j.to_km), f.train_fare_id) AS rn
+         FROM j JOIN fares f ON f.train_code = j.train_code AND f.class_id = j.class_id)
+"""
+
+RESOLVE_JOURNEY_SQL = "WITH " + REQUEST_JOURNEYS_CTE + """
+SELECT request_seq, from_km, to_km, to_km - from_km AS distance FROM journey
+"""
+
+COVERING_FARE_SQL = "WITH " + REQUEST_JOURNEYS_CTE + """
+SELECT j.request_seq, cov.train_fare_id, cov.fare
+FROM j LEFT JOIN cov ON cov.request_seq = j.request_seq AND cov.rn = 1
+"""
+
+NEAREST_FARE_SQL = "WITH " + REQUEST_JOURNEYS_CTE + """
+SELECT j.request_seq, near.train_fare_id, near.fare, CAST(near.gap AS INTEGER) AS gap
+FROM j LEFT JOIN near ON near.request_seq = j.request_seq AND near.rn = 1
+"""
+
+QUOTE_FARE_SQL = "WITH " + REQUEST_JOURNEYS_CTE + """,
+x AS (SELECT j.request_seq, j.cat,
+             CASE WHEN cov.fare IS NOT NULL THEN cov.fare ELSE near.fare END AS x,
+             CASE WHEN cov.fare IS NOT NULL THEN 'covering' ELSE 'nearest' END AS src
+      FROM j LEFT JOIN cov ON cov.request_seq = j.request_seq AND cov.rn = 1
+             LEFT JOIN near ON near.request_seq = j.request_seq AND near.rn = 1),
+b AS (SELECT request_seq, cat,
+             CAST(CASE WHEN x IS NULL OR x <= 0 THEN 1000.00 ELSE x END AS DECIMAL(10,2)) AS base_fare,
+             CASE WHEN x IS NULL OR x <= 0 THEN 'default' ELSE src END AS fare_source
+      FROM x)
+SELECT request_seq, base_fare,
+       CAST(round(base_fare * CASE cat WHEN 'student' THEN 0.75 WHEN 'senior' THEN 0.60
+                                       WHEN 'disabled' THEN 0.50 WHEN 'child' THEN 0.50 ELSE 1.00 END, 2)
+            AS DECIMAL(10,2)) AS fare,
+       fare_source
+FROM b
+"""
+
+BUILD_FARE_TABLE_SQL = """
+WITH m AS (SELECT DISTINCT train_code, km_from_origin AS km FROM stops WHERE km_from_origin IS NOT NULL),
+legs AS (SELECT a.train_code, a.km AS from_km, min(b.km) AS to_km
+         FROM m a JOIN m b ON a.train_code = b.train_code AND b.km > a.km GROUP BY a.train_code, a.km),
+bands AS (SELECT legs.train_code, c.class_id, legs.from_km, legs.to_km,
+                 CAST(DATE '2026-01-01' AS DATE) AS from_date, CAST(DATE '2027-01-01' AS DATE) AS to_date,
+                 CAST((legs.to_km - legs.from_km) * CASE c.class_id
+                     WHEN 'C001' THEN 5.00 WHEN 'C002' THEN 3.50 WHEN 'C003' THEN 2.50 WHEN 'C004' THEN 1.80
+                     WHEN 'C005' THEN 2.00 WHEN 'C006' THEN 3.00 WHEN 'C007' THEN 1.20 WHEN 'C008' THEN 0.80
+                     WHEN 'C009' THEN 4.50 ELSE 1.50 END AS DECIMAL(10,2)) AS fare
+          FROM legs CROSS JOIN (SELECT DISTINCT class_id FROM classes WHERE class_id <> 'C010') c)
+SELECT CAST((SELECT coalesce(max(train_fare_id), 0) FROM fares)
+            + row_number() OVER (ORDER BY train_code, class_id, from_km) AS BIGINT) AS train_fare_id,
+       train_code, class_id, from_km, to_km, from_date, to_date, fare
+FROM bands
+"""
+
+PRICEABLE_TICKETS_SQL = """
+SELECT t.* FROM tickets t
+WHERE t.from_km IS NOT NULL AND t.to_km IS NOT NULL
+  AND EXISTS (SELECT 1 FROM fares f WHERE f.train_code = t.train_code AND f.from_km <= t.from_km AND f.to_km >= t.to_km)
+"""
+
+FARE_BAND_COVERAGE_SQL = """
+WITH m AS (SELECT DISTINCT train_code, km_from_origin AS km FROM stops WHERE km_from_origin IS NOT NULL),
+legs AS (SELECT a.train_code, a.km AS from_km, min(b.km) AS to_km
+         FROM m a JOIN m b ON a.train_code = b.train_code AND b.km > a.km GROUP BY a.train_code, a.km),
+grid AS (SELECT t.train_code, c.class_id FROM (SELECT DISTINCT train_code FROM stops) t
+         CROSS JOIN (SELECT DISTINCT class_id FROM classes WHERE class_id <> 'C010') c)
+SELECT g.train_code, g.class_id,
+       CAST(count(l.from_km) AS BIGINT) AS legs,
+       CAST(count(l.from_km) FILTER (WHERE NOT EXISTS (
+           SELECT 1 FROM fares f WHERE f.train_code = g.train_code AND f.class_id = g.class_id
+             AND f.from_km <= l.from_km AND f.to_km >= l.to_km
+             AND DATE '2026-04-14' BETWEEN f.from_date AND f.to_date AND f.fare IS NOT NULL AND f.fare > 0))
+            AS BIGINT) AS uncovered_legs
+FROM grid g LEFT JOIN legs l ON l.train_code = g.train_code
+GROUP BY g.train_code, g.class_id
+"""
