@@ -285,3 +285,105 @@ def pnr_status(tables: Tables) -> DataFrame:
         "r.booking_status", "r.waitlist_position", "f.fare_from_table", "r.seat_status", "r.cancellation_time",
         "r.original_fare", "r.refund_amount",
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Independent statements of what the reports above return, used to test them.
+
+TRAIN_SCHEDULE_SQL = """
+SELECT t.train_code, t.train_name, t.start_time, t.end_time, s.via_station_name, s.km_from_origin, s.reach_time,
+       s.details_id
+FROM trains t LEFT JOIN stops s ON s.train_code = t.train_code
+"""
+
+PASSENGER_MANIFEST_SQL = """
+SELECT t.train_code, t.from_date, p.pnr_no, p.passenger_id, p.pax_name, p.pax_age, p.pax_sex, p.category,
+       p.class_code, p.seat_no, p.booking_status, p.waitlist_position, p.srl_no
+FROM passengers p JOIN tickets t ON t.pnr_no = p.pnr_no
+WHERE p.booking_status = 'Confirmed'
+"""
+
+WAITLISTED_PASSENGERS_SQL = """
+SELECT t.train_code, p.srl_no, p.pax_name, p.waitlist_position, t.from_station, t.to_station, t.from_date
+FROM passengers p JOIN tickets t ON t.pnr_no = p.pnr_no
+WHERE p.booking_status = 'Waitlist'
+"""
+
+TRAIN_REFUND_BREAKDOWN_SQL = """
+SELECT t.train_code, t.from_date, t.pnr_no, c.cancellation_id, p.srl_no, p.pax_name, c.original_fare, c.refund_amount
+FROM tickets t JOIN cancellations c ON c.pnr_no = t.pnr_no JOIN passengers p ON p.pnr_no = t.pnr_no
+"""
+
+TRAIN_REFUND_TOTAL_SQL = """
+SELECT t.train_code, t.from_date, CAST(sum(c.refund_amount) AS DECIMAL(20,2)) AS total_refund_amount
+FROM cancellations c JOIN tickets t ON t.pnr_no = c.pnr_no
+GROUP BY t.train_code, t.from_date
+"""
+
+REVENUE_REPORT_SQL = """
+WITH g AS (
+  SELECT pay.pay_date AS payment_date, p.class_code, tr.train_name,
+         CAST(sum(pay.amount) AS DECIMAL(20,2)) AS daily_revenue, CAST(count(DISTINCT pay.pnr_no) AS BIGINT) AS tickets_sold
+  FROM payments pay
+  JOIN passengers p ON p.pnr_no = pay.pnr_no AND p.srl_no = pay.srl_no
+  JOIN tickets t ON t.pnr_no = pay.pnr_no
+  JOIN trains tr ON tr.train_code = t.train_code
+  WHERE pay.pay_date BETWEEN DATE '2026-01-01' AND DATE '2026-12-31'
+  GROUP BY pay.pay_date, p.class_code, tr.train_name),
+tot AS (SELECT CAST(sum(daily_revenue) AS DECIMAL(20,2)) AS total, CAST(sum(tickets_sold) AS BIGINT) AS sold FROM g)
+SELECT g.payment_date, g.class_code, g.train_name, g.daily_revenue, g.tickets_sold, tot.total AS total_revenue_generated
+FROM g CROSS JOIN tot
+UNION ALL
+SELECT CAST(NULL AS DATE), 'TOTAL', CAST(NULL AS VARCHAR), tot.total, tot.sold, tot.total FROM tot
+"""
+
+CANCELLATION_STATUS_SQL = """
+SELECT cancellation_id, pnr_no, cancellation_time, original_fare, refund_amount,
+       CASE WHEN refund_amount = 0 THEN 'No Refund' WHEN refund_amount = original_fare THEN 'Full Refund'
+            ELSE 'Partial Refund' END AS refund_status
+FROM cancellations
+"""
+
+ITEMIZED_BILL_SQL = """
+SELECT p.pnr_no, p.srl_no, p.pax_name, p.class_code, p.seat_no,
+       CAST(p.fare * 0.85 AS DECIMAL(13,4)) AS base_fare, CAST(p.fare * 0.10 AS DECIMAL(13,4)) AS service_charge,
+       CAST(p.fare * 0.05 AS DECIMAL(13,4)) AS convenience_fee, pay.amount AS payment_made, c.refund_amount,
+       CAST(p.fare + p.fare * 0.10 + p.fare * 0.05 - coalesce(c.refund_amount, 0) AS DECIMAL(16,4)) AS total_amount
+FROM passengers p LEFT JOIN payments pay ON pay.pnr_no = p.pnr_no LEFT JOIN cancellations c ON c.pnr_no = p.pnr_no
+"""
+
+APPROX_DISTINCT_TRAVELLERS_SQL = """
+SELECT t.train_code, CAST(count(DISTINCT p.passenger_id) AS BIGINT) AS travellers
+FROM passengers p JOIN tickets t ON t.pnr_no = p.pnr_no
+GROUP BY t.train_code
+"""
+
+PNR_STATUS_SQL = """
+WITH pooled AS (
+  SELECT t.train_code, p.class_code, t.from_date, try_cast(substr(trim(p.seat_no), 2) AS INTEGER) AS n
+  FROM passengers p JOIN tickets t ON t.pnr_no = p.pnr_no WHERE p.booking_status = 'Confirmed'),
+inv AS (
+  SELECT k.train_code, k.class_code, k.from_date, s.n AS seat_no,
+         CASE WHEN EXISTS (SELECT 1 FROM pooled h WHERE h.train_code = k.train_code AND h.class_code = k.class_code
+                             AND h.from_date = k.from_date AND h.n = s.n) THEN 'Booked' ELSE 'Available' END AS seat_status
+  FROM (SELECT DISTINCT t.train_code, p.class_code, t.from_date FROM passengers p JOIN tickets t ON t.pnr_no = p.pnr_no) k
+  JOIN classes c ON c.class_code = k.class_code AND c.seat_per_coach > 0
+  CROSS JOIN LATERAL (SELECT unnest(range(1, c.seat_per_coach + 1)) AS n) s),
+band AS (
+  SELECT t.pnr_no, p.srl_no, f.fare,
+         row_number() OVER (PARTITION BY t.pnr_no, p.srl_no ORDER BY f.train_fare_id) AS rn
+  FROM tickets t JOIN passengers p ON p.pnr_no = t.pnr_no
+  JOIN classes c ON c.class_code = p.class_code
+  JOIN fares f ON f.train_code = t.train_code AND f.class_id = c.class_id AND f.from_km = t.from_km
+              AND f.to_km = t.to_km AND t.from_date BETWEEN f.from_date AND f.to_date)
+SELECT t.pnr_no, t.train_code, tr.train_name, t.from_station, t.to_station, t.from_date, t.to_date,
+       p.srl_no, p.pax_name, p.pax_age, p.pax_sex, p.category, p.class_code, p.seat_no, p.fare, p.booking_status,
+       p.waitlist_position, b.fare AS fare_from_table, inv.seat_status, c.cancellation_time, c.original_fare,
+       c.refund_amount
+FROM tickets t JOIN trains tr ON tr.train_code = t.train_code
+LEFT JOIN passengers p ON p.pnr_no = t.pnr_no
+LEFT JOIN cancellations c ON c.pnr_no = t.pnr_no
+LEFT JOIN band b ON b.pnr_no = t.pnr_no AND b.srl_no = p.srl_no AND b.rn = 1
+LEFT JOIN inv ON inv.train_code = t.train_code AND inv.class_code = p.class_code AND inv.from_date = t.from_date
+             AND inv.seat_no = try_cast(substr(trim(p.seat_no), 2) AS INTEGER)
+"""
