@@ -106,8 +106,61 @@ def pool_load_factor(tables: Tables) -> DataFrame:
 def seat_double_bookings(tables: Tables) -> DataFrame:
     """Seats held by two or more live Confirmed passengers of one pool."""
     pooled = pool_passengers(tables["passengers"], tables["tickets"], "booking_status", "seat_no", "srl_no")
-    live = pooled.where((F.col("booking_status") == "Confirmed") & F.col("seat_no").isNotNull())
-    grouped = live.groupBy(*POOL, C.code("seat_no").alias("seat_no")).agg(
+    live = pooled.where((F.col("booking_status") == "Confirmed") & F.col("seat_no").isNotNull()).withColumn(
+        "seat_no", C.code("seat_no")
+    )
+    # Count holders first (a partial aggregate), then gather serial numbers only for the doubled seats.
+    doubled = live.groupBy(*POOL, "seat_no").agg(F.count("*").alias("holders")).where(F.col("holders") >= 2)
+    return live.join(doubled, [*POOL, "seat_no"], "left_semi").groupBy(*POOL, "seat_no").agg(
         F.count("*").alias("holders"), F.array_sort(F.collect_list("srl_no")).alias("srl_nos")
     )
-    return grouped.where(F.col("holders") >= 2)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Independent statements of what the seat jobs above return, used to test them.
+
+POOLED_PASSENGERS_CTE = """
+pp AS (SELECT t.train_code, p.class_code, t.from_date AS travel_date, p.booking_status, p.seat_no, p.srl_no
+       FROM passengers p JOIN tickets t ON t.pnr_no = p.pnr_no),
+held AS (SELECT DISTINCT train_code, class_code, travel_date, try_cast(substr(trim(seat_no), 2) AS INTEGER) AS n
+         FROM pp WHERE booking_status = 'Confirmed'),
+inv AS (SELECT k.train_code, k.class_code, k.travel_date, CAST(s.n AS INTEGER) AS seat_no,
+               CASE WHEN h.n IS NOT NULL THEN 'Booked' ELSE 'Available' END AS seat_status
+        FROM (SELECT DISTINCT train_code, class_code, travel_date FROM pp) k
+        JOIN classes c ON c.class_code = k.class_code AND c.seat_per_coach > 0
+        CROSS JOIN LATERAL (SELECT unnest(range(1, c.seat_per_coach + 1)) AS n) s
+        LEFT JOIN held h ON h.train_code = k.train_code AND h.class_code = k.class_code
+                        AND h.travel_date = k.travel_date AND h.n = s.n),
+occ AS (SELECT q.train_code, q.class_code, q.travel_date, CAST(coalesce(c.seat_per_coach, 0) AS INTEGER) AS seats,
+               CAST(coalesce(c.seat_per_coach, 0)
+                    - (SELECT count(*) FROM held h WHERE h.train_code = q.train_code AND h.class_code = q.class_code
+                         AND h.travel_date = q.travel_date AND h.n BETWEEN 1 AND coalesce(c.seat_per_coach, 0))
+                    AS BIGINT) AS free_seats,
+               q.rac_count, q.waitlist_count
+        FROM (SELECT train_code, class_code, travel_date,
+                     CAST(count(*) FILTER (WHERE booking_status = 'RAC') AS BIGINT) AS rac_count,
+                     CAST(count(*) FILTER (WHERE booking_status = 'Waitlist') AS BIGINT) AS waitlist_count
+              FROM pp GROUP BY ALL) q
+        LEFT JOIN classes c ON c.class_code = q.class_code)
+"""
+
+REFRESH_SEAT_INVENTORY_SQL = "WITH " + POOLED_PASSENGERS_CTE + "SELECT * FROM inv"
+
+AVAILABLE_SEATS_SQL = "WITH " + POOLED_PASSENGERS_CTE + """
+SELECT train_code, travel_date, class_code, seat_no, seat_status FROM inv WHERE seat_status = 'Available'
+"""
+
+POOL_OCCUPANCY_SQL = "WITH " + POOLED_PASSENGERS_CTE + "SELECT * FROM occ"
+
+POOL_LOAD_FACTOR_SQL = "WITH " + POOLED_PASSENGERS_CTE + """
+SELECT train_code, travel_date, CAST(sum(seats) AS BIGINT) AS seats, CAST(sum(seats - free_seats) AS BIGINT) AS booked,
+       CAST(sum(seats - free_seats) AS DOUBLE) / CAST(sum(seats) AS DOUBLE) AS load_factor
+FROM occ WHERE seats > 0 GROUP BY train_code, travel_date
+"""
+
+SEAT_DOUBLE_BOOKINGS_SQL = "WITH " + POOLED_PASSENGERS_CTE + """
+SELECT train_code, class_code, travel_date, upper(trim(seat_no)) AS seat_no, CAST(count(*) AS BIGINT) AS holders,
+       list_sort(list(srl_no)) AS srl_nos
+FROM pp WHERE booking_status = 'Confirmed' AND seat_no IS NOT NULL
+GROUP BY train_code, class_code, travel_date, upper(trim(seat_no)) HAVING count(*) >= 2
+"""
