@@ -101,3 +101,23 @@ def payments_from_fares(passengers: DataFrame, tickets: DataFrame, channels: Dat
     if channels is not None:
         out = out.join(channels, "pnr_no", "left")
     return out
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Independent statements of what the jobs above return, used to test them.
+
+LOGIN_COVERAGE_SQL = """
+WITH c AS (SELECT count(*) AS pax_count,
+                  count(*) FILTER (WHERE pax_name IS NOT NULL AND passenger_id IS NOT NULL) AS login_count
+           FROM passengers)
+SELECT CAST(pax_count AS BIGINT) AS pax_count, CAST(login_count AS BIGINT) AS login_count,
+       CASE WHEN pax_count = login_count THEN 'Counts match!'
+            ELSE 'Discrepancy: ' || CAST(pax_count - login_count AS VARCHAR) || ' records missing' END AS verification
+FROM c
+"""
+
+PAYMENTS_FROM_FARES_SQL = """
+SELECT p.pnr_no, min(p.srl_no) AS srl_no, t.from_date AS pay_date, CAST(round(sum(p.fare), 2) AS DECIMAL(20,2)) AS amount
+FROM passengers p JOIN tickets t ON t.pnr_no = p.pnr_no
+GROUP BY p.pnr_no, t.from_date
+"""

@@ -379,3 +379,32 @@ SELECT g.train_code, g.class_id,
 FROM grid g LEFT JOIN legs l ON l.train_code = g.train_code
 GROUP BY g.train_code, g.class_id
 """
+
+TICKET_FARE_CHECK_SQL = """
+WITH r AS (SELECT p.srl_no, p.pnr_no, p.fare, lower(trim(p.category)) AS cat, t.train_code, t.from_km, t.to_km,
+                  c.class_id
+           FROM passengers p JOIN tickets t ON t.pnr_no = p.pnr_no
+           LEFT JOIN classes c ON upper(trim(c.class_code)) = upper(trim(p.class_code))
+           WHERE t.from_km IS NOT NULL AND t.to_km IS NOT NULL),
+cov AS (SELECT r.srl_no, f.fare,
+               row_number() OVER (PARTITION BY r.srl_no ORDER BY f.to_km - f.from_km, f.train_fare_id) AS rn
+        FROM r JOIN fares f ON f.train_code = r.train_code AND f.class_id = r.class_id
+                           AND f.from_km <= r.from_km AND f.to_km >= r.to_km),
+near AS (SELECT r.srl_no, f.fare,
+                row_number() OVER (PARTITION BY r.srl_no
+                                   ORDER BY abs(f.from_km - r.from_km) + abs(f.to_km - r.to_km), f.train_fare_id) AS rn
+         FROM r JOIN fares f ON f.train_code = r.train_code AND f.class_id = r.class_id),
+x AS (SELECT r.*, CASE WHEN cov.fare IS NOT NULL THEN cov.fare ELSE near.fare END AS x,
+             CASE WHEN cov.fare IS NOT NULL THEN 'covering' ELSE 'nearest' END AS src
+      FROM r LEFT JOIN cov ON cov.srl_no = r.srl_no AND cov.rn = 1
+             LEFT JOIN near ON near.srl_no = r.srl_no AND near.rn = 1),
+q AS (SELECT x.*,
+             CAST(round(CAST(CASE WHEN x IS NULL OR x <= 0 THEN 1000.00 ELSE x END AS DECIMAL(10,2))
+                        * CASE cat WHEN 'student' THEN 0.75 WHEN 'senior' THEN 0.60 WHEN 'disabled' THEN 0.50
+                                   WHEN 'child' THEN 0.50 ELSE 1.00 END, 2) AS DECIMAL(10,2)) AS quoted_fare,
+             CASE WHEN x IS NULL OR x <= 0 THEN 'default' ELSE src END AS fare_source
+      FROM x)
+SELECT srl_no, pnr_no, fare, quoted_fare, fare_source, CAST(fare - quoted_fare AS DECIMAL(11,2)) AS difference,
+       coalesce(fare - quoted_fare <> 0, true) AS mismatch
+FROM q
+"""
