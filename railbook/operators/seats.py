@@ -8,7 +8,7 @@ row per seat or status per map task to the shuffle, however many passengers it h
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railbook.functions import columns as C
@@ -40,6 +40,26 @@ def held_seats(pooled: DataFrame, classes: DataFrame) -> DataFrame:
     ).select(*POOL, "seat_no")
 
 
+def first_free_seats(demand: DataFrame, held: DataFrame, classes: DataFrame) -> DataFrame:
+    """The ``need`` lowest free seat numbers of each pool, ranked ``r`` = 1, 2, ....
+
+    ``demand`` has one row per pool with ``need``, the most seats its takers can
+    use. The r-th free seat is at most r + (seats held in the pool), so only
+    seats 1..min(seats, need + held) are expanded, not every seat of every pool.
+    Also returns ``n_free`` (seats minus held) per pool.
+    """
+    held_n = held.groupBy(*POOL).agg(F.count("*").alias("n_held"))
+    sized = demand.join(F.broadcast(class_seats(classes).select("class_code", "seats")), "class_code").join(
+        held_n, POOL, "left"
+    ).withColumn("n_held", F.coalesce("n_held", F.lit(0)))
+    top = F.least(F.col("seats"), F.col("need") + F.col("n_held"))
+    cand = sized.where(top > 0).select(*POOL, F.explode(F.sequence(F.lit(1), top)).alias("seat_no"))
+    free = cand.join(held, [*POOL, "seat_no"], "left_anti")
+    ranked = free.withColumn("r", F.row_number().over(Window.partitionBy(*POOL).orderBy("seat_no")))
+    n_free = sized.select(*POOL, (F.col("seats") - F.col("n_held")).alias("n_free"))
+    return ranked, n_free
+
+
 def pools(pooled: DataFrame) -> DataFrame:
     return pooled.select(*POOL).distinct()
 

@@ -17,6 +17,7 @@ def spark():
         "local[*]",
         conf={
             "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "8g",
             "spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
             "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
         },
