@@ -13,17 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from railbook.operators import accounts, audits, booking, cancellation, fares, promotion, reports, seats
 from railbook.sources import snapshot
-from railbook.sources.tables import Tables, load_tables, normalise
+from railbook.sources.tables import Tables, load_tables
 
 
 def _raw(spark: SparkSession, root: str) -> Tables:
     return load_tables(spark, root)
 
 
-def _norm(spark: SparkSession, root: str) -> Tables:
-    return normalise(load_tables(spark, root))
-
-
 # ------------------------------------------------------------ loading and audits
 
 def load_snapshot(spark: SparkSession, root: str) -> DataFrame:

@@ -113,7 +113,7 @@ def best_bands(journeys: DataFrame, fares: DataFrame) -> DataFrame:
     )
 
 
-def quote_columns(base_cols: DataFrame | None = None):
+def quote_columns():
     """Expressions turning covering/nearest fares and a category into a quote."""
     cov, near = F.col("covering_fare"), F.col("nearest_fare")
     x = F.when(cov.isNotNull(), cov).otherwise(near)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railbook.sources.schemas import SCHEMAS, SOURCE_TABLES, key_column
-from railbook.sources.tables import Tables, normalise, read_table
+from railbook.sources.tables import Tables, normalise
 
 MANIFEST = "_manifest"
 
@@ -95,7 +95,3 @@ def load_snapshot_job(spark: SparkSession, input_root: str, store: str) -> tuple
     norm = normalise(raw)
     version = publish(spark, store, {n: norm[n] for n in SOURCE_TABLES})
     return version, snapshot_summary(raw)
-
-
-def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return read_table(spark, root, name)
