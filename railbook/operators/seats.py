@@ -8,7 +8,7 @@ row per seat or status per map task to the shuffle, however many passengers it h
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railbook.functions import columns as C
@@ -40,24 +40,38 @@ def held_seats(pooled: DataFrame, classes: DataFrame) -> DataFrame:
     ).select(*POOL, "seat_no")
 
 
-def first_free_seats(demand: DataFrame, held: DataFrame, classes: DataFrame) -> DataFrame:
-    """The ``need`` lowest free seat numbers of each pool, ranked ``r`` = 1, 2, ....
+def pool_state(pooled: DataFrame, classes: DataFrame) -> DataFrame:
+    """Per pool: seats, RAC limit, the held seat numbers and the RAC and waitlist counts, in one aggregate.
 
-    ``demand`` has one row per pool with ``need``, the most seats its takers can
-    use. The r-th free seat is at most r + (seats held in the pool), so only
-    seats 1..min(seats, need + held) are expanded, not every seat of every pool.
-    Also returns ``n_free`` (seats minus held) per pool.
+    ``held`` is the set of seat numbers 1..seats held by Confirmed passengers.
+    Its size is bounded by the class's seat count, however many passengers the
+    pool has, and it is collected partially on each map task before the shuffle.
     """
-    held_n = held.groupBy(*POOL).agg(F.count("*").alias("n_held"))
-    sized = demand.join(F.broadcast(class_seats(classes).select("class_code", "seats")), "class_code").join(
-        held_n, POOL, "left"
-    ).withColumn("n_held", F.coalesce("n_held", F.lit(0)))
-    top = F.least(F.col("seats"), F.col("need") + F.col("n_held"))
-    cand = sized.where(top > 0).select(*POOL, F.explode(F.sequence(F.lit(1), top)).alias("seat_no"))
-    free = cand.join(held, [*POOL, "seat_no"], "left_anti")
-    ranked = free.withColumn("r", F.row_number().over(Window.partitionBy(*POOL).orderBy("seat_no")))
-    n_free = sized.select(*POOL, (F.col("seats") - F.col("n_held")).alias("n_free"))
-    return ranked, n_free
+    confirmed = F.col("booking_status") == "Confirmed"
+    agg = pooled.groupBy(*POOL).agg(
+        F.collect_set(F.when(confirmed, C.seat_number("seat_no"))).alias("_held"),
+        F.count_if(F.col("booking_status") == "RAC").alias("rac_count"),
+        F.count_if(F.col("booking_status") == "Waitlist").alias("waitlist_count"),
+    )
+    cls = F.broadcast(class_seats(classes))
+    return agg.join(cls, "class_code", "left").select(
+        *POOL,
+        F.coalesce("seats", F.lit(0)).alias("seats"), "rac_limit",
+        F.filter("_held", lambda x: (x >= 1) & (x <= F.coalesce(F.col("seats"), F.lit(0)))).alias("held"),
+        "rac_count", "waitlist_count",
+    )
+
+
+def free_seat_list(seats: F.Column, held: F.Column, need: F.Column) -> F.Column:
+    """The ``need`` lowest free seat numbers, ascending (fewer if the pool has fewer).
+
+    The r-th free seat is at most r + (seats held), so only seats up to
+    min(seats, need + held) are listed.
+    """
+    top = F.least(seats, need + F.size(held))
+    return F.when(top >= 1, F.array_except(F.sequence(F.lit(1), top), held)).otherwise(
+        F.array().cast("array<int>")
+    )
 
 
 def pools(pooled: DataFrame) -> DataFrame:

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from railbook.operators import audits, promotion, seats
 from railbook.operators.booking import BookingBatch
 from railbook.operators.cancellation import CancellationBatch
+from railbook.operators.maintenance import append_rows, replace_rows
 from railbook.session import build_session
 from railbook.sources import snapshot
 from railbook.sources.schemas import SCHEMAS
@@ -50,19 +51,14 @@ def _seats_of(tables: Tables) -> DataFrame:
     return seats.refresh_seat_inventory(tables)
 
 
-def _replace_pools(current: DataFrame, fresh: DataFrame, pools: DataFrame) -> DataFrame:
-    """Seat table with the rows of ``pools`` replaced by ``fresh`` rows (other pools untouched)."""
-    keep = current.join(pools.select(*POOL).distinct(), POOL, "left_anti")
-    return keep.unionByName(fresh.select(*[f.name for f in SCHEMAS["seats"].fields]))
-
-
 def refreshed_seats(tables: Tables, pools: DataFrame) -> DataFrame:
     """Rebuild the inventory of ``pools`` from the passengers and splice it into the seat table."""
     classes = tables.small("classes")
     pooled = seats.pool_passengers(tables["passengers"], tables["tickets"], "booking_status", "seat_no")
     scoped = pooled.join(pools.select(*POOL).distinct(), POOL, "left_semi")
     fresh = seats.seat_inventory(seats.pools(scoped), seats.held_seats(scoped, classes), classes)
-    return _replace_pools(_seats_of(tables), fresh, pools)
+    # Pools that lost every passenger keep their old seats; touched pools are rebuilt whole.
+    return replace_rows(_seats_of(tables), fresh, POOL)
 
 
 def load_job(spark: SparkSession, input_root: str, store: str) -> JobResult:
@@ -83,7 +79,7 @@ def book_job(spark: SparkSession, store: str, requests_path: str, as_of: dt.date
     changed = {
         "tickets": after["tickets"],
         "passengers": passengers,
-        "payments": tables["payments"].unionByName(batch.payments(with_ids=True)),
+        "payments": append_rows(tables["payments"], batch.payments(with_ids=True)),
         "seats": refreshed_seats(after, touched),
     }
     version = snapshot.publish(spark, store, changed)
@@ -106,7 +102,7 @@ def cancel_job(spark: SparkSession, store: str, cancels_path: str) -> JobResult:
     passengers = promotion.apply_changes(passengers, promoted.changes)
     after = after.with_tables(passengers=passengers)
     changed = {
-        "cancellations": tables["cancellations"].unionByName(run.ledger_rows()),
+        "cancellations": append_rows(tables["cancellations"], run.ledger_rows()),
         "passengers": passengers,
         "seats": refreshed_seats(after, touched),
     }
