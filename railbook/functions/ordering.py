@@ -66,3 +66,30 @@ def earlier_max(df: DataFrame, order: str, value: str, out_col: str, partitions:
         .withColumn(out_col, F.greatest("_local_max", "_prev_max"))
         .drop(_PART, "_local_max", "_prev_max")
     )
+
+
+def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[F.Column | str], out_col: str,
+                partitions: int | None = None) -> DataFrame:
+    """``row_number`` within each key group in ``order``, with no group confined to one task.
+
+    Rows are range-partitioned on (keys, order), so a group holding a large
+    share of the table spans several ranges. Each range numbers its rows per
+    key; each key's offset in a range is the count of its rows in earlier
+    ranges (a window over one row per range and key, so a hot key brings at
+    most one row per range).
+    """
+    n = partitions or max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    ranged = df.repartitionByRange(n, *[F.col(k).asc_nulls_last() for k in keys], *order_cols).withColumn(
+        _PART, F.spark_partition_id()
+    )
+    local = Window.partitionBy(_PART, *keys).orderBy(*order_cols)
+    numbered = _materialise(ranged.withColumn("_local", F.row_number().over(local)))
+    counts = numbered.groupBy(_PART, *keys).agg(F.max("_local").alias("_n"))
+    before = Window.partitionBy(*keys).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(_PART, *keys, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    return (
+        numbered.join(offsets, [_PART, *keys])
+        .withColumn(out_col, (F.col("_offset") + F.col("_local")).cast("int"))
+        .drop(_PART, "_local", "_offset")
+    )

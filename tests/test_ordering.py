@@ -2,7 +2,7 @@
 
 import random
 
-from railbook.functions.ordering import consecutive_ids, earlier_max
+from railbook.functions.ordering import consecutive_ids, earlier_max, rank_within
 
 
 def test_consecutive_ids_follow_the_order(spark):
@@ -22,3 +22,21 @@ def test_earlier_max_matches_a_running_maximum(spark):
     for k, v in sorted(rows):
         assert got[k] == best
         best = v if best is None else max(best, v)
+
+
+def test_rank_within_groups_matches_a_per_group_count(spark):
+    random.seed(7)
+    # One hot key holds most rows, as a popular pool or a common name would.
+    rows = [(("hot" if random.random() < 0.7 else f"k{random.randint(0, 20)}"), i, random.choice([None, 1, 2, 3]))
+            for i in range(3000)]
+    df = spark.createDataFrame(rows, "g string, s long, p int").repartition(4)
+    from pyspark.sql import functions as F
+
+    got = {r["s"]: r["rk"] for r in rank_within(df, ["g"], [F.col("p").asc_nulls_last(), F.col("s")], "rk",
+                                                 partitions=9).collect()}
+    by_group = {}
+    for g, s, p in rows:
+        by_group.setdefault(g, []).append((p is None, p or 0, s))
+    for members in by_group.values():
+        for i, (_, _, s) in enumerate(sorted(members), start=1):
+            assert got[s] == i
