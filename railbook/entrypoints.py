@@ -145,6 +145,10 @@ def pool_load_factor(spark: SparkSession, root: str) -> DataFrame:
     return seats.pool_load_factor(_raw(spark, root))
 
 
+def class_load_factor(spark: SparkSession, root: str) -> DataFrame:
+    return seats.class_load_factor(_raw(spark, root))
+
+
 def seat_double_bookings(spark: SparkSession, root: str) -> DataFrame:
     return seats.seat_double_bookings(_raw(spark, root))
 

@@ -137,6 +137,23 @@ def pool_load_factor(tables: Tables) -> DataFrame:
     return agg.withColumn("load_factor", F.col("booked").cast("double") / F.col("seats").cast("double"))
 
 
+def class_load_factor(tables: Tables) -> DataFrame:
+    """Per class and journey date: pools, seats, seats held, queue lengths and the share of seats held.
+
+    Pools of classes with no seats are left out; queues count RAC and
+    waitlisted passengers of the pools that remain.
+    """
+    occ = pool_occupancy(tables).where(F.col("seats") > 0)
+    agg = occ.groupBy("class_code", "travel_date").agg(
+        F.count("*").alias("pools"),
+        F.sum("seats").cast("bigint").alias("seats"),
+        F.sum(F.col("seats") - F.col("free_seats")).cast("bigint").alias("booked"),
+        F.sum("rac_count").cast("bigint").alias("rac"),
+        F.sum("waitlist_count").cast("bigint").alias("waitlisted"),
+    )
+    return agg.withColumn("load_factor", F.col("booked").cast("double") / F.col("seats").cast("double"))
+
+
 def seat_double_bookings(tables: Tables) -> DataFrame:
     """Seats held by two or more live Confirmed passengers of one pool."""
     pooled = pool_passengers(tables["passengers"], tables["tickets"], "booking_status", "seat_no", "srl_no")
@@ -192,6 +209,14 @@ SELECT train_code, travel_date, CAST(sum(seats) AS BIGINT) AS seats, CAST(sum(se
 FROM occ WHERE seats > 0 GROUP BY train_code, travel_date
 """
 
+CLASS_LOAD_FACTOR_SQL = "WITH " + POOLED_PASSENGERS_CTE + """
+SELECT class_code, travel_date, CAST(count(*) AS BIGINT) AS pools, CAST(sum(seats) AS BIGINT) AS seats,
+       CAST(sum(seats - free_seats) AS BIGINT) AS booked, CAST(sum(rac_count) AS BIGINT) AS rac,
+       CAST(sum(waitlist_count) AS BIGINT) AS waitlisted,
+       CAST(sum(seats - free_seats) AS DOUBLE) / CAST(sum(seats) AS DOUBLE) AS load_factor
+FROM occ WHERE seats > 0 GROUP BY class_code, travel_date
+"""
+
 SEAT_DOUBLE_BOOKINGS_SQL = "WITH " + POOLED_PASSENGERS_CTE + """
 SELECT train_code, class_code, travel_date, upper(trim(seat_no)) AS seat_no, CAST(count(*) AS BIGINT) AS holders,
        list_sort(list(srl_no)) AS srl_nos
