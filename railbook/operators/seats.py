@@ -89,11 +89,25 @@ def seat_inventory(pool_keys: DataFrame, held: DataFrame, classes: DataFrame) ->
     )
 
 
+def inventory_of(pooled: DataFrame, classes: DataFrame) -> DataFrame:
+    """Seats 1..seat_per_coach of every pool in ``pooled``: Booked where a Confirmed passenger holds it.
+
+    Built from ``pool_state``: one aggregate per pool, then each pool's seats are
+    generated with their status; no join of seat rows against held seats.
+    """
+    state = pool_state(pooled, classes).where(F.col("seats") > 0)
+    seats = state.select(*POOL, "held", F.explode(F.sequence(F.lit(1), F.col("seats"))).alias("seat_no"))
+    return seats.select(
+        *POOL, "seat_no",
+        F.when(F.array_contains("held", F.col("seat_no")), F.lit("Booked")).otherwise(F.lit("Available"))
+        .alias("seat_status"),
+    )
+
+
 def refresh_seat_inventory(tables: Tables) -> DataFrame:
     """The inventory of every pool that has passengers, with seats of Confirmed passengers Booked."""
-    classes = tables.small("classes")
     pooled = pool_passengers(tables["passengers"], tables["tickets"], "booking_status", "seat_no")
-    return seat_inventory(pools(pooled), held_seats(pooled, classes), classes)
+    return inventory_of(pooled, tables.small("classes"))
 
 
 def available_seats(tables: Tables) -> DataFrame:
@@ -112,19 +126,10 @@ def queue_counts(pooled: DataFrame) -> DataFrame:
 
 def pool_occupancy(tables: Tables) -> DataFrame:
     """Seats, free seats, RAC and waitlist counts of every pool with passengers."""
-    classes = tables.small("classes")
     pooled = pool_passengers(tables["passengers"], tables["tickets"], "booking_status", "seat_no")
-    held = held_seats(pooled, classes).groupBy(*POOL).agg(F.count("*").alias("held"))
-    counts = queue_counts(pooled)
-    return (
-        counts.join(held, POOL, "left")
-        .join(F.broadcast(class_seats(classes).select("class_code", "seats")), "class_code", "left")
-        .select(
-            *POOL,
-            F.coalesce("seats", F.lit(0)).alias("seats"),
-            (F.coalesce("seats", F.lit(0)) - F.coalesce("held", F.lit(0))).cast("bigint").alias("free_seats"),
-            "rac_count", "waitlist_count",
-        )
+    return pool_state(pooled, tables.small("classes")).select(
+        *POOL, "seats", (F.col("seats") - F.size("held")).cast("bigint").alias("free_seats"),
+        "rac_count", "waitlist_count",
     )
 
 

@@ -56,7 +56,7 @@ def refreshed_seats(tables: Tables, pools: DataFrame) -> DataFrame:
     classes = tables.small("classes")
     pooled = seats.pool_passengers(tables["passengers"], tables["tickets"], "booking_status", "seat_no")
     scoped = pooled.join(pools.select(*POOL).distinct(), POOL, "left_semi")
-    fresh = seats.seat_inventory(seats.pools(scoped), seats.held_seats(scoped, classes), classes)
+    fresh = seats.inventory_of(scoped, classes)
     # Pools that lost every passenger keep their old seats; touched pools are rebuilt whole.
     return replace_rows(_seats_of(tables), fresh, POOL)
 
