@@ -105,7 +105,7 @@ def payments_from_fares(passengers: DataFrame, tickets: DataFrame, channels: Dat
     return out
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the results stated in SQL (DuckDB)
 # Independent statements of what the jobs above return, used to test them.
 
 LOGIN_COVERAGE_SQL = """

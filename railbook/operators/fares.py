@@ -271,7 +271,7 @@ def ticket_fare_check(tables: Tables) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the results stated in SQL (DuckDB)
 # Independent statements of what the jobs above return, used to test them.
 
 ROUTE_LEGS_SQL = """

@@ -18,7 +18,7 @@ from railbook.functions import rules
 from railbook.operators import seats as seat_ops
 from railbook.sources.tables import Tables
 
-# Reference answer of busiest_route in SQL, used to test the DataFrame plan.
+# busiest_route stated in SQL (DuckDB), used to test the DataFrame plan.
 BUSIEST_ROUTE_SQL = """
 SELECT t.from_station, t.to_station, CAST(count(*) AS BIGINT) AS passenger_count
 FROM passengers p JOIN tickets t ON p.pnr_no = t.pnr_no
@@ -287,7 +287,7 @@ def pnr_status(tables: Tables) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the results stated in SQL (DuckDB)
 # Independent statements of what the reports above return, used to test them.
 
 TRAIN_SCHEDULE_SQL = """

@@ -172,7 +172,7 @@ def seat_double_bookings(tables: Tables) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the results stated in SQL (DuckDB)
 # Independent statements of what the seat jobs above return, used to test them.
 
 POOLED_PASSENGERS_CTE = """

@@ -1,4 +1,4 @@
-"""Run reference SQL in DuckDB over Parquet tables and compare results with Spark's."""
+"""Run SQL statements of job results in DuckDB over Parquet tables and compare them with Spark results."""
 
 from __future__ import annotations
 
