@@ -1,0 +1,249 @@
+"""Replay a season day by day: each day's bookings, then its cancellations, then queue promotion.
+
+Seats and queues belong to a pool (train, class, journey date), and a day's
+cancellations only touch pools of existing PNRs, so pools replay independently.
+The events of each pool (its passengers at the start, then per day its booking
+calls in request order and its accepted cancellations) are shuffled to one hash
+bucket of pools and replayed in order by a pandas function, pool by pool: the
+only step here that is inherently sequential.
+
+Each group is bounded. On one day a pool can accept at most seats + RAC limit
++ waitlist limit calls, so calls ranked beyond that in their (pool, day) are
+rejected before the shuffle. Cancellations are bounded by the pool's passengers.
+Validation, pricing, cancellation decisions and refunds are set-based jobs
+shared with the batch operators.
+"""
+
+from __future__ import annotations
+
+import bisect
+import heapq
+
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from railbook.functions import columns as C
+from railbook.functions import rules
+from railbook.operators import seats as seat_ops
+from railbook.operators.booking import BookingBatch
+from railbook.operators.cancellation import cancel_calls, notice_refund, pnr_facts
+from railbook.sources.tables import Tables
+
+POOL = seat_ops.POOL
+
+EVENT_SCHEMA = (
+    "train_code string, class_code string, travel_date date, kind int, day date, seq long, srl_no long, "
+    "pnr_no string, booking_status string, seat_num int, waitlist_position int, seats int, rac_limit int, "
+    "waitlist_limit int"
+)
+DAY_SCHEMA = (
+    "day date, confirmed long, rac long, waitlisted long, rejected long, cancelled_passengers long, "
+    "promoted_to_confirmed long, promoted_to_rac long"
+)
+
+# Hash buckets of pools per shuffle partition, each replayed by one pandas call.
+BUCKETS_PER_PARTITION = 4
+
+# Event kinds, in the order they apply within a day.
+START, BOOK, CANCEL = 0, 1, 2
+
+
+def _replay_bucket(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Replay every pool of a hash bucket; pools are independent, so each is replayed on its own."""
+    rows: list = []
+    for _, pool in pdf.groupby(POOL, sort=False, dropna=False):
+        rows.extend(_replay_pool(pool))
+    return pd.DataFrame(rows, columns=[f.split()[0] for f in DAY_SCHEMA.split(", ")])
+
+
+def _replay_pool(pdf: pd.DataFrame) -> list[dict]:
+    """Replay one pool's events; one dict of counts per day with events.
+
+    Free seats are a heap (lowest first); the RAC queue is kept in serial order
+    and the waitlist in position order, so each event costs a logarithmic step.
+    Passengers booked during the replay rank after every existing passenger,
+    in (day, request order), as their serial numbers would.
+    """
+    seats = int(pdf["seats"].iat[0])
+    rac_limit = int(pdf["rac_limit"].iat[0])
+    wl_limit = int(pdf["waitlist_limit"].iat[0])
+    cols = {c: pdf[c].tolist() for c in ("kind", "day", "seq", "srl_no", "pnr_no", "booking_status", "seat_num",
+                                         "waitlist_position")}
+    n = len(pdf)
+    status: dict = {}
+    seat_of: dict = {}
+    members: dict = {}
+    held: set = set()
+    rac: list = []
+    waiting: list = []
+    for i in sorted((i for i in range(n) if cols["kind"][i] == START), key=lambda i: cols["srl_no"][i]):
+        key = (0, int(cols["srl_no"][i]), 0)
+        members.setdefault(cols["pnr_no"][i], []).append(key)
+        st = cols["booking_status"][i]
+        status[key] = st
+        num = cols["seat_num"][i]
+        if st == "Confirmed" and not pd.isna(num) and 1 <= int(num) <= seats and int(num) not in held:
+            held.add(int(num))
+            seat_of[key] = int(num)
+        elif st == "RAC":
+            rac.append(key)
+        elif st == "Waitlist":
+            pos = cols["waitlist_position"][i]
+            waiting.append((float("inf") if pd.isna(pos) else float(pos), key))
+    waiting = [key for _, key in sorted(waiting)]
+    free = [s for s in range(1, seats + 1) if s not in held]
+    heapq.heapify(free)
+
+    events = sorted((i for i in range(n) if cols["kind"][i] != START),
+                    key=lambda i: (cols["day"][i], cols["kind"][i], cols["seq"][i]))
+    out = []
+    counts = None
+    current = None
+    for i in events + [None]:
+        day = None if i is None else cols["day"][i]
+        if day != current and counts is not None:
+            # End of a day: free seats to RAC in serial order, free RAC places to the waitlist.
+            while rac and free:
+                key = rac.pop(0)
+                seat_of[key] = heapq.heappop(free)
+                status[key] = "Confirmed"
+                counts["promoted_to_confirmed"] += 1
+            room = max(0, rac_limit - len(rac))
+            for key in waiting[:room]:
+                status[key] = "RAC"
+                bisect.insort(rac, key)
+                counts["promoted_to_rac"] += 1
+            waiting = waiting[room:]
+            out.append(counts)
+        if i is None:
+            break
+        if day != current:
+            current = day
+            counts = dict(day=day, confirmed=0, rac=0, waitlisted=0, rejected=0, cancelled_passengers=0,
+                          promoted_to_confirmed=0, promoted_to_rac=0)
+        if cols["kind"][i] == BOOK:
+            key = (1, day, int(cols["seq"][i]))
+            if free:
+                seat_of[key] = heapq.heappop(free)
+                status[key] = "Confirmed"
+                counts["confirmed"] += 1
+            elif len(rac) < rac_limit:
+                status[key] = "RAC"
+                bisect.insort(rac, key)
+                counts["rac"] += 1
+            elif len(waiting) < wl_limit:
+                status[key] = "Waitlist"
+                waiting.append(key)
+                counts["waitlisted"] += 1
+            else:
+                counts["rejected"] += 1
+        else:
+            for key in members.get(cols["pnr_no"][i], []):
+                st = status.get(key)
+                if st == "Cancelled":
+                    continue
+                if key in seat_of:
+                    heapq.heappush(free, seat_of.pop(key))
+                elif st == "RAC":
+                    rac.remove(key)
+                elif st == "Waitlist":
+                    waiting.remove(key)
+                status[key] = "Cancelled"
+                counts["cancelled_passengers"] += 1
+    return out
+
+
+def replay_booking_days(tables: Tables) -> DataFrame:
+    """Per day of the season: booking outcomes, cancellations, refunds and promotions."""
+    classes = tables.small("classes")
+    trains = tables.small("trains").select("train_code", "waitlist_limit")
+    batch = BookingBatch(tables)
+    priced = batch.priced().withColumn("day", F.to_date("request_time"))
+    invalid = priced.where(F.col("reject_reason").isNotNull()).groupBy("day").agg(F.count("*").alias("invalid"))
+    valid = priced.where(F.col("reject_reason").isNull()).select(
+        "request_seq", "day", "train_code", F.col("class_code_n").alias("class_code"),
+        F.col("from_date").alias("travel_date"),
+    )
+    k = batch.rank_bound()
+    ranked = valid.withColumn(
+        "r", F.row_number().over(Window.partitionBy(*POOL, "day").orderBy("request_seq"))
+    )
+    # Calls beyond what a pool can take in a day are rejected without being replayed.
+    beyond = ranked.where(F.col("r") > k).groupBy("day").agg(F.count("*").alias("beyond"))
+    books = ranked.where(F.col("r") <= k).select(
+        *POOL, F.lit(BOOK).alias("kind"), "day", F.col("request_seq").alias("seq"),
+    )
+
+    # Cancellation decisions: the first call of a PNR by (day, request order) wins.
+    calls = cancel_calls(tables["cancel_requests"]).withColumn("day", F.to_date("cancellation_time"))
+    pnrs = calls.select("pnr_no").distinct()
+    facts = pnr_facts(tables, pnrs)
+    first = calls.groupBy("pnr_no").agg(F.min(F.struct("day", "request_seq")).alias("_first"))
+    ledgered = tables["cancellations"].select(C.code("pnr_no").alias("pnr_no")).distinct().withColumn(
+        "_ledgered", F.lit(True)
+    )
+    decided = calls.join(facts, "pnr_no", "left").join(first, "pnr_no").join(ledgered, "pnr_no", "left")
+    invalid_pnr = F.col("train_code").isNull() | ~F.coalesce(F.col("passenger_count") > 0, F.lit(False))
+    accepted = decided.where(
+        ~invalid_pnr & F.col("_ledgered").isNull() & (F.coalesce("live_passengers", F.lit(0)) > 0)
+        & (F.col("day") == F.col("_first.day")) & (F.col("request_seq") == F.col("_first.request_seq"))
+    ).withColumn(
+        "refund", notice_refund(F.col("original_fare"), C.whole_hours("cancellation_time", "departure"))
+    )
+    cancel_days = accepted.groupBy("day").agg(
+        F.count("*").alias("cancellations"), F.sum("refund").cast("decimal(20,2)").alias("refunds")
+    )
+    pooled = seat_ops.pool_passengers(
+        tables["passengers"].withColumn("pnr_no", C.code("pnr_no")),
+        tables["tickets"].withColumn("pnr_no", C.code("pnr_no")),
+        "srl_no", "booking_status", "seat_no", "waitlist_position",
+    )
+    cancels = accepted.select("pnr_no", "day", F.col("request_seq").alias("seq")).join(
+        pooled.select("pnr_no", *POOL).distinct(), "pnr_no"
+    ).select(*POOL, F.lit(CANCEL).alias("kind"), "day", "seq", "pnr_no")
+
+    touched = books.select(*POOL).unionByName(cancels.select(*POOL)).distinct()
+    start = pooled.join(touched, POOL, "left_semi").select(
+        *POOL, F.lit(START).alias("kind"), "srl_no", "pnr_no", "booking_status",
+        C.seat_number("seat_no").alias("seat_num"), "waitlist_position",
+    )
+    limits = touched.join(F.broadcast(seat_ops.class_seats(classes)), "class_code", "left").join(
+        F.broadcast(trains), "train_code", "left"
+    ).select(
+        *POOL, F.coalesce("seats", F.lit(0)).alias("seats"),
+        F.coalesce("rac_limit", F.lit(rules.DEFAULT_RAC_LIMIT)).alias("rac_limit"),
+        F.coalesce("waitlist_limit", F.lit(rules.DEFAULT_WAITLIST_LIMIT)).alias("waitlist_limit"),
+    )
+    events = (
+        start.unionByName(books, allowMissingColumns=True).unionByName(cancels, allowMissingColumns=True)
+        .join(limits, POOL)
+        .select(*[F.col(f.split()[0]).cast(f.split()[1]) for f in EVENT_SCHEMA.split(", ")])
+    )
+    # Many small pools share one pandas call: group by a hash bucket of the pool, not by the pool.
+    buckets = BUCKETS_PER_PARTITION * int(tables.spark.conf.get("spark.sql.shuffle.partitions"))
+    per_pool = events.withColumn("_bucket", F.pmod(F.xxhash64(*POOL), F.lit(buckets))).groupBy(
+        "_bucket"
+    ).applyInPandas(_replay_bucket, DAY_SCHEMA)
+    days = per_pool.groupBy("day").agg(*[F.sum(c).cast("bigint").alias(c) for c in per_pool.columns if c != "day"])
+    all_days = (
+        priced.select("day").unionByName(calls.select("day")).distinct()
+    )
+    out = (
+        all_days.join(days, "day", "left").join(invalid, "day", "left").join(beyond, "day", "left")
+        .join(cancel_days, "day", "left")
+    )
+    zero = F.lit(0).cast("bigint")
+    return out.select(
+        "day",
+        F.coalesce("confirmed", zero).alias("confirmed"),
+        F.coalesce("rac", zero).alias("rac"),
+        F.coalesce("waitlisted", zero).alias("waitlisted"),
+        (F.coalesce("rejected", zero) + F.coalesce("invalid", zero) + F.coalesce("beyond", zero)).alias("rejected"),
+        F.coalesce("cancellations", zero).alias("cancellations"),
+        F.coalesce("cancelled_passengers", zero).alias("cancelled_passengers"),
+        F.coalesce("refunds", F.lit(0).cast("decimal(20,2)")).alias("refunds"),
+        F.coalesce("promoted_to_confirmed", zero).alias("promoted_to_confirmed"),
+        F.coalesce("promoted_to_rac", zero).alias("promoted_to_rac"),
+    ).orderBy("day")
+

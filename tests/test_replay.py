@@ -1,0 +1,43 @@
+"""Day-by-day replay against hand-worked days and the batch allocation."""
+
+import datetime as dt
+
+from pyspark.sql import functions as F
+
+from railbook.plans.replay import replay_booking_days
+from railbook.sources.tables import load_tables
+from tests.builders import rail_tables, request
+from tests.conftest import data_dir
+
+
+def test_one_day_of_bookings_then_a_cancellation_day(spark):
+    reqs = [request(i, "NDLS", "CNB", "1A") for i in range(1, 131)]
+    t = rail_tables(spark, booking_requests=reqs)
+    days = {r["day"]: r for r in replay_booking_days(t).collect()}
+    first = days[dt.date(2026, 1, 2)]
+    assert (first["confirmed"], first["rac"], first["waitlisted"], first["rejected"]) == (18, 10, 100, 2)
+
+
+def test_cancellations_free_seats_and_promote_on_their_day(spark):
+    d = dt.date(2026, 4, 1)
+    pax = [(i, f"PNR{i:08d}", "Pat Doe", 30, "general", "M", "1A", f"A{i}" if i <= 18 else None,
+            None, "Confirmed" if i <= 18 else ("RAC" if i <= 28 else "Waitlist"),
+            i - 28 if i > 28 else None, f"PNR{i:08d}_P01") for i in range(1, 41)]
+    tickets = [(f"PNR{i:08d}", "12301", "NDLS", "CNB", 0, 440, d, d) for i in range(1, 41)]
+    cancels = [(1, "PNR00000003", dt.datetime(2026, 3, 1, 9)), (2, "PNR00000007", dt.datetime(2026, 3, 1, 10)),
+               (3, "PNR00000003", dt.datetime(2026, 3, 2, 9))]
+    t = rail_tables(spark, passengers=pax, tickets=tickets, cancel_requests=cancels)
+    days = {r["day"]: r for r in replay_booking_days(t).collect()}
+    mar1 = days[dt.date(2026, 3, 1)]
+    assert (mar1["cancellations"], mar1["cancelled_passengers"]) == (2, 2)
+    assert (mar1["promoted_to_confirmed"], mar1["promoted_to_rac"]) == (2, 2)
+    assert days[dt.date(2026, 3, 2)]["cancellations"] == 0
+
+
+def test_replay_counts_every_call_once(spark):
+    t = load_tables(spark, data_dir("sf0.001"))
+    days = replay_booking_days(t)
+    totals = days.agg(*[F.sum(c).alias(c) for c in ("confirmed", "rac", "waitlisted", "rejected")]).first()
+    calls = t["booking_requests"].select("request_seq").distinct().count()
+    assert sum(totals) == calls
+    assert days.select("day").distinct().count() == days.count()
