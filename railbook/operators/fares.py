@@ -196,7 +196,7 @@ def build_fare_table(stops: DataFrame, classes: DataFrame, as_of: dt.date, first
     which case ids continue after its largest.
     """
     legs = route_legs(stops)
-    cls = F.broadcast(classes.where(F.col("class_id") != rules.EXCLUDED_CLASS).select("class_id").distinct())
+    cls = bounded_broadcast(classes.where(F.col("class_id") != rules.EXCLUDED_CLASS).select("class_id").distinct())
     bands = legs.crossJoin(cls).select(
         "train_code", "class_id", "from_km", "to_km",
         F.lit(as_of).alias("from_date"),
@@ -213,7 +213,10 @@ def build_fare_table(stops: DataFrame, classes: DataFrame, as_of: dt.date, first
 
 def priceable_tickets(tickets: DataFrame, fares: DataFrame) -> DataFrame:
     """Tickets some band of whose train, in any class, covers the journey."""
-    bands = F.broadcast(fares.select("train_code", F.col("from_km").alias("bf"), F.col("to_km").alias("bt")).distinct())
+    # The tariff is a dimension table: counted, then broadcast, so tickets are never shuffled by train.
+    bands = bounded_broadcast(
+        fares.select("train_code", F.col("from_km").alias("bf"), F.col("to_km").alias("bt")).distinct()
+    )
     t = tickets.where(F.col("from_km").isNotNull() & F.col("to_km").isNotNull())
     cond = (t.train_code == bands.train_code) & (bands.bf <= t.from_km) & (bands.bt >= t.to_km)
     return t.join(bands, cond, "left_semi")
@@ -222,14 +225,14 @@ def priceable_tickets(tickets: DataFrame, fares: DataFrame) -> DataFrame:
 def fare_band_coverage(stops: DataFrame, fares: DataFrame, classes: DataFrame, on_date: dt.date) -> DataFrame:
     """Per train and class, the number of legs and of legs with no valid, positive band on ``on_date``."""
     legs = route_legs(stops)
-    cls = F.broadcast(classes.where(F.col("class_id") != rules.EXCLUDED_CLASS).select("class_id").distinct())
+    cls = bounded_broadcast(classes.where(F.col("class_id") != rules.EXCLUDED_CLASS).select("class_id").distinct())
     grid = legs.crossJoin(cls)
     valid = fares.where(
         (F.lit(on_date) >= F.col("from_date")) & (F.lit(on_date) <= F.col("to_date"))
         & F.col("fare").isNotNull() & (F.col("fare") > 0)
     ).select("train_code", "class_id", F.col("from_km").alias("bf"), F.col("to_km").alias("bt"))
     g = grid.alias("g")
-    v = F.broadcast(valid).alias("v")
+    v = bounded_broadcast(valid).alias("v")
     covered = g.join(
         v,
         (F.col("g.train_code") == F.col("v.train_code")) & (F.col("g.class_id") == F.col("v.class_id"))

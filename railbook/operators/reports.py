@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from railbook.functions import columns as C
 from railbook.functions import rules
 from railbook.operators import seats as seat_ops
-from railbook.sources.tables import Tables
+from railbook.sources.tables import Tables, bounded_broadcast
 
 # busiest_route stated in SQL (DuckDB), used to test the DataFrame plan.
 BUSIEST_ROUTE_SQL = """
@@ -67,7 +67,7 @@ def approx_distinct_travellers(tables: Tables, exact_below: int = 200, rsd: floa
     est = rows.groupBy("train_code").agg(F.approx_count_distinct("passenger_id", rsd).alias("est"))
     small = est.where(F.col("est") < exact_below).select("train_code")
     exact = (
-        rows.join(F.broadcast(small), "train_code", "left_semi")
+        rows.join(bounded_broadcast(small), "train_code", "left_semi")
         .select("train_code", "passenger_id").distinct()
         .groupBy("train_code").agg(F.count("*").alias("exact"))
     )
@@ -260,8 +260,8 @@ def pnr_status(tables: Tables) -> DataFrame:
         "train_code", "class_code", F.col("travel_date").alias("from_date"), F.col("seat_no").alias("_seat"),
         F.lit(True).alias("_held"),
     )
-    periods = F.broadcast(_fare_periods(tables.small("fares"), classes))
-    cls = F.broadcast(seat_ops.class_seats(classes).select("class_code", "seats"))
+    periods = tables.lookup("fare_periods", lambda: _fare_periods(tables["fares"], tables["classes"]))
+    cls = seat_ops.class_seats(classes).select("class_code", "seats")
     with_seat = (
         rows.withColumn("_seat", C.seat_number("seat_no"))
         .join(cls, "class_code", "left")

@@ -35,7 +35,7 @@ def held_seats(pooled: DataFrame, classes: DataFrame) -> DataFrame:
     held = pooled.where(F.col("booking_status") == "Confirmed").select(
         *POOL, C.seat_number("seat_no").alias("seat_no")
     ).where(F.col("seat_no").isNotNull()).distinct()
-    return held.join(F.broadcast(class_seats(classes)), "class_code").where(
+    return held.join(class_seats(classes), "class_code").where(
         (F.col("seat_no") >= 1) & (F.col("seat_no") <= F.col("seats"))
     ).select(*POOL, "seat_no")
 
@@ -53,7 +53,7 @@ def pool_state(pooled: DataFrame, classes: DataFrame) -> DataFrame:
         F.count_if(F.col("booking_status") == "RAC").alias("rac_count"),
         F.count_if(F.col("booking_status") == "Waitlist").alias("waitlist_count"),
     )
-    cls = F.broadcast(class_seats(classes))
+    cls = class_seats(classes)
     return agg.join(cls, "class_code", "left").select(
         *POOL,
         F.coalesce("seats", F.lit(0)).alias("seats"), "rac_limit",
@@ -80,7 +80,7 @@ def pools(pooled: DataFrame) -> DataFrame:
 
 def seat_inventory(pool_keys: DataFrame, held: DataFrame, classes: DataFrame) -> DataFrame:
     """Seats 1..seat_per_coach of every pool, Booked where held, else Available."""
-    with_seats = pool_keys.join(F.broadcast(class_seats(classes)), "class_code").where(F.col("seats") > 0)
+    with_seats = pool_keys.join(class_seats(classes), "class_code").where(F.col("seats") > 0)
     seats = with_seats.select(*POOL, F.explode(F.sequence(F.lit(1), F.col("seats"))).alias("seat_no"))
     booked = held.withColumn("_held", F.lit(True))
     return seats.join(booked, [*POOL, "seat_no"], "left").select(

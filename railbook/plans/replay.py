@@ -208,9 +208,7 @@ def replay_booking_days(tables: Tables) -> DataFrame:
         *POOL, F.lit(START).alias("kind"), "srl_no", "pnr_no", "booking_status",
         C.seat_number("seat_no").alias("seat_num"), "waitlist_position",
     )
-    limits = touched.join(F.broadcast(seat_ops.class_seats(classes)), "class_code", "left").join(
-        F.broadcast(trains), "train_code", "left"
-    ).select(
+    limits = touched.join(seat_ops.class_seats(classes), "class_code", "left").join(trains, "train_code", "left").select(
         *POOL, F.coalesce("seats", F.lit(0)).alias("seats"),
         F.coalesce("rac_limit", F.lit(rules.DEFAULT_RAC_LIMIT)).alias("rac_limit"),
         F.coalesce("waitlist_limit", F.lit(rules.DEFAULT_WAITLIST_LIMIT)).alias("waitlist_limit"),
