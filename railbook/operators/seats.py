@@ -78,17 +78,6 @@ def pools(pooled: DataFrame) -> DataFrame:
     return pooled.select(*POOL).distinct()
 
 
-def seat_inventory(pool_keys: DataFrame, held: DataFrame, classes: DataFrame) -> DataFrame:
-    """Seats 1..seat_per_coach of every pool, Booked where held, else Available."""
-    with_seats = pool_keys.join(class_seats(classes), "class_code").where(F.col("seats") > 0)
-    seats = with_seats.select(*POOL, F.explode(F.sequence(F.lit(1), F.col("seats"))).alias("seat_no"))
-    booked = held.withColumn("_held", F.lit(True))
-    return seats.join(booked, [*POOL, "seat_no"], "left").select(
-        *POOL, "seat_no",
-        F.when(F.col("_held"), F.lit("Booked")).otherwise(F.lit("Available")).alias("seat_status"),
-    )
-
-
 def inventory_of(pooled: DataFrame, classes: DataFrame) -> DataFrame:
     """Seats 1..seat_per_coach of every pool in ``pooled``: Booked where a Confirmed passenger holds it.
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from railbook.functions import columns as C
 from railbook.functions import rules
-from railbook.sources.schemas import DIMENSION_TABLES, SCHEMAS, SOURCE_TABLES
+from railbook.sources.schemas import SCHEMAS, SOURCE_TABLES
 
 # Largest dimension table, in rows, that is broadcast to every executor.
 BROADCAST_ROW_LIMIT = 2_000_000
@@ -141,6 +141,3 @@ def normalise(tables: Tables, names: Iterable[str] = SOURCE_TABLES) -> Tables:
     """The published snapshot view: every named table normalised."""
     return tables.with_tables(**{n: normalise_table(n, tables[n]) for n in names})
 
-
-def is_dimension(name: str) -> bool:
-    return name in DIMENSION_TABLES
