@@ -64,3 +64,31 @@ def test_allocation_does_not_depend_on_partitioning(spark):
     first = sorted(tuple(r) for r in BookingBatch(t, t["booking_requests"].repartition(3)).allocation().collect())
     second = sorted(tuple(r) for r in BookingBatch(t, t["booking_requests"].repartition(11)).allocation().collect())
     assert first == second
+
+
+def test_withdraw_promote_and_seat_jobs_publish_consistent_versions(spark, scratch_dir):
+    root = data_dir("sf0.001")
+    store = os.path.join(scratch_dir, "store")
+    jobs.load_job(spark, root, store)
+    before = snapshot.open_snapshot(spark, store)
+    sizes = {n: before[n].count() for n in ("trains", "stops", "fares", "tickets", "passengers", "payments")}
+
+    withdrawn = jobs.withdraw_job(spark, store, "Sun")
+    deleted = {r["table_name"]: r["deleted_rows"] for r in withdrawn.result.collect()}
+    after = snapshot.open_snapshot(spark, store)
+    for name, n in sizes.items():
+        assert after[name].count() == n - deleted[name]
+    # Nothing left points at a deleted train.
+    assert after["tickets"].join(after["trains"], "train_code", "left_anti").count() == \
+        before["tickets"].join(before["trains"], "train_code", "left_anti").count()
+
+    promoted = jobs.promote_job(spark, store)
+    pax = snapshot.open_snapshot(spark, store)["passengers"]
+    changed = {r["srl_no"]: r for r in promoted.result.collect()}
+    for r in pax.where(F.col("srl_no").isin(list(changed)[:50])).collect():
+        assert r["booking_status"] == changed[r["srl_no"]]["booking_status"]
+
+    rebuilt = jobs.seats_job(spark, store)
+    seats = snapshot.open_snapshot(spark, store)["seats"]
+    assert seats.count() == rebuilt.result.count()
+    assert seats.count() == seats.select("train_code", "class_code", "travel_date", "seat_no").distinct().count()
