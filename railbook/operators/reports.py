@@ -251,12 +251,18 @@ def pnr_status(tables: Tables) -> DataFrame:
         "booking_status", "waitlist_position",
     )
     c = tables["cancellations"].select("pnr_no", "cancellation_time", "original_fare", "refund_amount")
-    rows = t.join(p, "pnr_no", "left").join(c, "pnr_no", "left")
+    ticketed = t.join(p, "pnr_no", "left")
+    rows = ticketed.join(c, "pnr_no", "left")
     # A passenger's pool always exists in the inventory when its class has seats, so the
-    # seat's status follows from the held seats alone: no need to expand every pool.
+    # seat's status follows from the held seats alone: no need to expand every pool. The
+    # held seats come from the same ticket-passenger rows, so the join's shuffle is reused
+    # (pools of trains missing from the trains table never reach the output).
     classes = tables.small("classes")
-    pooled = seat_ops.pool_passengers(tables["passengers"], tables["tickets"], "booking_status", "seat_no")
-    held = seat_ops.held_seats(pooled, classes).select(
+    held = seat_ops.held_seats(
+        ticketed.select("train_code", "class_code", F.col("from_date").alias("travel_date"), "booking_status",
+                        "seat_no"),
+        classes,
+    ).select(
         "train_code", "class_code", F.col("travel_date").alias("from_date"), F.col("seat_no").alias("_seat"),
         F.lit(True).alias("_held"),
     )
