@@ -93,3 +93,26 @@ def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[F.Column | s
         .withColumn(out_col, (F.col("_offset") + F.col("_local")).cast("int"))
         .drop(_PART, "_local", "_offset")
     )
+
+
+def rank_within_by_number(df: DataFrame, keys: Sequence[str], order: str, out_col: str,
+                          bucket_width: int = 1_000_000) -> DataFrame:
+    """``row_number`` within each key group by a unique numeric ``order`` column.
+
+    Rows fall into fixed-width buckets of the order value, so a bucket holds at
+    most ``bucket_width`` rows of any group, however large the group. Buckets are
+    numbered locally and offset by the counts of earlier buckets of the same key.
+    The buckets are fixed by the data, so nothing needs to be materialised first.
+    """
+    bucket = F.floor(F.col(order) / F.lit(bucket_width))
+    with_bucket = df.withColumn("_bucket", bucket)
+    local = Window.partitionBy(*keys, "_bucket").orderBy(order)
+    numbered = with_bucket.withColumn("_local", F.row_number().over(local))
+    counts = with_bucket.groupBy(*keys, "_bucket").agg(F.count("*").alias("_n"))
+    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*keys, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    return (
+        numbered.join(offsets, [*keys, "_bucket"])
+        .withColumn(out_col, (F.col("_offset") + F.col("_local")).cast("int"))
+        .drop("_bucket", "_local", "_offset")
+    )

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railbook.functions.ordering import rank_within
+from railbook.functions.ordering import rank_within_by_number
 
 LOGIN_SCHEMA = "passenger_id string, srl_no bigint, login_id string"
 
@@ -55,8 +55,8 @@ def login_ids(passengers: DataFrame) -> DataFrame:
     bases_per_stem = eligible.groupBy("stem").agg(F.count_distinct("base").alias("bases"))
     tagged = eligible.join(bases_per_stem, "stem")
     simple = tagged.where(F.col("bases") == 1)
-    # A very common name is ranked over range partitions, not in one task.
-    ranked = rank_within(simple, ["base"], ["srl_no"], "k").withColumn("k", F.col("k") - 1).select(
+    # A very common name is ranked over buckets of serial numbers, not in one task.
+    ranked = rank_within_by_number(simple, ["base"], "srl_no", "k").withColumn("k", F.col("k") - 1).select(
         "passenger_id", "srl_no",
         F.when(F.col("k") == 0, F.col("base")).otherwise(F.concat("base", F.col("k").cast("string"))).alias("login_id"),
     )

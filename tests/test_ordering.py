@@ -2,7 +2,7 @@
 
 import random
 
-from railbook.functions.ordering import consecutive_ids, earlier_max, rank_within
+from railbook.functions.ordering import consecutive_ids, earlier_max, rank_within, rank_within_by_number
 
 
 def test_consecutive_ids_follow_the_order(spark):
@@ -40,3 +40,17 @@ def test_rank_within_groups_matches_a_per_group_count(spark):
     for members in by_group.values():
         for i, (_, _, s) in enumerate(sorted(members), start=1):
             assert got[s] == i
+
+
+def test_rank_within_by_number_spans_buckets(spark):
+    random.seed(11)
+    rows = [(("hot" if random.random() < 0.6 else f"k{random.randint(0, 9)}"), s)
+            for s in random.sample(range(100000), 4000)]
+    df = spark.createDataFrame(rows, "g string, s long").repartition(3)
+    got = {r["s"]: r["rk"] for r in rank_within_by_number(df, ["g"], "s", "rk", bucket_width=997).collect()}
+    by_group = {}
+    for g, s in rows:
+        by_group.setdefault(g, []).append(s)
+    for members in by_group.values():
+        for i, s in enumerate(sorted(members), start=1):
+            assert got[s] == i
