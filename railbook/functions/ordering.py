@@ -116,3 +116,26 @@ def rank_within_by_number(df: DataFrame, keys: Sequence[str], order: str, out_co
         .withColumn(out_col, (F.col("_offset") + F.col("_local")).cast("int"))
         .drop("_bucket", "_local", "_offset")
     )
+
+
+def consecutive_ids_by_number(df: DataFrame, order: str, id_col: str, start: int | F.Column = 1,
+                              bucket_width: int = 1_000_000) -> DataFrame:
+    """Number rows ``start, start + 1, ...`` by a unique numeric ``order`` column.
+
+    Rows fall into fixed-width buckets of the order value; each bucket is
+    numbered locally and offset by the row counts of all earlier buckets. The
+    bucket table has one row per occupied bucket (the order range divided by
+    ``bucket_width``), so its running sum is small, and nothing needs to be
+    materialised because the buckets are fixed by the data.
+    """
+    with_bucket = df.withColumn("_bucket", F.floor(F.col(order) / F.lit(bucket_width)))
+    numbered = with_bucket.withColumn("_local", F.row_number().over(Window.partitionBy("_bucket").orderBy(order)))
+    counts = with_bucket.groupBy("_bucket").agg(F.count("*").alias("_n"))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    first = start if isinstance(start, F.Column) else F.lit(start)
+    return (
+        numbered.join(offsets, "_bucket")
+        .withColumn(id_col, (first + F.col("_offset") + F.col("_local") - 1).cast("bigint"))
+        .drop("_bucket", "_local", "_offset")
+    )

@@ -2,7 +2,7 @@
 
 import random
 
-from railbook.functions.ordering import consecutive_ids, earlier_max, rank_within, rank_within_by_number
+from railbook.functions.ordering import consecutive_ids, consecutive_ids_by_number, earlier_max, rank_within, rank_within_by_number
 
 
 def test_consecutive_ids_follow_the_order(spark):
@@ -54,3 +54,11 @@ def test_rank_within_by_number_spans_buckets(spark):
     for members in by_group.values():
         for i, s in enumerate(sorted(members), start=1):
             assert got[s] == i
+
+
+def test_consecutive_ids_by_number_follow_the_order(spark):
+    random.seed(13)
+    keys = random.sample(range(1, 10_000_000), 5000)
+    df = spark.createDataFrame([(k,) for k in keys], "k long").repartition(6)
+    got = {r["k"]: r["id"] for r in consecutive_ids_by_number(df, "k", "id", 7, bucket_width=100_003).collect()}
+    assert [got[k] for k in sorted(keys)] == list(range(7, 7 + len(keys)))
