@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -29,30 +27,21 @@ def build_session(master: str | None = None, app_name: str = "railbook", conf: d
     return builder.getOrCreate()
 
 
-def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
-
-
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+    """The folder that the driver and all executors share for intermediate data.
 
-    On a local session without that setting a fresh scratch folder is made and
-    recorded in the session, so later calls reuse it. A cluster session must
-    name the folder: a machine-local path would not be visible to executors.
+    It is the one named by ``spark.checkpoint.dir``. Where that is unset, a
+    folder in the session's warehouse, which is shared as well, takes its place.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        if not _is_local(spark):
-            raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-        configured = tempfile.mkdtemp(prefix="railbook-")
-        spark.conf.set("spark.checkpoint.dir", configured)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(configured)
-    return configured
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
 
 
 def run_dir(spark: SparkSession, purpose: str) -> str:
-    """A new folder under the shared checkpoint folder for one run of a job."""
-    base = shared_dir(spark)
-    name = f"{purpose}-{uuid.uuid4().hex[:12]}"
-    return f"{base.rstrip('/')}/{name}" if "://" in base else os.path.join(base, name)
+    """A new folder under the shared folder for one run of a job."""
+    return f"{shared_dir(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
