@@ -31,7 +31,7 @@ BLOCK_TOKENS = 1_000_000  # a block closes at the end of the document that reach
 _HEAD = [("part", pa.int32()), ("block", pa.int32()), ("part_start", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
          ("lengths", pa.list_(pa.int64()))]
 _HEAD_SQL = "part int, block int, part_start long, doc_ids array<long>, lengths array<long>"
-_TOKENS = pa.schema([*_HEAD, ("low", pa.binary()), ("high", pa.binary()), ("counts", pa.list_(pa.int64()))])
+_TOKENS = pa.schema([*_HEAD, ("low", pa.binary()), ("high", pa.binary()), ("counts", pa.list_(pa.list_(pa.int64())))])
 _BLOCKS = pa.schema([*_HEAD, ("payload", pa.binary()), ("crc", pa.int64())])
 
 
@@ -67,10 +67,11 @@ def _tokenise(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
                     block, before, held, docs, ids = block + 1, before + held, 0, [], []
         if docs:
             yield close()
-        yield _row(_TOKENS, part, None, None, None, None, None, None, counts.tolist())
+        seen = np.flatnonzero(counts)
+        yield _row(_TOKENS, part, None, None, None, None, None, None, np.stack([seen, counts[seen]], axis=1).tolist())
 
     ordered = docs.repartitionByRange(shuffle_partitions(docs), "doc_id").sortWithinPartitions("doc_id")
-    return ordered.mapInArrow(run, f"{_HEAD_SQL}, low binary, high binary, counts array<long>")
+    return ordered.mapInArrow(run, f"{_HEAD_SQL}, low binary, high binary, counts array<array<long>>")
 
 
 def _ids(low: bytes, high: bytes) -> np.ndarray:
@@ -90,8 +91,10 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 1, id
     stage = f"{run_dir(spark, 'tokens')}/ids"
     _tokenise(texts(docs, id_col, text_col), tokenizer, end_id).write.option("compression", "zstd").parquet(stage)
     tokens = spark.read.parquet(stage)
-    sums = tokens.select(F.posexplode("counts").alias("symbol", "n")).groupBy("symbol").agg(F.sum("n").alias("n"))
-    counts = np.array([r.n for r in sums.orderBy("symbol").collect()] or [1])  # one row for each entry of the vocabulary
+    sums = tokens.select(F.explode("counts").alias("of")).groupBy(F.col("of")[0].alias("symbol")).agg(F.sum(F.col("of")[1]).alias("n"))
+    counts = np.zeros(max(encoder(tokenizer).tokenizer.get_vocab_size(), end_id + 1))
+    for row in sums.collect():  # at most one row for each entry of the vocabulary
+        counts[row.symbol] = row.n
     freq = frequencies(counts)
     spark.createDataFrame([(i, int(f)) for i, f in enumerate(freq)], "symbol int, frequency long").coalesce(1).write.parquet(
         f"{path}/frequencies")

@@ -18,6 +18,9 @@ CHUNK = re.compile(r"\s*\S+|\s+")
 # Python counts these control characters as white space, tokenizers do not.
 CONTROL = re.compile("[\x1c-\x1f]")
 
+WORD_END = "</w>"  # end of the last token of a word, where a vocabulary marks it
+MARKS = ".,!?;:"
+
 
 class ChunkEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, remembering up to ``limit`` chunks."""
@@ -29,21 +32,50 @@ class ChunkEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.limit = limit
         self.seen: dict[str, bytes] = {}
+        # A tokenizer that drops white space and marks the ends of words can take many words in one call.
+        one, *others = self._each(["stop", " stop", "\n\tstop"])
+        self.words = others == [one, one]
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
+        self.closes = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
+        self.closes[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
 
-    def _encode(self, chunks: list[str]) -> list[bytes]:
+    def _each(self, chunks: list[str]) -> list[bytes]:
         coded = self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)
         return [np.array(x.ids, dtype="<u4").tobytes() for x in coded]
 
+    def _encode(self, chunks: list[str]) -> dict[str, bytes]:
+        """Ids of new chunks. Words of letters alone go to the tokenizer together, without the marks that follow them."""
+        if not self.words:
+            return dict(zip(chunks, self._each(chunks), strict=True))
+        bare = {c: c.rstrip(MARKS) for c in chunks}
+        plain = list({w for w in bare.values() if w.isalpha() and w not in self.seen})
+        ids = self.tokenizer.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids
+        ids = np.array(ids, dtype="<u4")
+        ends = ((np.flatnonzero(self.closes[ids]) + 1) * 4).tolist()
+        found = {}
+        if len(ends) == len(plain):
+            data = ids.tobytes()
+            found = {w: data[at:end] for w, at, end in zip(plain, [0, *ends], ends, strict=False)}
+        for c, w in bare.items():
+            marks = c[len(w) :]
+            known = found.get(w) or self.seen.get(w)
+            if known and marks and marks not in self.seen:
+                self.seen[marks] = self._each([marks])[0]
+            if known:
+                found[c] = known + self.seen[marks] if marks else known
+        rest = [c for c in chunks if c not in found]
+        return found | dict(zip(rest, self._each(rest), strict=True))
+
     def encode(self, text: str) -> bytes:
         if CONTROL.search(text):
-            return self._encode([text])[0]
-        chunks = CHUNK.findall(text)
+            return self._each([text])[0]
+        chunks = text.split() if self.words else CHUNK.findall(text)
         ids = list(map(self.seen.get, chunks))
         if None in ids:
             new = list({c for c, i in zip(chunks, ids, strict=True) if i is None})
-            coded = dict(zip(new, self._encode(new), strict=True))
+            coded = self._encode(new)
             ids = [coded[c] if i is None else i for c, i in zip(chunks, ids, strict=True)]
-            if len(self.seen) + len(new) > self.limit:
+            if len(self.seen) + len(coded) > self.limit:
                 self.seen.clear()
             self.seen.update((c, i) for c, i in coded.items() if len(c) <= 40)
         return b"".join(ids)
