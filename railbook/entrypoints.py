@@ -12,7 +12,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from railbook.operators import accounts, audits, booking, cancellation, fares, promotion, reports, seats
-from railbook.plans import replay
 from railbook.sources import snapshot
 from railbook.sources.tables import Tables, load_tables
 
@@ -180,10 +179,6 @@ def book_tickets(spark: SparkSession, root: str) -> DataFrame:
     return booking.booking_receipts(_raw(spark, root))
 
 
-def replay_booking_days(spark: SparkSession, root: str) -> DataFrame:
-    return replay.replay_booking_days(_raw(spark, root))
-
-
 def daily_booking_outcomes(spark: SparkSession, root: str) -> DataFrame:
     return booking.daily_booking_outcomes(_raw(spark, root))
 

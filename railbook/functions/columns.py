@@ -30,7 +30,7 @@ def enum_spelling(col: Column | str, values) -> Column:
 def seat_number(label: Column | str) -> Column:
     """Seat number of a label such as ``C17``: the text after its first character, as an integer."""
     c = F.col(label) if isinstance(label, str) else label
-    return F.substring(F.trim(c), 2, 1 << 20).try_cast("int")
+    return F.substr(F.trim(c), F.lit(2)).try_cast("int")
 
 
 def seat_label(class_code: Column | str, seat_no: Column | str) -> Column:

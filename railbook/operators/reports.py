@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from railbook.functions import columns as C
 from railbook.functions import rules
 from railbook.operators import seats as seat_ops
-from railbook.sources.tables import Tables, bounded_broadcast
+from railbook.sources.tables import Tables
 
 # busiest_route stated in SQL (DuckDB), used to test the DataFrame plan.
 BUSIEST_ROUTE_SQL = """
@@ -60,22 +60,13 @@ def approx_busiest_routes(tables: Tables, k: int = 10) -> DataFrame:
     return busiest_route(tables, k)
 
 
-def approx_distinct_travellers(tables: Tables, exact_below: int = 200, rsd: float = 0.01) -> DataFrame:
-    """Distinct passenger ids per train: HyperLogLog++ estimate, made exact where the estimate is small."""
-    pax = tables["passengers"].where(F.col("passenger_id").isNotNull()).select("pnr_no", "passenger_id")
-    rows = pax.join(tables["tickets"].select("pnr_no", "train_code"), "pnr_no")
-    est = rows.groupBy("train_code").agg(F.approx_count_distinct("passenger_id", rsd).alias("est"))
-    small = est.where(F.col("est") < exact_below).select("train_code")
-    exact = (
-        rows.join(bounded_broadcast(small), "train_code", "left_semi")
-        .select("train_code", "passenger_id").distinct()
-        .groupBy("train_code").agg(F.count("*").alias("exact"))
-    )
-    all_trains = rows.select("train_code").distinct()
-    return (
-        all_trains.join(est, "train_code", "left").join(exact, "train_code", "left")
-        .select("train_code", F.coalesce("exact", "est").cast("bigint").alias("travellers"))
-    )
+def approx_distinct_travellers(tables: Tables) -> DataFrame:
+    """Distinct passenger ids per train; a train whose passengers all lack an id gets 0.
+
+    Counting each (train, id) once is exact and leaves no train's ids in one task.
+    """
+    rows = tables["passengers"].select("pnr_no", "passenger_id").join(tables["tickets"].select("pnr_no", "train_code"), "pnr_no")
+    return rows.select("train_code", "passenger_id").distinct().groupBy("train_code").agg(F.count("passenger_id").alias("travellers"))
 
 
 def fare_quantiles(tables: Tables, accuracy: int = 10_000) -> DataFrame:

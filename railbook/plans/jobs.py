@@ -133,7 +133,11 @@ def withdraw_job(spark: SparkSession, store: str, frequency: str = "Sun") -> Job
     """Delete withdrawn trains and their dependants, except trains a cancellation record blocks."""
     tables = snapshot.open_snapshot(spark, store)
     result = audits.delete_trains_cascade(tables, frequency)
-    version = snapshot.publish(spark, store, result.remaining)
+    remaining = dict(result.remaining)
+    for name, parent, key in (("seats", "trains", "train_code"), ("logins", "passengers", "passenger_id")):
+        if name in tables:
+            remaining[name] = tables[name].join(remaining[parent].select(key), key, "left_semi").select(tables[name].columns)
+    version = snapshot.publish(spark, store, remaining)
     return JobResult(version, result.summary)
 
 

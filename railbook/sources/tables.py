@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from railbook.functions import columns as C
 from railbook.functions import rules
+from railbook.session import shared_dir
 from railbook.sources.schemas import SCHEMAS, SOURCE_TABLES
 
 # Largest dimension table, in rows, that is broadcast to every executor.
@@ -76,11 +77,13 @@ class Tables(Mapping):
     def lookup(self, key: str, build) -> DataFrame:
         """A lookup derived from dimension tables, built once per snapshot view.
 
-        The lookup is cached and counted once; it is hinted for broadcast only
-        when that count is within the broadcast limit.
+        The lookup is checkpointed, not cached: Spark would find a cached one again
+        by its plan after the files below it were replaced. It is hinted for broadcast
+        only when its row count is within the broadcast limit.
         """
         if key not in self._lookups:
-            df = build().cache()
+            shared_dir(self.spark)
+            df = build().checkpoint()
             n = df.count()
             self._lookups[key] = F.broadcast(df) if n <= self.broadcast_row_limit else df
         return self._lookups[key]

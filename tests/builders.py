@@ -10,10 +10,10 @@ from railbook.sources.tables import Tables
 
 D = Decimal
 
-# A made-up route in the shape of a long-distance service: stop codes and km marks.
-ROUTE = [("NDLS", 0), ("CNB", 440), ("ALD", 633), ("MGS", 801), ("GAYA", 997), ("DHN", 1193), ("ASN", 1276),
-         ("DURG", 1306), ("BWN", 1358), ("HWH", 1447)]
-TRAIN = "12301"
+# A made-up route: invented stop codes and km marks.
+ROUTE = [("QAL", 0), ("QBE", 300), ("QCU", 520), ("QDO", 660), ("QFI", 910), ("QGA", 1010), ("QHO", 1090),
+         ("QJI", 1150), ("QKU", 1280), ("QLE", 1400)]
+TRAIN = "90417"
 
 CLASSES = [
     ("C001", "1A", "First AC", 18, 10), ("C002", "2A", "Two Tier", 46, 10), ("C003", "3A", "Three Tier", 64, 10),
@@ -28,10 +28,10 @@ def frame(spark, name, rows):
 
 
 def rail_tables(spark, **rows) -> Tables:
-    """One train on ROUTE leaving 16:55, leg fares from the per-km rates, and the given extra rows."""
+    """One train on ROUTE leaving 08:20, leg fares from the per-km rates, and the given extra rows."""
     from railbook.operators.fares import build_fare_table
 
-    trains = [(TRAIN, "Made-up Mail", "16:55:00", "09:55:00", 1447, "Daily", 100)]
+    trains = [(TRAIN, "Made-up Mail", "08:20:00", "06:10:00", 1400, "Daily", 100)]
     stops = [(100 + i, TRAIN, code, code, km, None) for i, (code, km) in enumerate(ROUTE)]
     base = {
         "zones": [], "stations": [], "classes": CLASSES, "trains": trains, "stops": stops,

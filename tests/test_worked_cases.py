@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from railbook.operators import accounts, booking, cancellation, fares, promotion, reports, seats
 from railbook.operators.booking import BookingBatch
 from railbook.operators.cancellation import CancellationBatch
+from railbook.sources.tables import load_tables
 from tests.builders import TRAIN, frame, rail_tables, request
 
 
@@ -26,26 +27,26 @@ def test_fare_table_has_nine_legs_in_nine_classes(spark):
 
 def test_quotes_use_covering_then_nearest_then_default(spark):
     reqs = [
-        request(1, "NDLS", "CNB", "1A"), request(2, "NDLS", "CNB", "1A", "student"),
-        request(3, "NDLS", "CNB", "1A", "senior"), request(4, "NDLS", "CNB", "1A", "child"),
-        request(5, "NDLS", "CNB", "1A", "disabled"), request(6, "NDLS", "HWH", "1A"),
-        request(7, "ALD", "GAYA", "SL"), request(8, "NDLS", "CNB", "EOG", "Student "),
+        request(1, "QAL", "QBE", "1A"), request(2, "QAL", "QBE", "1A", "student"),
+        request(3, "QAL", "QBE", "1A", "senior"), request(4, "QAL", "QBE", "1A", "child"),
+        request(5, "QAL", "QBE", "1A", "disabled"), request(6, "QAL", "QLE", "1A"),
+        request(7, "QCU", "QFI", "SL"), request(8, "QAL", "QBE", "EOG", "Student "),
     ]
     t = rail_tables(spark, booking_requests=reqs)
     got = by_seq(fares.quote_fare(t), "fare", "fare_source")
-    assert got[1] == (D("2200.00"), "covering")
-    assert got[2] == (D("1650.00"), "covering")
-    assert got[3] == (D("1320.00"), "covering")
-    assert got[4] == (D("1100.00"), "covering")
-    assert got[5] == (D("1100.00"), "covering")
-    assert got[6] == (D("2200.00"), "nearest")
-    assert got[7] == (D("352.80"), "nearest")
+    assert got[1] == (D("1500.00"), "covering")
+    assert got[2] == (D("1125.00"), "covering")
+    assert got[3] == (D("900.00"), "covering")
+    assert got[4] == (D("750.00"), "covering")
+    assert got[5] == (D("750.00"), "covering")
+    assert got[6] == (D("1500.00"), "nearest")
+    assert got[7] == (D("450.00"), "nearest")
     assert got[8] == (D("750.00"), "default")
 
 
 def test_validation_rejects_identical_and_backward_journeys(spark):
-    reqs = [request(1, "NDLS", "NDLS", "1A"), request(2, "CNB", "NDLS", "1A"), request(3, "ndls ", "CNB", "1A"),
-            request(4, "NDLS", "CNB", "1A", age=0), request(5, "NDLS", "CNB", "1A", sex="f")]
+    reqs = [request(1, "QAL", "QAL", "1A"), request(2, "QBE", "QAL", "1A"), request(3, "qal ", "QBE", "1A"),
+            request(4, "QAL", "QBE", "1A", age=0), request(5, "QAL", "QBE", "1A", sex="f")]
     t = rail_tables(spark, booking_requests=reqs)
     got = by_seq(booking.validate_requests(t), "reject_reason")
     assert got[1] == ("From and To stations cannot be identical",)
@@ -56,7 +57,7 @@ def test_validation_rejects_identical_and_backward_journeys(spark):
 
 
 def _full_pool(spark):
-    reqs = [request(i, "NDLS", "CNB", "1A") for i in range(1, 131)]
+    reqs = [request(i, "QAL", "QBE", "1A") for i in range(1, 131)]
     return rail_tables(spark, booking_requests=reqs)
 
 
@@ -96,16 +97,16 @@ def test_cancelling_seat_holders_promotes_the_queues(spark):
 
 @pytest.mark.parametrize(
     "notice,expected",
-    [((48, 0), "1760.00"), ((47, 59), "1100.00"), ((24, 0), "1100.00"), ((23, 59), "550.00"),
-     ((12, 0), "550.00"), ((11, 59), "0.00"), ((-1, 0), "0.00")],
+    [((48, 0), "1200.00"), ((47, 59), "750.00"), ((24, 0), "750.00"), ((23, 59), "375.00"),
+     ((12, 0), "375.00"), ((11, 59), "0.00"), ((-1, 0), "0.00")],
 )
 def test_refund_by_notice_tiers(spark, notice, expected):
-    dep = dt.datetime(2026, 4, 1, 16, 55)
+    dep = dt.datetime(2026, 4, 1, 8, 20)
     when = dep - dt.timedelta(hours=notice[0], minutes=notice[1])
     t = rail_tables(
         spark,
-        tickets=[("PNR00000001", TRAIN, "NDLS", "CNB", 0, 440, dt.date(2026, 4, 1), dt.date(2026, 4, 1))],
-        passengers=[(1, "PNR00000001", "Pat Doe", 30, "general", "M", "1A", "A1", D("2200.00"), "Confirmed", None,
+        tickets=[("PNR00000001", TRAIN, "QAL", "QBE", 0, 300, dt.date(2026, 4, 1), dt.date(2026, 4, 1))],
+        passengers=[(1, "PNR00000001", "Pat Doe", 30, "general", "M", "1A", "A1", D("1500.00"), "Confirmed", None,
                      "PNR00000001_P01")],
         cancel_requests=[(1, "PNR00000001", when)],
     )
@@ -116,17 +117,17 @@ def test_refund_by_notice_tiers(spark, notice, expected):
 def test_refund_rounds_half_up(spark):
     t = rail_tables(
         spark,
-        tickets=[("PNR00000001", TRAIN, "NDLS", "CNB", 0, 440, dt.date(2026, 4, 1), dt.date(2026, 4, 1))],
+        tickets=[("PNR00000001", TRAIN, "QAL", "QBE", 0, 300, dt.date(2026, 4, 1), dt.date(2026, 4, 1))],
         passengers=[(1, "PNR00000001", "Pat Doe", 30, "general", "M", "1A", "A1", D("100.10"), "Confirmed", None,
                      "PNR00000001_P01")],
-        cancel_requests=[(1, " pnr00000001", dt.datetime(2026, 4, 1, 4, 55))],
+        cancel_requests=[(1, " pnr00000001", dt.datetime(2026, 3, 31, 20, 20))],
     )
     assert cancellation.refund_by_notice(t).first()["refund_amount"] == D("25.03")
 
 
 def test_refund_quotes_slide_with_the_amount_paid(spark):
     amounts = [D("9000.00"), D("8999.99"), D("1000.00"), D("999.99"), D("0.00")]
-    tickets = [(f"PNR0000000{i}", TRAIN, "NDLS", "CNB", 0, 440, dt.date(2026, 4, 1), dt.date(2026, 4, 1))
+    tickets = [(f"PNR0000000{i}", TRAIN, "QAL", "QBE", 0, 300, dt.date(2026, 4, 1), dt.date(2026, 4, 1))
                for i in range(5)]
     pays = [(i, f"PNR0000000{i}", i, dt.date(2026, 3, 1), "UPI", a, "Online", D("0.00")) for i, a in enumerate(amounts)]
     t = rail_tables(spark, tickets=tickets, payments=pays)
@@ -135,13 +136,13 @@ def test_refund_quotes_slide_with_the_amount_paid(spark):
         "PNR00000000": D("7200.00"), "PNR00000001": D("6749.99"), "PNR00000002": D("400.00"),
         "PNR00000003": D("350.00"),
     }
-    assert got["PNR00000000"][1] == dt.datetime(2026, 3, 31, 16, 55)
+    assert got["PNR00000000"][1] == dt.datetime(2026, 3, 31, 8, 20)
 
 
 def test_itemized_bill_and_refund_labels(spark):
     t = rail_tables(
         spark,
-        passengers=[(1, "PNR00000001", "Pat Doe", 30, "general", "M", "1A", "A1", D("2200.00"), "Cancelled", None,
+        passengers=[(1, "PNR00000001", "Pat Doe", 30, "general", "M", "1A", "A1", D("1500.00"), "Cancelled", None,
                      "PNR00000001_P01")],
         cancellations=[(1, "PNR00000001", dt.datetime(2026, 3, 1), D("0.00"), D("0.00")),
                        (2, "PNR00000002", dt.datetime(2026, 3, 2), D("100.00"), D("100.00")),
@@ -151,10 +152,10 @@ def test_itemized_bill_and_refund_labels(spark):
     labels = [r["refund_status"] for r in reports.cancellation_status(t).collect()]
     assert labels == ["Partial Refund", "Partial Refund", "Full Refund", "No Refund"]
     t2 = t.with_tables(cancellations=frame(spark, "cancellations", [
-        (1, "PNR00000001", dt.datetime(2026, 3, 1), D("2200.00"), D("1760.00"))]))
+        (1, "PNR00000001", dt.datetime(2026, 3, 1), D("1500.00"), D("1200.00"))]))
     bill = reports.itemized_bill(t2).first()
-    assert (bill["base_fare"], bill["service_charge"], bill["convenience_fee"]) == (D("1870"), D("220"), D("110"))
-    assert bill["total_amount"] == D("770")
+    assert (bill["base_fare"], bill["service_charge"], bill["convenience_fee"]) == (D("1275"), D("150"), D("75"))
+    assert bill["total_amount"] == D("525")
 
 
 def test_revenue_report_without_payments_has_only_the_total_row(spark):
@@ -165,7 +166,7 @@ def test_revenue_report_without_payments_has_only_the_total_row(spark):
 def test_pools_of_classes_without_seats_get_no_inventory(spark):
     t = rail_tables(
         spark,
-        tickets=[("PNR00000001", TRAIN, "NDLS", "CNB", 0, 440, dt.date(2026, 4, 1), dt.date(2026, 4, 1))],
+        tickets=[("PNR00000001", TRAIN, "QAL", "QBE", 0, 300, dt.date(2026, 4, 1), dt.date(2026, 4, 1))],
         passengers=[(1, "PNR00000001", "Pat Doe", 30, "general", "M", "EOG", None, D("750.00"), "RAC", None,
                      "PNR00000001_P01")],
     )
@@ -179,3 +180,28 @@ def test_login_ids_probe_for_free_suffixes(spark):
                                       for i, n in enumerate(names)])
     got = {r["srl_no"]: r["login_id"] for r in accounts.login_ids(pax).collect()}
     assert [got[i] for i in range(1, 6)] == ["ann_lee", "ann_lee1", "ann_lee11", "mo_", "joann_de_vries"]
+
+
+def test_large_parties_get_an_id_for_every_traveller(spark):
+    party = spark.createDataFrame([("PNR1", 120)], "pnr_no string, party_size int")
+    ids = {r["passenger_num"]: r["passenger_id"] for r in booking.expand_party(party).collect()}
+    assert len(set(ids.values())) == 120
+    assert (ids[1], ids[10], ids[100]) == ("PNR1_P01", "PNR1_P10", "PNR1_P100")
+
+
+def test_new_stops_and_fares_are_priced_in_the_same_session(spark, scratch_dir):
+    calls = [request(1, "QAL", "QBE", "1A")]
+    for stops, expected in ((300, "1500.00"), (200, "1000.00")):
+        t = rail_tables(spark, booking_requests=calls, stops=[(1, TRAIN, "QAL", "QAL", 0, None), (2, TRAIN, "QBE", "QBE", stops, None)])
+        for name in ("stops", "fares", "classes", "trains", "booking_requests"):
+            t[name].write.mode("overwrite").parquet(f"{scratch_dir}/{name}.parquet")
+        assert str(fares.quote_fare(load_tables(spark, scratch_dir)).first()["fare"]) == expected
+
+
+def test_a_train_whose_passengers_lack_ids_has_no_travellers(spark):
+    t = rail_tables(
+        spark,
+        tickets=[("PNR00000001", TRAIN, "QAL", "QBE", 0, 300, dt.date(2026, 4, 1), dt.date(2026, 4, 1))],
+        passengers=[(1, "PNR00000001", "Pat Doe", 30, "general", "M", "1A", "A1", D("1500.00"), "Confirmed", None, None)],
+    )
+    assert [tuple(r) for r in reports.approx_distinct_travellers(t).collect()] == [(TRAIN, 0)]
