@@ -27,6 +27,7 @@ from railbook.llm.tokenizing import encoder
 from railbook.session import run_dir
 
 BLOCK_TOKENS = 1_000_000  # a block closes at the end of the document that reaches this
+SUMS = 16
 
 _HEAD = [("part", pa.int32()), ("block", pa.int32()), ("part_start", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
          ("lengths", pa.list_(pa.int64()))]
@@ -91,9 +92,21 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 1, id
     stage = f"{run_dir(spark, 'tokens')}/ids"
     _tokenise(texts(docs, id_col, text_col), tokenizer, end_id).write.option("compression", "zstd").parquet(stage)
     tokens = spark.read.parquet(stage)
-    sums = tokens.select(F.explode("counts").alias("of")).groupBy(F.col("of")[0].alias("symbol")).agg(F.sum(F.col("of")[1]).alias("n"))
-    counts = np.zeros(max(encoder(tokenizer).tokenizer.get_vocab_size(), end_id + 1))
-    for row in sums.collect():  # at most one row for each entry of the vocabulary
+    size = max(encoder(tokenizer).tokenizer.get_vocab_size(), end_id + 1)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size, dtype=np.int64)
+        for batch in batches:
+            for part in batch["counts"]:
+                symbols, n = np.array(part.as_py(), dtype=np.int64).reshape(-1, 2).T
+                total[symbols] += n
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["symbol", "n"])
+
+    # The parts' counts are added up in SUMS tasks, so that few rows are left for each symbol.
+    sums = tokens.where("counts is not null").select("counts").repartition(SUMS).mapInArrow(add, "symbol long, n long")
+    counts = np.zeros(size)
+    for row in sums.groupBy("symbol").agg(F.sum("n").alias("n")).collect():  # at most one for each entry of the vocabulary
         counts[row.symbol] = row.n
     freq = frequencies(counts)
     spark.createDataFrame([(i, int(f)) for i, f in enumerate(freq)], "symbol int, frequency long").coalesce(1).write.parquet(
