@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railbook.operators import accounts, audits, booking, cancellation, fares, promotion, reports, seats
+from railbook.operators import accounts, audits, booking, cancellation, fares, promotion, reports, seats, travel
 from railbook.sources import snapshot
 from railbook.sources.tables import Tables, load_tables
 
@@ -80,6 +80,11 @@ def login_coverage(spark: SparkSession, root: str) -> DataFrame:
     return accounts.login_coverage(_raw(spark, root)["passengers"])
 
 
+def login_accounts(spark: SparkSession, root: str) -> DataFrame:
+    t = _raw(spark, root)
+    return accounts.login_accounts(t["passengers"], t["login_secrets"])
+
+
 def payments_from_fares(spark: SparkSession, root: str) -> DataFrame:
     t = _raw(spark, root)
     return accounts.payments_from_fares(t["passengers"], t["tickets"])
@@ -183,6 +188,15 @@ def daily_booking_outcomes(spark: SparkSession, root: str) -> DataFrame:
     return booking.daily_booking_outcomes(_raw(spark, root))
 
 
+def expand_party(spark: SparkSession, root: str) -> DataFrame:
+    t = _raw(spark, root)
+    return booking.expand_party(t["tickets"].select("pnr_no").join(t["party_sizes"], "pnr_no"))
+
+
+def alternative_trains(spark: SparkSession, root: str) -> DataFrame:
+    return travel.alternative_trains(_raw(spark, root))
+
+
 # ------------------------------------------------------------ cancellation and refunds
 
 def cancellation_context(spark: SparkSession, root: str) -> DataFrame:
@@ -291,3 +305,23 @@ def fare_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def itemized_bill(spark: SparkSession, root: str) -> DataFrame:
     return reports.itemized_bill(_raw(spark, root))
+
+
+def pnr_accounts(spark: SparkSession, root: str) -> DataFrame:
+    return reports.pnr_accounts(_raw(spark, root))
+
+
+def pool_revenue_by_class(spark: SparkSession, root: str) -> DataFrame:
+    return reports.pool_revenue_by_class(_raw(spark, root))
+
+
+def leg_load(spark: SparkSession, root: str) -> DataFrame:
+    return travel.leg_load(_raw(spark, root))
+
+
+def station_traffic(spark: SparkSession, root: str) -> DataFrame:
+    return travel.station_traffic(_raw(spark, root))
+
+
+def fewest_changes(spark: SparkSession, root: str) -> DataFrame:
+    return travel.fewest_changes(_raw(spark, root))

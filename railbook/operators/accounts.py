@@ -81,11 +81,11 @@ def login_coverage(passengers: DataFrame) -> DataFrame:
 def login_accounts(passengers: DataFrame, secrets: DataFrame) -> DataFrame:
     """The login table: one account per passenger with a SHA-256 digest of its secret.
 
-    ``secrets`` has (passenger_id, secret). An unsalted digest is what the
-    account table stores; it is not fit for authenticating real users.
+    ``secrets`` has (srl_no, secret). A passenger without one gets an account with a null
+    password, which no secret opens. An unsalted digest is what the account table stores;
+    it is not fit for authenticating real users.
     """
-    ids = login_ids(passengers)
-    return ids.join(secrets, "passenger_id").select(
+    return login_ids(passengers).join(secrets.select("srl_no", "secret"), "srl_no", "left").select(
         "login_id", F.sha2(F.col("secret"), 256).alias("password"), "passenger_id"
     )
 

@@ -122,6 +122,18 @@ def train_refund_total(tables: Tables) -> DataFrame:
     )
 
 
+def revenue_rows(payments: DataFrame, passengers: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Each payment with the class of its payer and the train and date of its ticket.
+
+    All three tables are joined on pnr_no first, so each is shuffled once on that key; the
+    few passengers of a PNR are told apart by the serial number afterwards.
+    """
+    pay = payments.select("pnr_no", F.col("srl_no").alias("payer"), "pay_date", "amount")
+    trips = tickets.select("pnr_no", "train_code", F.col("from_date").alias("travel_date"))
+    return pay.join(trips, "pnr_no").join(passengers.select("pnr_no", "srl_no", "class_code"), "pnr_no").where(
+        F.col("payer") == F.col("srl_no"))
+
+
 def revenue_groups(payments: DataFrame, passengers: DataFrame, tickets: DataFrame, trains: DataFrame,
                    start: dt.date | None, end: dt.date | None) -> DataFrame:
     """(pay_date, payer's class_code, train_name, pnr_no, amount) rows of the payments in the period."""
@@ -130,13 +142,8 @@ def revenue_groups(payments: DataFrame, passengers: DataFrame, tickets: DataFram
         pay = pay.where(F.col("pay_date") >= F.lit(start))
     if end is not None:
         pay = pay.where(F.col("pay_date") <= F.lit(end))
-    pay = pay.select("pnr_no", "srl_no", "pay_date", "amount")
-    pax = passengers.select("pnr_no", "srl_no", "class_code")
-    t = tickets.select("pnr_no", "train_code")
-    return (
-        pay.join(pax, ["pnr_no", "srl_no"]).join(t, "pnr_no").join(trains.select("train_code", "train_name"), "train_code")
-        .select("pay_date", "class_code", "train_name", "pnr_no", "amount")
-    )
+    return revenue_rows(pay, passengers, tickets).join(trains.select("train_code", "train_name"), "train_code").select(
+        "pay_date", "class_code", "train_name", "pnr_no", "amount")
 
 
 def finish_revenue_report(grouped: DataFrame) -> DataFrame:
@@ -178,6 +185,40 @@ def revenue_report(tables: Tables, start: dt.date = dt.date(2026, 1, 1), end: dt
     return finish_revenue_report(grouped)
 
 
+def pnr_accounts(tables: Tables) -> DataFrame:
+    """Fares, payments, refunds, the money kept and the balance of every ticket's PNR.
+
+    Each table is summed per PNR before the join, so no amount is counted twice.
+    """
+    def summed(table: str, column: str, name: str) -> DataFrame:
+        return tables[table].groupBy("pnr_no").agg(F.sum(column).cast("decimal(20,2)").alias(name))
+
+    zero = F.lit(0).cast("decimal(20,2)")
+    sums = {name: F.coalesce(name, zero) for name in ("fares", "paid", "refunded")}
+    return (
+        tables["tickets"].select("pnr_no")
+        .join(summed("passengers", "fare", "fares"), "pnr_no", "left")
+        .join(summed("payments", "amount", "paid"), "pnr_no", "left")
+        .join(summed("cancellations", "refund_amount", "refunded"), "pnr_no", "left")
+        .withColumns(sums)
+        .select("pnr_no", "fares", "paid", "refunded", (F.col("paid") - F.col("refunded")).alias("kept"),
+                (F.col("paid") - F.col("fares")).alias("balance"))
+    )
+
+
+def pool_revenue_by_class(tables: Tables) -> DataFrame:
+    """Revenue, seats, seats held and load factor of every train, class and journey date.
+
+    A payment counts in the class of the passenger it was charged to.
+    """
+    rows = revenue_rows(tables["payments"], tables["passengers"], tables["tickets"])
+    revenue = rows.groupBy(*seat_ops.POOL).agg(F.sum("amount").cast("decimal(20,2)").alias("revenue"))
+    booked = F.col("seats") - F.col("free_seats")
+    return seat_ops.pool_occupancy(tables).join(revenue, seat_ops.POOL, "left").select(
+        *seat_ops.POOL, F.coalesce("revenue", F.lit(0).cast("decimal(20,2)")).alias("revenue"), "seats",
+        booked.alias("booked"), F.when(F.col("seats") > 0, booked.cast("double") / F.col("seats")).alias("load_factor"))
+
+
 def cancellation_status(tables: Tables) -> DataFrame:
     c = tables["cancellations"]
     status = (
@@ -384,3 +425,21 @@ LEFT JOIN band b ON b.pnr_no = t.pnr_no AND b.srl_no = p.srl_no AND b.rn = 1
 LEFT JOIN inv ON inv.train_code = t.train_code AND inv.class_code = p.class_code AND inv.from_date = t.from_date
              AND inv.seat_no = try_cast(substr(trim(p.seat_no), 2) AS INTEGER)
 """
+
+PNR_ACCOUNTS_SQL = """
+SELECT t.pnr_no, CAST(f AS DECIMAL(20,2)) AS fares, CAST(p AS DECIMAL(20,2)) AS paid, CAST(r AS DECIMAL(20,2)) AS refunded,
+       CAST(p - r AS DECIMAL(21,2)) AS kept, CAST(p - f AS DECIMAL(21,2)) AS balance
+FROM (SELECT pnr_no, coalesce((SELECT sum(fare) FROM passengers x WHERE x.pnr_no = tickets.pnr_no), 0) AS f,
+             coalesce((SELECT sum(amount) FROM payments x WHERE x.pnr_no = tickets.pnr_no), 0) AS p,
+             coalesce((SELECT sum(refund_amount) FROM cancellations x WHERE x.pnr_no = tickets.pnr_no), 0) AS r
+      FROM tickets) t
+"""
+
+POOL_REVENUE_BY_CLASS_SQL = "WITH " + seat_ops.POOLED_PASSENGERS_CTE + """,
+rev AS (SELECT pp.train_code, pp.class_code, pp.travel_date, sum(y.amount) AS revenue
+        FROM payments y JOIN passengers p ON p.pnr_no = y.pnr_no AND p.srl_no = y.srl_no JOIN pp ON pp.srl_no = p.srl_no
+        GROUP BY ALL)
+SELECT train_code, class_code, travel_date, CAST(coalesce(revenue, 0) AS DECIMAL(20,2)) AS revenue, seats,
+       seats - free_seats AS booked, CASE WHEN seats > 0 THEN CAST(seats - free_seats AS DOUBLE) / seats END AS load_factor
+FROM occ LEFT JOIN rev USING (train_code, class_code, travel_date)
+"""

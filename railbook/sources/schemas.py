@@ -59,6 +59,9 @@ SCHEMAS: dict[str, T.StructType] = {
         ("category", S), ("class_code", S), ("pay_mode", S), ("inst_type", S),
     ),
     "cancel_requests": _schema(("request_seq", L), ("pnr_no", S), ("cancellation_time", TS)),
+    # Inputs that single jobs add: travellers per ticket, and the secret of each passenger.
+    "party_sizes": _schema(("pnr_no", S), ("party_size", I)),
+    "login_secrets": _schema(("srl_no", L), ("secret", S)),
     # Derived tables that jobs publish.
     "seats": _schema(
         ("train_code", S), ("class_code", S), ("travel_date", D), ("seat_no", I), ("seat_status", S)

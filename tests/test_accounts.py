@@ -1,8 +1,10 @@
 """Login ids against the sequential probing rule, run one passenger at a time."""
 
+import hashlib
 import re
 
-from railbook.operators.accounts import login_ids
+from railbook import entrypoints as E
+from railbook.operators.accounts import login_accounts, login_ids
 from railbook.sources.tables import load_tables
 from tests.conftest import data_dir
 
@@ -30,3 +32,20 @@ def test_login_ids_match_the_sequential_rule(spark):
         rows = [(r["srl_no"], r["pax_name"], r["passenger_id"]) for r in pax.collect()]
         got = {r["srl_no"]: r["login_id"] for r in login_ids(pax).collect()}
         assert got == model_login_ids(rows)
+
+
+def test_every_passenger_with_a_login_has_an_account(spark):
+    # Made-up secrets for the test; the second passenger has none.
+    ids = "srl_no long, pax_name string, passenger_id string"
+    pax = spark.createDataFrame([(1, "Ann Lee", "A"), (2, "Ann Lee", "B"), (3, None, "C")], ids)
+    secrets = spark.createDataFrame([(1, " p\u00e4ss "), (3, "unused")], "srl_no long, secret string")
+    got = {r["passenger_id"]: (r["login_id"], r["password"]) for r in login_accounts(pax, secrets).collect()}
+    assert got == {"A": ("ann_lee", hashlib.sha256(" p\u00e4ss ".encode()).hexdigest()), "B": ("ann_lee1", None)}
+
+
+def test_party_sizes_give_one_row_per_traveller(spark):
+    tables = load_tables(spark, data_dir("odd"))
+    known = {r["pnr_no"] for r in tables["tickets"].select("pnr_no").collect()}
+    want = sum(r["party_size"] for r in tables["party_sizes"].collect() if r["pnr_no"] in known and (r["party_size"] or 0) > 0)
+    rows = E.expand_party(spark, data_dir("odd")).collect()
+    assert len(rows) == len({r["passenger_id"] for r in rows}) == want
