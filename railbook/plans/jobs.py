@@ -5,12 +5,19 @@ changed tables as DataFrames, and publishes them as one new version (see
 ``railbook.sources.snapshot``): readers see all of a job's changes or none.
 Run from the command line:
 
-    python -m railbook.plans.jobs load   --input DIR --store DIR
-    python -m railbook.plans.jobs book   --store DIR --requests PATH [--as-of 2026-03-01]
-    python -m railbook.plans.jobs cancel --store DIR --cancels PATH
-    python -m railbook.plans.jobs promote --store DIR
-    python -m railbook.plans.jobs seats  --store DIR
+    python -m railbook.plans.jobs load     --store DIR --input DIR
+    python -m railbook.plans.jobs book     --store DIR --requests PATH [--as-of 2026-03-01]
+    python -m railbook.plans.jobs cancel   --store DIR --cancels PATH
+    python -m railbook.plans.jobs promote  --store DIR
+    python -m railbook.plans.jobs upgrade  --store DIR [--pools PATH]
+    python -m railbook.plans.jobs seats    --store DIR
+    python -m railbook.plans.jobs tariff   --store DIR [--as-of 2026-03-01]
+    python -m railbook.plans.jobs charge   --store DIR
+    python -m railbook.plans.jobs quote    --store DIR
+    python -m railbook.plans.jobs logins   --store DIR --secrets PATH
     python -m railbook.plans.jobs withdraw --store DIR [--frequency Sun]
+
+Each takes --checkpoints DIR, the shared folder for intermediate data.
 """
 
 from __future__ import annotations
@@ -22,10 +29,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railbook.operators import audits, promotion, seats
+from railbook.functions.ordering import consecutive_ids_by_number
+from railbook.operators import accounts, audits, cancellation, fares, promotion, seats
 from railbook.operators.booking import BookingBatch
 from railbook.operators.cancellation import CancellationBatch
-from railbook.operators.maintenance import append_rows, replace_rows
+from railbook.operators.maintenance import replace_rows
 from railbook.session import build_session
 from railbook.sources import snapshot
 from railbook.sources.schemas import SCHEMAS
@@ -61,32 +69,32 @@ def refreshed_seats(tables: Tables, pools: DataFrame) -> DataFrame:
     return replace_rows(_seats_of(tables), fresh, POOL)
 
 
-def load_job(spark: SparkSession, input_root: str, store: str) -> JobResult:
+def load_job(spark: SparkSession, store: str, input_root: str) -> JobResult:
     """Read the twelve tables with declared types, normalise them and publish the first version."""
     version, summary = snapshot.load_snapshot_job(spark, input_root, store)
     return JobResult(version, summary)
 
 
 def book_job(spark: SparkSession, store: str, requests_path: str, as_of: dt.date) -> JobResult:
-    """Apply a table of booking calls; accepted calls add a ticket, passenger and payment each."""
+    """Apply a table of booking calls; accepted calls add a ticket, passenger and payment each.
+
+    Every call's receipt is published with them, rejected ones with their reason. Calls that
+    have a receipt are skipped, so a file that is delivered again books nothing again.
+    """
     tables = snapshot.open_snapshot(spark, store)
-    batch = BookingBatch(tables, _read_calls(spark, requests_path, "booking_requests"), as_of)
+    calls = _read_calls(spark, requests_path, "booking_requests")
+    if "receipts" in tables:
+        calls = calls.join(tables["receipts"].select("request_seq"), "request_seq", "left_anti")
+    batch = BookingBatch(tables, calls, as_of)
+    new_tickets, new_pax = batch.new_tickets(), batch.new_passengers()
+    after = tables.with_tables(tickets=tables["tickets"].unionByName(new_tickets),
+                               passengers=tables["passengers"].unionByName(new_pax))
+    touched = seats.pool_passengers(new_pax, new_tickets).select(*POOL).distinct()
     receipts = batch.receipts()
-    new_pax = batch.new_passengers()
-    passengers = tables["passengers"].unionByName(new_pax)
-    after = tables.with_tables(tickets=tables["tickets"].unionByName(batch.new_tickets()), passengers=passengers)
-    touched = seats.pool_passengers(new_pax, batch.new_tickets()).select(*POOL).distinct()
-    changed = {
-        "tickets": after["tickets"],
-        "passengers": passengers,
-        "payments": append_rows(tables["payments"], batch.payments(with_ids=True)),
-        "seats": refreshed_seats(after, touched),
-    }
-    version = snapshot.publish(spark, store, changed)
-    # Rejected calls are kept apart with their reason, next to the version they were judged against.
-    receipts.where(F.col("pnr_number").isNull()).write.mode("overwrite").parquet(
-        f"{store.rstrip('/')}/_rejects/v{version:08d}"
-    )
+    version = snapshot.publish(
+        spark, store, {"seats": refreshed_seats(after, touched)},
+        {"tickets": new_tickets, "passengers": new_pax, "payments": batch.payments(with_ids=True), "receipts": receipts},
+        base=tables.version)
     return JobResult(version, receipts)
 
 
@@ -94,39 +102,78 @@ def cancel_job(spark: SparkSession, store: str, cancels_path: str) -> JobResult:
     """Apply whole-PNR cancellation calls: ledger rows, cancelled passengers, freed seats, promotion."""
     tables = snapshot.open_snapshot(spark, store)
     run = CancellationBatch(tables, _read_calls(spark, cancels_path, "cancel_requests"))
-    summary = run.summary()
-    passengers = run.updated_passengers()
     touched = run.touched_pools()
-    after = tables.with_tables(passengers=passengers)
-    promoted = promotion.upgrade_cascade(after, touched)
-    passengers = promotion.apply_changes(passengers, promoted.changes)
-    after = after.with_tables(passengers=passengers)
-    changed = {
-        "cancellations": append_rows(tables["cancellations"], run.ledger_rows()),
-        "passengers": passengers,
-        "seats": refreshed_seats(after, touched),
-    }
-    version = snapshot.publish(spark, store, changed)
-    return JobResult(version, summary)
+    after = tables.with_tables(passengers=run.updated_passengers())
+    changes = promotion.upgrade_cascade(after, touched).changes
+    version = _publish_passengers(after, store, changes, touched, {"cancellations": run.ledger_rows()}, tables.version)
+    return JobResult(version, run.summary())
+
+
+def _publish_passengers(tables: Tables, store: str, changes: DataFrame, pools: DataFrame,
+                        appended: dict[str, DataFrame] | None, base: int | None) -> int:
+    """Publish ``tables``' passengers with ``changes`` applied, and the seats of the pools they touch."""
+    passengers = promotion.apply_changes(tables["passengers"], changes)
+    inventory = refreshed_seats(tables.with_tables(passengers=passengers), pools)
+    return snapshot.publish(tables.spark, store, {"passengers": passengers, "seats": inventory}, appended, base)
 
 
 def promote_job(spark: SparkSession, store: str) -> JobResult:
     """Run the upgrade cascade in every pool and publish the passengers and seats it changes."""
     tables = snapshot.open_snapshot(spark, store)
     promoted = promotion.upgrade_cascade(tables)
-    passengers = promotion.apply_changes(tables["passengers"], promoted.changes)
-    after = tables.with_tables(passengers=passengers)
     pools = promoted.new_seats.select(*POOL).distinct()
-    version = snapshot.publish(spark, store, {"passengers": passengers, "seats": refreshed_seats(after, pools)})
-    return JobResult(version, promoted.changes)
+    return JobResult(_publish_passengers(tables, store, promoted.changes, pools, None, tables.version), promoted.changes)
+
+
+def upgrade_job(spark: SparkSession, store: str, pools_path: str | None = None) -> JobResult:
+    """Give free seats to RAC passengers in the pools listed at ``pools_path`` (all pools without it)."""
+    tables = snapshot.open_snapshot(spark, store)
+    upgraded = promotion.upgrade_rac_dated(tables, spark.read.parquet(pools_path) if pools_path else None)
+    pools = upgraded.summary.where("upgrades_processed > 0").select(*POOL)
+    return JobResult(_publish_passengers(tables, store, upgraded.changes, pools, None, tables.version), upgraded.summary)
 
 
 def seats_job(spark: SparkSession, store: str) -> JobResult:
     """Rebuild the whole seat inventory from the passengers."""
     tables = snapshot.open_snapshot(spark, store)
     inventory = seats.refresh_seat_inventory(tables)
-    version = snapshot.publish(spark, store, {"seats": inventory})
-    return JobResult(version, inventory)
+    return JobResult(snapshot.publish(spark, store, {"seats": inventory}, base=tables.version), inventory)
+
+
+def tariff_job(spark: SparkSession, store: str, as_of: dt.date) -> JobResult:
+    """Append a year's tariff bands for every leg and class, with new ids."""
+    tables = snapshot.open_snapshot(spark, store)
+    bands = fares.build_fare_table(tables["stops"], tables["classes"], as_of, first_id=tables["fares"])
+    return JobResult(snapshot.publish(spark, store, appended={"fares": bands}, base=tables.version), bands)
+
+
+def charge_job(spark: SparkSession, store: str) -> JobResult:
+    """Append a payment of the summed fares for every PNR that has none yet; its mode and channel stay null."""
+    tables = snapshot.open_snapshot(spark, store)
+    unpaid = tables["passengers"].join(tables["payments"].select("pnr_no"), "pnr_no", "left_anti")
+    top = tables["payments"].agg(F.coalesce(F.max("payment_id"), F.lit(0))).first()[0]
+    due = consecutive_ids_by_number(accounts.payments_from_fares(unpaid, tables["tickets"]), "srl_no", "payment_id", top + 1)
+    nothing = F.lit(None).cast("string")
+    due = due.withColumns({"pay_mode": nothing, "inst_type": nothing, "inst_amt": F.lit(0)})
+    return JobResult(snapshot.publish(spark, store, appended={"payments": due}, base=tables.version), due)
+
+
+def quote_job(spark: SparkSession, store: str) -> JobResult:
+    """Append a refund quote for every paid PNR that has none yet."""
+    tables = snapshot.open_snapshot(spark, store)
+    quotes = cancellation.refund_quotes(tables)
+    if "refund_quotes" in tables:
+        quotes = quotes.join(tables["refund_quotes"].select("pnr_no"), "pnr_no", "left_anti")
+    return JobResult(snapshot.publish(spark, store, appended={"refund_quotes": quotes}, base=tables.version), quotes)
+
+
+def logins_job(spark: SparkSession, store: str, secrets_path: str) -> JobResult:
+    """Rebuild the login table from the passengers and their secrets."""
+    tables = snapshot.open_snapshot(spark, store)
+    secrets = spark.read.schema(SCHEMAS["login_secrets"]).parquet(secrets_path)
+    logins = accounts.login_accounts(tables["passengers"], secrets)
+    version = snapshot.publish(spark, store, {"logins": logins}, base=tables.version)
+    return JobResult(version, logins.select("login_id", "passenger_id"))
 
 
 def withdraw_job(spark: SparkSession, store: str, frequency: str = "Sun") -> JobResult:
@@ -137,43 +184,41 @@ def withdraw_job(spark: SparkSession, store: str, frequency: str = "Sun") -> Job
     for name, parent, key in (("seats", "trains", "train_code"), ("logins", "passengers", "passenger_id")):
         if name in tables:
             remaining[name] = tables[name].join(remaining[parent].select(key), key, "left_semi").select(tables[name].columns)
-    version = snapshot.publish(spark, store, remaining)
+    version = snapshot.publish(spark, store, remaining, base=tables.version)
     return JobResult(version, result.summary)
 
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="railbook-jobs")
     sub = parser.add_subparsers(dest="job", required=True)
-    p = sub.add_parser("load")
-    p.add_argument("--input", required=True)
-    p.add_argument("--store", required=True)
-    p = sub.add_parser("book")
-    p.add_argument("--store", required=True)
-    p.add_argument("--requests", required=True)
-    p.add_argument("--as-of", default=dt.date.today().isoformat())
-    p = sub.add_parser("cancel")
-    p.add_argument("--store", required=True)
-    p.add_argument("--cancels", required=True)
-    for name in ("promote", "seats"):
-        sub.add_parser(name).add_argument("--store", required=True)
-    p = sub.add_parser("withdraw")
-    p.add_argument("--store", required=True)
-    p.add_argument("--frequency", default="Sun")
+
+    def command(name: str, job, *arguments: str, **optional) -> None:
+        p = sub.add_parser(name, help=job.__doc__.splitlines()[0])
+        p.add_argument("--store", required=True)
+        p.add_argument("--checkpoints", help="shared folder for intermediate data")
+        for argument in arguments:
+            p.add_argument(f"--{argument}", required=True)
+        for argument, default in optional.items():
+            kind = dt.date.fromisoformat if isinstance(default, dt.date) else str
+            p.add_argument(f"--{argument.replace('_', '-')}", type=kind, default=default)
+        names = [*arguments, *optional]
+        p.set_defaults(run=lambda spark, args: job(spark, args.store, *[getattr(args, n) for n in names]))
+
+    command("load", load_job, "input")
+    command("book", book_job, "requests", as_of=dt.date.today())
+    command("cancel", cancel_job, "cancels")
+    command("promote", promote_job)
+    command("upgrade", upgrade_job, pools=None)
+    command("seats", seats_job)
+    command("tariff", tariff_job, as_of=dt.date.today())
+    command("charge", charge_job)
+    command("quote", quote_job)
+    command("logins", logins_job, "secrets")
+    command("withdraw", withdraw_job, frequency="Sun")
     args = parser.parse_args(argv)
 
-    spark = build_session()
-    if args.job == "load":
-        out = load_job(spark, args.input, args.store)
-    elif args.job == "book":
-        out = book_job(spark, args.store, args.requests, dt.date.fromisoformat(args.as_of))
-    elif args.job == "cancel":
-        out = cancel_job(spark, args.store, args.cancels)
-    elif args.job == "promote":
-        out = promote_job(spark, args.store)
-    elif args.job == "seats":
-        out = seats_job(spark, args.store)
-    else:
-        out = withdraw_job(spark, args.store, args.frequency)
+    spark = build_session(conf={"spark.checkpoint.dir": args.checkpoints} if args.checkpoints else None)
+    out = args.run(spark, args)
     print(f"published version {out.version}")
     out.result.show(20, truncate=False)
 

@@ -67,6 +67,11 @@ SCHEMAS: dict[str, T.StructType] = {
         ("train_code", S), ("class_code", S), ("travel_date", D), ("seat_no", I), ("seat_status", S)
     ),
     "logins": _schema(("login_id", S), ("password", S), ("passenger_id", S)),
+    "receipts": _schema(
+        ("request_seq", L), ("pnr_number", S), ("train_code", S), ("train_name", S), ("from_station", S),
+        ("to_station", S), ("journey_date", D), ("total_fare", MONEY), ("passenger_count", I), ("passenger_id", S),
+        ("seat_number", S), ("booking_status", S), ("waitlist_position", I), ("status_message", S),
+    ),
     "refund_quotes": _schema(("pnr_no", S), ("refundable_amt", MONEY), ("cancellation_time", TS)),
 }
 

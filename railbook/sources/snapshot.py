@@ -1,17 +1,21 @@
 """Versioned reservation snapshots: publish a set of tables atomically.
 
-A store is a folder with one sub-folder per version. Publishing writes the
-changed tables of a version first and its manifest (table name to path) last.
-The manifest is written by Spark's committer, so it appears whole or not at
-all. Readers take the highest version whose manifest exists, so a job that
-dies half-way leaves no visible trace. Unchanged tables are not copied: the
-manifest points at the version that last wrote them.
+A store is a folder of table parts and manifests. A manifest lists the folders that make
+up each table of one version. Publishing writes new parts first, each under a name of its
+own, and the manifest last. An appended table keeps its earlier parts, so an append writes
+only the new rows. A job that dies half-way leaves parts that no manifest lists.
+
+A version's manifest is a file that can be created only once. Of two jobs that start from
+the same version, the second to finish fails, changes nothing, and can be run again.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,26 +29,28 @@ def _join(root: str, *parts: str) -> str:
     return "/".join([root.rstrip("/"), *parts])
 
 
-def _version_name(version: int) -> str:
-    return f"v{version:08d}"
+MANIFEST_SCHEMA = "version long, table_name string, path string"
+
+
+def _manifest_path(store: str, version: int | str) -> str:
+    return _join(store, MANIFEST, f"v{version:08d}.json" if isinstance(version, int) else version)
 
 
 def latest_version(spark: SparkSession, store: str) -> int | None:
     try:
-        m = spark.read.json(_join(store, MANIFEST, "*"), schema="version long, table_name string, path string")
-        row = m.agg(F.max("version")).first()
+        return spark.read.json(_manifest_path(store, "v*.json"), schema=MANIFEST_SCHEMA).agg(F.max("version")).first()[0]
     except Exception as err:  # a missing store has no versions
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return None
         raise
-    return None if row is None or row[0] is None else int(row[0])
 
 
-def manifest(spark: SparkSession, store: str, version: int) -> dict[str, str]:
-    rows = spark.read.json(
-        _join(store, MANIFEST, _version_name(version)), schema="version long, table_name string, path string"
-    ).collect()
-    return {r["table_name"]: r["path"] for r in rows}
+def manifest(spark: SparkSession, store: str, version: int) -> dict[str, list[str]]:
+    """The folders that make up each table of a version."""
+    paths: dict[str, list[str]] = {}
+    for row in spark.read.json(_manifest_path(store, version), schema=MANIFEST_SCHEMA).collect():
+        paths.setdefault(row["table_name"], []).append(row["path"])
+    return paths
 
 
 def open_snapshot(spark: SparkSession, store: str, version: int | None = None) -> Tables:
@@ -52,30 +58,44 @@ def open_snapshot(spark: SparkSession, store: str, version: int | None = None) -
     v = latest_version(spark, store) if version is None else version
     if v is None:
         raise FileNotFoundError(f"no published snapshot in {store}")
-    paths = manifest(spark, store, v)
-    frames = {name: spark.read.schema(SCHEMAS[name]).parquet(path) for name, path in paths.items()}
-    return Tables(spark, None, frames)
+    frames = {name: spark.read.schema(SCHEMAS[name]).parquet(*paths) for name, paths in manifest(spark, store, v).items()}
+    tables = Tables(spark, None, frames)
+    tables.version = v
+    return tables
+
 
+def _create_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file through Hadoop's file system, which refuses if the file exists."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    target = hadoop.Path(path)
+    out = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(target, False)
+    out.write(bytearray(text.encode()))
+    out.close()
 
-def publish(spark: SparkSession, store: str, tables: dict[str, DataFrame], version: int | None = None,
-            base: int | None = None) -> int:
-    """Write ``tables`` as a new version; tables not given are carried over from ``base``.
 
-    Re-publishing the same version number overwrites that version's files,
-    so a retried batch with a fixed version is idempotent.
+def publish(spark: SparkSession, store: str, replaced: dict[str, DataFrame] | None = None,
+            appended: dict[str, DataFrame] | None = None, base: int | None = None) -> int:
+    """Publish the version after ``base``: some tables replaced, some with rows appended, the others as they were.
+
+    ``base`` is the version that the changes were computed from (None for a new store).
     """
-    prev = latest_version(spark, store) if base is None else base
-    v = version if version is not None else (0 if prev is None else prev + 1)
-    paths = manifest(spark, store, prev) if prev is not None else {}
-    for name, df in tables.items():
-        path = _join(store, _version_name(v), name)
-        df.select(*[f.name for f in SCHEMAS[name].fields]).write.mode("overwrite").parquet(path)
-        paths[name] = path
-    rows = [(v, name, path) for name, path in sorted(paths.items())]
-    spark.createDataFrame(rows, "version long, table_name string, path string").coalesce(1).write.mode(
-        "overwrite"
-    ).json(_join(store, MANIFEST, _version_name(v)))
-    return v
+    version = 0 if base is None else base + 1
+    paths = {} if base is None else manifest(spark, store, base)
+    run = uuid.uuid4().hex[:12]
+    for frames, keep in ((replaced or {}, False), (appended or {}, True)):
+        for name, df in frames.items():
+            path = _join(store, name, f"v{version:08d}-{run}")
+            df.select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS[name].fields]).write.parquet(path)
+            paths[name] = [*(paths.get(name, []) if keep else []), path]
+    lines = [json.dumps({"version": version, "table_name": name, "path": path})
+             for name in sorted(paths) for path in paths[name]]
+    try:
+        _create_file(spark, _manifest_path(store, version), "\n".join(lines) + "\n")
+    except Py4JJavaError as err:
+        if "FileAlreadyExists" in str(err) or "already exists" in str(err):
+            raise FileExistsError(f"another job has published version {version} of {store}; run this one again") from err
+        raise
+    return version
 
 
 def snapshot_summary(tables: Tables, names=SOURCE_TABLES) -> DataFrame:
@@ -93,5 +113,5 @@ def load_snapshot_job(spark: SparkSession, input_root: str, store: str) -> tuple
     """Read the twelve tables with declared types, normalise them and publish them as one version."""
     raw = Tables(spark, input_root)
     norm = normalise(raw)
-    version = publish(spark, store, {n: norm[n] for n in SOURCE_TABLES})
+    version = publish(spark, store, {n: norm[n] for n in SOURCE_TABLES}, base=latest_version(spark, store))
     return version, snapshot_summary(raw)

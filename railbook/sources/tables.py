@@ -44,6 +44,7 @@ class Tables(Mapping):
         self._counts: dict[str, int] = {}
         self._lookups: dict[str, DataFrame] = {}
         self.broadcast_row_limit = broadcast_row_limit
+        self.version: int | None = None  # of the published snapshot that the tables come from
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:

@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from railbook.operators.booking import BookingBatch
@@ -15,7 +16,7 @@ from tests.conftest import data_dir
 def test_load_book_cancel_publish_versions(spark, scratch_dir):
     root = data_dir("sf0.001")
     store = os.path.join(scratch_dir, "store")
-    v0 = jobs.load_job(spark, root, store)
+    v0 = jobs.load_job(spark, store, root)
     assert v0.version == 0
     counts = {r["table_name"]: r["row_count"] for r in v0.result.collect()}
     assert counts["passengers"] == load_tables(spark, root)["passengers"].count()
@@ -31,12 +32,19 @@ def test_load_book_cancel_publish_versions(spark, scratch_dir):
     # The seat table has one row per seat and books exactly the seats confirmed passengers hold.
     seats = after["seats"]
     assert seats.count() == seats.select("train_code", "class_code", "travel_date", "seat_no").distinct().count()
-    # Rejected calls are kept with their reasons.
-    rejects = spark.read.parquet(os.path.join(store, "_rejects", "v00000001"))
-    assert rejects.count() == booked.result.where(F.col("pnr_number").isNull()).count()
+    # Every call has a receipt, and only new rows were written for tickets, passengers and payments.
+    assert after["receipts"].count() == booked.result.count()
+    for name in ("tickets", "passengers", "payments"):
+        earlier = snapshot.manifest(spark, store, 0)[name]
+        parts = snapshot.manifest(spark, store, 1)[name]
+        assert parts[:-1] == earlier and spark.read.parquet(parts[-1]).count() == accepted
+
+    # The same file delivered again books nothing.
+    jobs.book_job(spark, store, os.path.join(root, "booking_requests.parquet"), dt.date(2026, 3, 1))
+    assert snapshot.open_snapshot(spark, store)["passengers"].count() == n_pax + accepted
 
     cancelled = jobs.cancel_job(spark, store, os.path.join(root, "cancel_requests.parquet"))
-    assert cancelled.version == 2
+    assert cancelled.version == 3
     final = snapshot.open_snapshot(spark, store)
     n_ok = cancelled.result.where(F.col("tickets_cancelled").isNotNull()).count()
     assert final["cancellations"].count() == after["cancellations"].count() + n_ok
@@ -69,7 +77,7 @@ def test_allocation_does_not_depend_on_partitioning(spark):
 def test_withdraw_promote_and_seat_jobs_publish_consistent_versions(spark, scratch_dir):
     root = data_dir("sf0.001")
     store = os.path.join(scratch_dir, "store")
-    jobs.load_job(spark, root, store)
+    jobs.load_job(spark, store, root)
     before = snapshot.open_snapshot(spark, store)
     sizes = {n: before[n].count() for n in ("trains", "stops", "fares", "tickets", "passengers", "payments")}
 
@@ -92,3 +100,40 @@ def test_withdraw_promote_and_seat_jobs_publish_consistent_versions(spark, scrat
     seats = snapshot.open_snapshot(spark, store)["seats"]
     assert seats.count() == rebuilt.result.count()
     assert seats.count() == seats.select("train_code", "class_code", "travel_date", "seat_no").distinct().count()
+
+
+def test_two_jobs_cannot_publish_the_same_version(spark, scratch_dir):
+    zones = spark.createDataFrame([("Z1", "North", "N")], "zone_id string, zone_name string, zone_code string")
+    assert snapshot.publish(spark, scratch_dir, {"zones": zones}) == 0
+    assert snapshot.publish(spark, scratch_dir, appended={"zones": zones}, base=0) == 1
+    with pytest.raises(FileExistsError):
+        snapshot.publish(spark, scratch_dir, {"zones": zones.limit(0)}, base=0)
+    assert snapshot.open_snapshot(spark, scratch_dir)["zones"].count() == 2
+
+
+def test_tariff_charge_quote_login_and_upgrade_jobs_write_their_tables(spark, scratch_dir):
+    root = data_dir("sf0.001")
+    store = os.path.join(scratch_dir, "store")
+    jobs.load_job(spark, store, root)
+    before = snapshot.open_snapshot(spark, store)
+
+    bands = jobs.tariff_job(spark, store, dt.date(2027, 1, 1)).result.count()
+    jobs.charge_job(spark, store)
+    jobs.quote_job(spark, store)
+    quotes = snapshot.open_snapshot(spark, store)["refund_quotes"].count()
+    jobs.quote_job(spark, store)
+    jobs.logins_job(spark, store, os.path.join(root, "login_secrets.parquet"))
+    upgraded = jobs.upgrade_job(spark, store).result.agg(F.sum("upgrades_processed")).first()[0]
+
+    after = snapshot.open_snapshot(spark, store)
+    assert after["fares"].count() == before["fares"].count() + bands
+    for table, key in (("fares", "train_fare_id"), ("payments", "payment_id"), ("logins", "login_id")):
+        assert after[table].select(key).distinct().count() == after[table].count() > 0
+    # Every PNR with a ticket and passengers is charged once the job has run.
+    owing = after["tickets"].join(after["passengers"], "pnr_no", "left_semi").join(after["payments"], "pnr_no", "left_anti")
+    assert owing.count() == 0 < after["payments"].count() - before["payments"].count()
+    assert after["refund_quotes"].count() == quotes > 0
+
+    def confirmed(tables):
+        return tables["passengers"].where(F.col("booking_status") == "Confirmed").count()
+    assert confirmed(after) == confirmed(before) + upgraded and upgraded > 0
