@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railbook.functions import rules
@@ -51,3 +51,11 @@ def whole_hours(start: Column | str, end: Column | str) -> Column:
     s = F.col(start) if isinstance(start, str) else start
     e = F.col(end) if isinstance(end, str) else end
     return F.timestamp_diff("HOUR", s, e)
+
+
+def only(df: DataFrame, **values) -> DataFrame:
+    """Rows whose columns equal the given values; None leaves a column open."""
+    for column, value in values.items():
+        if value is not None:
+            df = df.where(F.col(column) == F.lit(value))
+    return df

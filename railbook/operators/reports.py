@@ -78,34 +78,34 @@ def fare_quantiles(tables: Tables, accuracy: int = 10_000) -> DataFrame:
     )
 
 
-def train_schedule(tables: Tables) -> DataFrame:
+def train_schedule(tables: Tables, train_code: str | None = None) -> DataFrame:
     stops = tables["stops"].select("train_code", "via_station_name", "km_from_origin", "reach_time", "details_id")
-    trains = tables["trains"].select("train_code", "train_name", "start_time", "end_time")
+    trains = C.only(tables["trains"], train_code=train_code).select("train_code", "train_name", "start_time", "end_time")
     return trains.join(stops, "train_code", "left").select(
         "train_code", "train_name", "start_time", "end_time", "via_station_name", "km_from_origin", "reach_time",
         "details_id",
     ).orderBy("train_code", F.col("km_from_origin").asc_nulls_first(), "details_id")
 
 
-def passenger_manifest(tables: Tables) -> DataFrame:
+def passenger_manifest(tables: Tables, train_code: str | None = None, from_date: dt.date | None = None) -> DataFrame:
     pax = tables["passengers"].where(F.col("booking_status") == "Confirmed")
-    t = tables["tickets"].select("pnr_no", "train_code", "from_date")
+    t = C.only(tables["tickets"], train_code=train_code, from_date=from_date).select("pnr_no", "train_code", "from_date")
     return pax.join(t, "pnr_no").select(
         "train_code", "from_date", "pnr_no", "passenger_id", "pax_name", "pax_age", "pax_sex", "category",
         "class_code", "seat_no", "booking_status", "waitlist_position", "srl_no",
     ).orderBy("train_code", "from_date", "class_code", "seat_no", "srl_no")
 
 
-def waitlisted_passengers(tables: Tables) -> DataFrame:
+def waitlisted_passengers(tables: Tables, train_code: str | None = None, from_date: dt.date | None = None) -> DataFrame:
     pax = tables["passengers"].where(F.col("booking_status") == "Waitlist")
-    t = tables["tickets"].select("pnr_no", "train_code", "from_station", "to_station", "from_date")
+    t = C.only(tables["tickets"], train_code=train_code, from_date=from_date).select("pnr_no", "train_code", "from_station", "to_station", "from_date")
     return pax.join(t, "pnr_no").select(
         "train_code", "srl_no", "pax_name", "waitlist_position", "from_station", "to_station", "from_date"
     ).orderBy("train_code", F.col("waitlist_position").asc_nulls_last(), "srl_no")
 
 
-def train_refund_breakdown(tables: Tables) -> DataFrame:
-    t = tables["tickets"].select("pnr_no", "train_code", "from_date")
+def train_refund_breakdown(tables: Tables, train_code: str | None = None, from_date: dt.date | None = None) -> DataFrame:
+    t = C.only(tables["tickets"], train_code=train_code, from_date=from_date).select("pnr_no", "train_code", "from_date")
     c = tables["cancellations"].select("cancellation_id", "pnr_no", "original_fare", "refund_amount")
     p = tables["passengers"].select("pnr_no", "srl_no", "pax_name")
     return t.join(c, "pnr_no").join(p, "pnr_no").select(
@@ -114,8 +114,8 @@ def train_refund_breakdown(tables: Tables) -> DataFrame:
     ).orderBy("train_code", "from_date", "pnr_no", "cancellation_id", "srl_no")
 
 
-def train_refund_total(tables: Tables) -> DataFrame:
-    t = tables["tickets"].select("pnr_no", "train_code", "from_date")
+def train_refund_total(tables: Tables, train_code: str | None = None, from_date: dt.date | None = None) -> DataFrame:
+    t = C.only(tables["tickets"], train_code=train_code, from_date=from_date).select("pnr_no", "train_code", "from_date")
     c = tables["cancellations"].select("pnr_no", "refund_amount")
     return c.join(t, "pnr_no").groupBy("train_code", "from_date").agg(
         F.sum("refund_amount").cast("decimal(20,2)").alias("total_refund_amount")
@@ -185,7 +185,7 @@ def revenue_report(tables: Tables, start: dt.date = dt.date(2026, 1, 1), end: dt
     return finish_revenue_report(grouped)
 
 
-def pnr_accounts(tables: Tables) -> DataFrame:
+def pnr_accounts(tables: Tables, pnr_no: str | None = None) -> DataFrame:
     """Fares, payments, refunds, the money kept and the balance of every ticket's PNR.
 
     Each table is summed per PNR before the join, so no amount is counted twice.
@@ -196,7 +196,7 @@ def pnr_accounts(tables: Tables) -> DataFrame:
     zero = F.lit(0).cast("decimal(20,2)")
     sums = {name: F.coalesce(name, zero) for name in ("fares", "paid", "refunded")}
     return (
-        tables["tickets"].select("pnr_no")
+        C.only(tables["tickets"], pnr_no=pnr_no).select("pnr_no")
         .join(summed("passengers", "fare", "fares"), "pnr_no", "left")
         .join(summed("payments", "amount", "paid"), "pnr_no", "left")
         .join(summed("cancellations", "refund_amount", "refunded"), "pnr_no", "left")
@@ -219,8 +219,8 @@ def pool_revenue_by_class(tables: Tables) -> DataFrame:
         booked.alias("booked"), F.when(F.col("seats") > 0, booked.cast("double") / F.col("seats")).alias("load_factor"))
 
 
-def cancellation_status(tables: Tables) -> DataFrame:
-    c = tables["cancellations"]
+def cancellation_status(tables: Tables, pnr_no: str | None = None) -> DataFrame:
+    c = C.only(tables["cancellations"], pnr_no=pnr_no)
     status = (
         F.when(F.col("refund_amount") == 0, F.lit("No Refund"))
         .when(F.col("refund_amount") == F.col("original_fare"), F.lit("Full Refund"))
@@ -232,8 +232,8 @@ def cancellation_status(tables: Tables) -> DataFrame:
     ).orderBy(F.desc("cancellation_time"), "cancellation_id")
 
 
-def itemized_bill(tables: Tables) -> DataFrame:
-    p = tables["passengers"].select("pnr_no", "srl_no", "pax_name", "class_code", "seat_no", "fare")
+def itemized_bill(tables: Tables, pnr_no: str | None = None) -> DataFrame:
+    p = C.only(tables["passengers"], pnr_no=pnr_no).select("pnr_no", "srl_no", "pax_name", "class_code", "seat_no", "fare")
     pay = tables["payments"].select("pnr_no", F.col("amount").alias("payment_made"))
     c = tables["cancellations"].select("pnr_no", "refund_amount")
     fare = F.col("fare")
@@ -275,9 +275,13 @@ def _fare_periods(fares: DataFrame, classes: DataFrame) -> DataFrame:
     )
 
 
-def pnr_status(tables: Tables) -> DataFrame:
-    """Every PNR with its train, passengers (seat status, listed fare) and cancellation records."""
-    t = tables["tickets"].join(tables.small("trains").select("train_code", "train_name"), "train_code")
+def pnr_status(tables: Tables, pnr_no: str | None = None, train_code: str | None = None, from_date: dt.date | None = None) -> DataFrame:
+    """Every PNR with its train, passengers (seat status, listed fare) and cancellation records.
+
+    With filters, only the train runs of the chosen tickets are searched for held seats.
+    """
+    named = tables["tickets"].join(tables.small("trains").select("train_code", "train_name"), "train_code")
+    t = C.only(named, pnr_no=pnr_no, train_code=train_code, from_date=from_date)
     p = tables["passengers"].select(
         "pnr_no", "srl_no", "pax_name", "pax_age", "pax_sex", "category", "class_code", "seat_no", "fare",
         "booking_status", "waitlist_position",
@@ -285,6 +289,10 @@ def pnr_status(tables: Tables) -> DataFrame:
     c = tables["cancellations"].select("pnr_no", "cancellation_time", "original_fare", "refund_amount")
     ticketed = t.join(p, "pnr_no", "left")
     rows = ticketed.join(c, "pnr_no", "left")
+    # A seat of a chosen PNR can also be held by a passenger of another one.
+    if pnr_no is not None:
+        runs = C.only(tables["tickets"], pnr_no=pnr_no).select("train_code", "from_date").distinct()
+        ticketed = named.join(runs, ["train_code", "from_date"], "left_semi").join(p, "pnr_no")
     # A passenger's pool always exists in the inventory when its class has seats, so the
     # seat's status follows from the held seats alone: no need to expand every pool. The
     # held seats come from the same ticket-passenger rows, so the join's shuffle is reused

@@ -8,6 +8,8 @@ row per seat or status per map task to the shuffle, however many passengers it h
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -99,8 +101,11 @@ def refresh_seat_inventory(tables: Tables) -> DataFrame:
     return inventory_of(pooled, tables.small("classes"))
 
 
-def available_seats(tables: Tables) -> DataFrame:
-    inv = refresh_seat_inventory(tables).where(F.col("seat_status") == "Available")
+def available_seats(tables: Tables, train_code: str | None = None, travel_date: dt.date | None = None,
+                    class_code: str | None = None) -> DataFrame:
+    """Free seats in seat order; filters on the pool reach the scans of passengers and tickets."""
+    inv = C.only(refresh_seat_inventory(tables), train_code=train_code, travel_date=travel_date, class_code=class_code)
+    inv = inv.where(F.col("seat_status") == "Available")
     return inv.select("train_code", "travel_date", "class_code", "seat_no", "seat_status").orderBy(
         "train_code", "travel_date", "class_code", "seat_no"
     )
