@@ -32,13 +32,13 @@ def _join(root: str, *parts: str) -> str:
 MANIFEST_SCHEMA = "version long, table_name string, path string"
 
 
-def _manifest_path(store: str, version: int | str) -> str:
-    return _join(store, MANIFEST, f"v{version:08d}.json" if isinstance(version, int) else version)
+def _manifest_path(store: str, version: int) -> str:
+    return _join(store, MANIFEST, f"v{version:08d}.json")
 
 
 def latest_version(spark: SparkSession, store: str) -> int | None:
     try:
-        return spark.read.json(_manifest_path(store, "v*.json"), schema=MANIFEST_SCHEMA).agg(F.max("version")).first()[0]
+        return spark.read.json(_join(store, MANIFEST), schema=MANIFEST_SCHEMA).agg(F.max("version")).first()[0]
     except Exception as err:  # a missing store has no versions
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return None
