@@ -2,7 +2,7 @@
 
 Every URL is a basket of tokens: the labels of its host, the parts of its path and the names
 of its parameters. Spark's FP-growth finds token combinations that go with a verdict among
-labelled URLs. Rules below a confidence or support are dropped, and so are those that a
+all URLs, labelled or not. Rules below a confidence or support are dropped, and so are those that a
 shorter rule makes as well. An inverted index from a rule's rarest token finds the rules that
 may match a URL, and the rule's other tokens are then checked.
 """
@@ -51,20 +51,22 @@ def tokens(url: Column) -> Column:
     return F.array_distinct(parts)
 
 
-def mine(labelled: DataFrame, support: float = 0.01, confidence: float = 0.9, longest: int = 3) -> DataFrame:
+def mine(baskets: DataFrame, support: float = 0.01, confidence: float = 0.9, longest: int = 3) -> DataFrame:
     """Rules ``tokens``, ``verdict``, ``confidence`` and ``support`` from rows with ``tokens`` and ``verdict``.
 
-    A rule holds for at least ``support`` of the rows, of which at least ``confidence`` have
+    The verdict is null where none is known. Such rows count against every rule whose tokens they
+    have, so what is common among them is not judged by the few rows that have a verdict. A rule holds for at least ``support`` of the rows, of which at least ``confidence`` have
     its verdict, and has at most ``longest`` tokens. Tokens below the support are left out first,
     so at most 1/support tokens for each token of a URL are left. No rows give no rules.
     """
-    total = labelled.count()
-    spark = labelled.sparkSession
+    total = baskets.count()
+    spark = baskets.sparkSession
     schema = "tokens array<string>, verdict string, confidence double, support double"
     if total == 0:
         return spark.createDataFrame([], schema)
-    basket = F.concat("tokens", F.array(F.concat(F.lit(VERDICT), "verdict"))).alias("items")
-    model = FPGrowth(minSupport=support, minConfidence=confidence).fit(labelled.select(basket))
+    known = F.array_compact(F.array(F.concat(F.lit(VERDICT), "verdict")))
+    basket = F.concat("tokens", known).alias("items")
+    model = FPGrowth(minSupport=support, minConfidence=confidence).fit(baskets.select(basket))
     rules = model.associationRules.where(F.col("consequent")[0].startswith(VERDICT) & (F.size("antecedent") <= longest))
     rules = rules.select(F.array_sort("antecedent").alias("tokens"), F.substring(F.col("consequent")[0], len(VERDICT) + 1, 99).alias(
         "verdict"), "confidence", "support")
@@ -98,16 +100,17 @@ def filter_urls(pages: DataFrame, site_rules: SiteRules, id_col: str = "page_id"
     """Id, ``host``, ``path``, ``rule`` and ``verdict`` of every page.
 
     The longest site rule that fits a URL decides. These verdicts are also the labels from
-    which token rules are mined, and those judge the URLs that no site rule fits. A null URL
+    which token rules are mined, and those judge the URLs that no site rule fits. The mined rules
+    must hold among all pages, not only among those that a site rule fits. A null URL
     or one without ``://`` has an empty host and path and is allowed. Other columns are ignored.
     """
     rows = pages.select(F.col(id_col), F.col(url_col).alias("url"))
     rows = rows.withColumns({"host": host(F.col("url")), "path": path(F.col("url"))})
     rows = rows.withColumn("rule", site_rule(F.col("host"), F.col("path"), site_rules))
     given = F.create_map(*[F.lit(x) for kv in site_rules.items() for x in kv])[F.col("rule")]
-    labelled = rows.where("rule is not null").select(tokens(F.col("url")).alias("tokens"), given.alias("verdict"))
+    baskets = rows.select(tokens(F.col("url")).alias("tokens"), given.alias("verdict"))
     open_ = rows.where("rule is null")
-    verdicts = judge(open_, mine(labelled)).withColumnRenamed("url", "judged")
+    verdicts = judge(open_, mine(baskets)).withColumnRenamed("url", "judged")
     columns = [id_col, "host", "path", "rule"]
     named = open_.join(verdicts, F.col("url").eqNullSafe(F.col("judged")), "left").select(*columns, "verdict")
     return rows.where("rule is not null").select(*columns, given.alias("verdict")).union(named)

@@ -257,6 +257,14 @@ def test_site_rules_and_mined_rules(spark):
     assert url_rules.filter_urls(table.limit(0), rules).count() == 0
 
 
+def test_a_common_token_is_not_blocked_for_the_few_labelled_pages(spark):
+    urls = [f"http://s{i}.example.com/de/{i}" for i in range(15)] + [f"http://s{i}.example.com/en/{i}" for i in range(85)]
+    urls += [f"http://s{i}.example.org/fr/{i}" for i in range(20)]
+    table = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
+    found = url_rules.filter_urls(table, {"example.com/de/": "block", "org/": "allow"}).collect()
+    assert {r.page_id for r in found if r.verdict == "block"} == set(range(15))
+
+
 def test_pipeline_stages_keep_columns(spark, docs, rows, scratch_dir):
     table = docs.select("doc_id", "text", "source", F.length("text").alias("n_chars"))
     table.write.parquet(f"{scratch_dir}/documents.parquet")
