@@ -2,8 +2,8 @@
 
 Every URL is a basket of tokens: the labels of its host, the parts of its path and the names
 of its parameters. Spark's FP-growth finds token combinations that go with a verdict among
-all URLs, labelled or not. Rules below a confidence or support are dropped, and so are those that a
-shorter rule makes as well. An inverted index from a rule's rarest token finds the rules that
+all URLs, labelled or not. Rules below a confidence or support are dropped, and so are those that the
+same rule without one of its tokens makes as surely. An inverted index from a rule's rarest token finds the rules that
 may match a URL, and the rule's other tokens are then checked.
 """
 
@@ -51,12 +51,12 @@ def tokens(url: Column) -> Column:
     return F.array_distinct(parts)
 
 
-def mine(baskets: DataFrame, support: float = 0.01, confidence: float = 0.9, longest: int = 3) -> DataFrame:
+def mine(baskets: DataFrame, support: float = 0.01, confidence: float = 0.9) -> DataFrame:
     """Rules ``tokens``, ``verdict``, ``confidence`` and ``support`` from rows with ``tokens`` and ``verdict``.
 
     The verdict is null where none is known. Such rows count against every rule whose tokens they
     have, so what is common among them is not judged by the few rows that have a verdict. A rule holds for at least ``support`` of the rows, of which at least ``confidence`` have
-    its verdict, and has at most ``longest`` tokens. Tokens below the support are left out first,
+    its verdict, and has any number of tokens. Tokens below the support are left out first,
     so at most 1/support tokens for each token of a URL are left. No rows give no rules.
     """
     total = baskets.count()
@@ -67,15 +67,13 @@ def mine(baskets: DataFrame, support: float = 0.01, confidence: float = 0.9, lon
     known = F.array_compact(F.array(F.concat(F.lit(VERDICT), "verdict")))
     basket = F.concat("tokens", known).alias("items")
     model = FPGrowth(minSupport=support, minConfidence=confidence).fit(baskets.select(basket))
-    rules = model.associationRules.where(F.col("consequent")[0].startswith(VERDICT) & (F.size("antecedent") <= longest))
+    rules = model.associationRules.where(F.col("consequent")[0].startswith(VERDICT))
     rules = rules.select(F.array_sort("antecedent").alias("tokens"), F.substring(F.col("consequent")[0], len(VERDICT) + 1, 99).alias(
         "verdict"), "confidence", "support")
-    # A rule says nothing new if part of its tokens gives the same verdict as surely.
-    part = rules.select(F.explode("tokens").alias("token"), F.col("tokens").alias("part"), F.col("verdict").alias("v"),
-                        F.col("confidence").alias("c")).where(F.col("token") == F.col("part")[0])
-    wider = rules.withColumn("token", F.explode("tokens")).join(part, "token").where(
-        (F.col("v") == F.col("verdict")) & (F.col("c") >= F.col("confidence")) & (F.size("part") < F.size("tokens"))
-        & (F.size(F.array_except("part", "tokens")) == 0))
+    # A rule says nothing new if it is as sure without one of its tokens.
+    shorter = rules.select(F.col("tokens").alias("part"), "verdict", F.col("confidence").alias("c"))
+    parts = F.explode(F.transform("tokens", lambda t: F.array_remove("tokens", t))).alias("part")
+    wider = rules.select("tokens", "verdict", "confidence", parts).join(shorter, ["part", "verdict"]).where("c >= confidence")
     return rules.join(wider.select("tokens", "verdict").distinct(), ["tokens", "verdict"], "left_anti").select(
         "tokens", "verdict", "confidence", "support")
 

@@ -265,6 +265,14 @@ def test_a_common_token_is_not_blocked_for_the_few_labelled_pages(spark):
     assert {r.page_id for r in found if r.verdict == "block"} == set(range(15))
 
 
+def test_a_verdict_may_take_four_tokens(spark):
+    whole = ["host:a", "host:b", "path:c", "path:d"]
+    rows = [(whole, "block")] * 20 + [([t for t in whole if t != left], "allow") for left in whole for _ in range(20)]
+    rules = url_rules.mine(spark.createDataFrame(rows, "tokens array<string>, verdict string"))
+    urls = spark.createDataFrame([("http://a.b/c/d",), ("http://a.b/c/e",)], "url string")
+    assert {r.url: r.verdict for r in url_rules.judge(urls, rules).collect()} == {"http://a.b/c/d": "block", "http://a.b/c/e": "allow"}
+
+
 def test_pipeline_stages_keep_columns(spark, docs, rows, scratch_dir):
     table = docs.select("doc_id", "text", "source", F.length("text").alias("n_chars"))
     table.write.parquet(f"{scratch_dir}/documents.parquet")
