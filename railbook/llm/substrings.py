@@ -1,11 +1,11 @@
-"""Passages repeated across documents, found by relative Lempel-Ziv parsing.
+"""Passages repeated across documents, found by hashes of word windows.
 
 Documents are cut by id into reference blocks of bounded size. A block's index holds the
 hashes of all its windows of consecutive words, each once. The indexes are dealt out by hash
-range, and every window learns the first block that has it. Then each document is parsed
-greedily: a factor goes on as long as the next window continues in the same block. The next
-factor may begin inside the last one, because windows across a factor's end are looked up
-as well. Factors of at least one window are the duplicate spans.
+range, and every window learns the first block that has it. Neighbouring windows with the
+same first block make up one duplicate span. Each window of a span is somewhere in that
+block, but a span longer than a window need not stand there in one piece. The next span may
+begin inside the last one. Windows count as equal if their 64-bit hashes are.
 """
 
 from __future__ import annotations
@@ -77,7 +77,7 @@ def _restored(data: bytes) -> np.ndarray:
 
 
 def _factors(found: np.ndarray, source: np.ndarray, width: int) -> list[dict]:
-    """Factors of a document from its repeated windows, in order, and the block each is in."""
+    """Spans of a document from its repeated windows, in order, and the block that has the windows of each."""
     if not len(found):
         return []
     breaks = np.flatnonzero((np.diff(found) != 1) | (np.diff(source) != 0)) + 1
@@ -92,7 +92,7 @@ def without_repeats(docs: DataFrame, width: int = 13, id_col: str = "doc_id", te
     ``width`` consecutive words of one document of the input. Words leave with the white space
     before them; a text that loses none stays as it is, and null becomes empty. Columns are
     those of ``docs`` and n_words, n_removed and spans (start and length in words and the
-    reference block), which replace columns of these names. Windows that only documents of
+    block that has each of their windows), which replace columns of these names. Windows that only documents of
     equal id share stay. An empty table gives no rows.
     """
     added = ("n_words", "n_removed", "spans")
