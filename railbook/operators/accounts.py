@@ -5,19 +5,25 @@ name if no earlier passenger took it, else the base with the first free
 numeric suffix 1, 2, .... Because a suffixed id can equal another passenger's
 base (``Ann Lee1`` gives ``ann_lee1``), clashes are resolved within a *stem*:
 the base without trailing digits. Stems holding one distinct base (almost all)
-are a plain rank. The few stems holding several bases need the probing rule and
-are resolved per stem with a pandas function.
+are a plain rank. In a stem with several bases, only the bearers of its rarer
+bases go through the probing rule, in a pandas function per stem. Bearers of the
+most common base are counted, not gathered: they take their ids in order, so
+their number so far says which are gone. They are ranked as well, and each rank
+then moves on past the ids that others took.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left, insort
+
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railbook.functions.ordering import rank_within_by_number
 
 LOGIN_SCHEMA = "passenger_id string, srl_no bigint, login_id string"
+BUCKET = 1_000_000  # ranks of a common name that are handled together
 
 
 def login_base(name: F.Column) -> F.Column:
@@ -28,41 +34,88 @@ def login_base(name: F.Column) -> F.Column:
     return F.lower(F.concat(first_clean, F.lit("_"), rest_clean))
 
 
+def _place(login: str, common: str) -> int | None:
+    """Where an id stands among those that ``common`` tries: 0 for the base, k for suffix k, null for none of them."""
+    digits = login[len(common):]
+    if not login.startswith(common) or digits.startswith("0") or len(digits) > 18:  # no name has 10^18 bearers
+        return None
+    return int(digits or 0)
+
+
 def _probe(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Sequential first-free-suffix assignment for one stem, in srl_no order."""
+    """Sequential first-free-suffix assignment for the rarer bases of one stem, in srl_no order.
+
+    ``rank`` is a row's rank among all bearers of the stem. ``gap`` tells, for an id that the
+    common base would have tried, how many of its bearers have their ids before that one.
+    """
     pdf = pdf.sort_values("srl_no")
+    common = pdf["common"].iloc[0]
     taken: set[str] = set()
+    places: list[int] = []  # of the taken ids that the common base would have tried, ascending
     next_suffix: dict[str, int] = {}
-    out = []
-    for base in pdf["base"]:
-        if base not in taken:
-            login = base
-        else:
-            k = next_suffix.get(base, 1)
-            while f"{base}{k}" in taken:
+    out, at, reached = [], [], 0
+    for n, (base, rank) in enumerate(zip(pdf["base"], pdf["rank"], strict=True)):
+        bearers = int(rank) - 1 - n  # of the common base so far; every id before the place reached is gone
+        while reached < bearers + bisect_left(places, reached):
+            reached = bearers + bisect_left(places, reached)
+        k = next_suffix.get(base, 0)
+        while True:
+            login = f"{base}{k}" if k else base
+            place = _place(login, common)
+            if place is not None and place < reached:
+                # Suffixes of equal length after a longer base are neighbours, so all that are gone are passed at once.
+                k = min(10 ** len(str(k)), k + reached - place) if k and base.startswith(common) else k + 1
+            elif login in taken:
                 k += 1
-            login = f"{base}{k}"
-            next_suffix[base] = k + 1
+            else:
+                break
+        next_suffix[base] = k + 1
         taken.add(login)
+        if place is not None:
+            insort(places, place)
         out.append(login)
-    return pd.DataFrame({"passenger_id": pdf["passenger_id"].values, "srl_no": pdf["srl_no"].values, "login_id": out})
+        at.append(place)
+    gaps = [None if p is None else p - bisect_left(places, p) for p in at]
+    return pd.DataFrame({"passenger_id": pdf["passenger_id"].values, "srl_no": pdf["srl_no"].values, "login_id": out,
+                         "common": common, "gap": pd.array(gaps, dtype="Int64")})
+
+
+def _past_gaps(ranked: DataFrame, gaps: DataFrame) -> DataFrame:
+    """``ranked`` with ``k`` raised by the number of the base's gaps at or before it, counted over buckets of ranks."""
+    marks = gaps.select(F.col("common").alias("base"), F.col("gap").alias("k"), F.lit(1).alias("_gap"))
+    both = ranked.withColumn("_gap", F.lit(0)).unionByName(marks, allowMissingColumns=True).withColumn(
+        "_bucket", F.floor(F.col("k") / BUCKET))
+    local = Window.partitionBy("base", "_bucket").orderBy("k", F.desc("_gap")).rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy("base").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = both.groupBy("base", "_bucket").agg(F.sum("_gap").alias("_n")).select(
+        "base", "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    return both.withColumn("_local", F.sum("_gap").over(local)).join(offsets, ["base", "_bucket"]).where("_gap = 0").withColumn(
+        "k", F.col("k") + F.col("_local") + F.col("_offset")).select(ranked.columns)
 
 
 def login_ids(passengers: DataFrame) -> DataFrame:
     eligible = passengers.where(F.col("pax_name").isNotNull() & F.col("passenger_id").isNotNull()).select(
         "passenger_id", "srl_no", login_base(F.col("pax_name")).alias("base")
     ).withColumn("stem", F.regexp_replace("base", "[0-9]+$", ""))
-    bases_per_stem = eligible.groupBy("stem").agg(F.count_distinct("base").alias("bases"))
-    tagged = eligible.join(bases_per_stem, "stem")
-    simple = tagged.where(F.col("bases") == 1)
+    stems = eligible.groupBy("stem", "base").agg(F.count("*").alias("n")).groupBy("stem").agg(
+        F.count("*").alias("bases"), F.max(F.struct("n", "base"))["base"].alias("common"))
+    tagged = eligible.join(stems, "stem")
+    mixed = tagged.where(F.col("bases") > 1)
+
     # A very common name is ranked over buckets of serial numbers, not in one task.
-    ranked = rank_within_by_number(simple, ["base"], "srl_no", "k").withColumn("k", F.col("k") - 1).select(
+    def ranked(rows: DataFrame) -> DataFrame:
+        return rank_within_by_number(rows, ["base"], "srl_no", "k").select(
+            "passenger_id", "srl_no", "base", (F.col("k") - 1).cast("long").alias("k"))
+
+    rarer = rank_within_by_number(mixed, ["stem"], "srl_no", "rank").where("base <> common")
+    probed = rarer.select("stem", "common", "base", "passenger_id", "srl_no", "rank").groupBy("stem").applyInPandas(
+        _probe, f"{LOGIN_SCHEMA}, common string, gap bigint")
+    common = _past_gaps(ranked(mixed.where("base = common")), probed.where("gap is not null"))
+    plain = ranked(tagged.where(F.col("bases") == 1)).unionByName(common).select(
         "passenger_id", "srl_no",
         F.when(F.col("k") == 0, F.col("base")).otherwise(F.concat("base", F.col("k").cast("string"))).alias("login_id"),
     )
-    mixed = tagged.where(F.col("bases") > 1).select("stem", "base", "passenger_id", "srl_no")
-    probed = mixed.groupBy("stem").applyInPandas(_probe, LOGIN_SCHEMA)
-    return ranked.unionByName(probed)
+    return plain.unionByName(probed.select("passenger_id", "srl_no", "login_id"))
 
 
 def login_coverage(passengers: DataFrame) -> DataFrame:

@@ -1,9 +1,14 @@
 """Login ids against the sequential probing rule, run one passenger at a time."""
 
 import hashlib
+import random
 import re
 
+import pytest
+from pyspark.sql.group import GroupedData
+
 from railbook import entrypoints as E
+from railbook.operators import accounts
 from railbook.operators.accounts import login_accounts, login_ids
 from railbook.sources.tables import load_tables
 from tests.conftest import data_dir
@@ -34,6 +39,27 @@ def test_login_ids_match_the_sequential_rule(spark):
         assert got == model_login_ids(rows)
 
 
+@pytest.mark.parametrize("common", ["Ann Lee", "Ann Lee1", "\u738b"])
+def test_common_names_with_clashing_ones_are_not_gathered(spark, monkeypatch, common):
+    monkeypatch.setattr(accounts, "BUCKET", 50, raising=False)
+    gathered, apply = [], GroupedData.applyInPandas
+
+    def counted(self, *args):
+        gathered.append(self._df.count())
+        return apply(self, *args)
+
+    monkeypatch.setattr(GroupedData, "applyInPandas", counted)
+    rng = random.Random(7)
+    others = ["Ann Lee", "Ann Lee1", "Ann Lee2", "Ann Lee01", "Ann Lee11", "Ann Lee12", "Ann Lee300", "\u738b", "\u738b 1", "\u738b 25"] * 4
+    others += ["Ann Lee" + "9" * 30]
+    names = [common] * 400 + others
+    rng.shuffle(names)
+    rows = [(i * 9_001, name, f"P{i}") for i, name in enumerate(names)]
+    pax = spark.createDataFrame(rows, "srl_no long, pax_name string, passenger_id string")
+    assert {r["srl_no"]: r["login_id"] for r in login_ids(pax).collect()} == model_login_ids(rows)
+    assert sum(gathered) <= len(others)
+
+
 def test_every_passenger_with_a_login_has_an_account(spark):
     # Made-up secrets for the test; the second passenger has none.
     ids = "srl_no long, pax_name string, passenger_id string"
