@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railbook.llm import embeddings, merkle, packing, pieces, quality, sharding, simhash, substrings, token_files, url_rules
+from railbook.llm import (
+    embeddings, manifest, merkle, packing, pieces, quality, runs, sharding, simhash, substrings, token_files, url_rules)
 from railbook.llm.common import read, texts, tokenizer_file
 from railbook.llm.order import with_next
 from railbook.session import run_dir
@@ -96,3 +97,28 @@ SITE_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "b
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block the URL of every page."""
     return url_rules.filter_urls(read(spark, folder, "pages"), SITE_RULES)
+
+
+def verified_rows(docs: DataFrame, received: str) -> DataFrame:
+    """Check documents as they were received against the manifest of the documents as they were published.
+
+    The column ``received`` has each document's text as it arrived; the other columns arrived unchanged.
+    """
+    before, after = ("doc_id", "source", "lang", "n_chars"), (F.col("text"), F.col(received))
+    leaves = docs.select("doc_id", "lang", *[manifest.digest(*before, text).alias(name)
+                                             for name, text in zip(("leaf", "received_leaf"), after, strict=True)])
+    built = manifest.build(leaves, "lang", ["doc_id"])
+    return built.select(
+        "doc_id", "leaf", "subroot", "root", manifest.witness_digest("witness").alias("proof_sha256"),
+        manifest.fold("received_leaf", "witness").alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def periodic_passages(docs: DataFrame) -> DataFrame:
+    """Find the stretches of 12 words and more that repeat with a fixed period, and take their repetitions out."""
+    found = runs.periodic_runs(docs)
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    longest = F.array_min(F.transform("runs", lambda r: F.struct((-r["length"]).alias("less"), r["start"], r["period"])))
+    return found.withColumn("top", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "top.start", (-F.col("top.less")).alias("length"), "top.period",
+        F.floor(-1000 * F.col("top.less") / F.col("top.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"), F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))
