@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railbook.llm import (
-    embeddings, manifest, merkle, packing, pieces, quality, runs, sharding, simhash, substrings, token_files, url_rules)
+    embeddings, language, manifest, merkle, packing, pieces, quality, runs, sharding, simhash, substrings, token_files,
+    url_rules)
 from railbook.llm.common import read, texts, tokenizer_file
 from railbook.llm.order import with_next
 from railbook.session import run_dir
@@ -122,3 +123,10 @@ def periodic_passages(docs: DataFrame) -> DataFrame:
         "doc_id", F.size("runs").cast("long").alias("n_runs"), "top.start", (-F.col("top.less")).alias("length"), "top.period",
         F.floor(-1000 * F.col("top.less") / F.col("top.period")).alias("exponent_milli"),
         F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"), F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))
+
+
+def document_log_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score all documents with a language model that learned from nine tenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    docs = read(spark, folder, "documents").select("doc_id", "text", (~held_out).alias("learn"))
+    return language.log_scores(docs, "learn").withColumn("held_out", held_out)
