@@ -13,6 +13,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from railbook.session import shared_dir
+
 VERDICT = "verdict="  # no token holds an equals sign
 
 SiteRules = dict[str, str]  # host and start of the path, as in "example.net/en/": allow or block
@@ -55,17 +57,27 @@ def mine(baskets: DataFrame, support: float = 0.01, confidence: float = 0.9) ->
     """Rules ``tokens``, ``verdict``, ``confidence`` and ``support`` from rows with ``tokens`` and ``verdict``.
 
     The verdict is null where none is known. Such rows count against every rule whose tokens they
-    have, so what is common among them is not judged by the few rows that have a verdict. A rule holds for at least ``support`` of the rows, of which at least ``confidence`` have
-    its verdict, and has any number of tokens. Tokens below the support are left out first,
-    so at most 1/support tokens for each token of a URL are left. No rows give no rules.
+    have, so what is common among them is not judged by the few rows that have a verdict. A rule
+    holds for at least ``support`` of the rows, of which at least ``confidence`` have its verdict, and
+    has any number of tokens. Tokens that occur in exactly the same rows are mined as one, as every
+    choice of them would make a rule of its own. ``rarest`` is the token of a rule that the fewest rows have.
+    No rows give no rules.
     """
     total = baskets.count()
     spark = baskets.sparkSession
-    schema = "tokens array<string>, verdict string, confidence double, support double"
+    shared_dir(spark)
+    schema = "tokens array<string>, verdict string, confidence double, support double, rarest string"
     if total == 0:
         return spark.createDataFrame([], schema)
+    # Rows are told apart by their tokens: what is in the same rows has the same sum of their hashes.
+    places = baskets.select("tokens", F.xxhash64("tokens").cast("decimal(20,0)").alias("row")).select(
+        F.explode("tokens").alias("token"), "row").groupBy("token").agg(F.count("*").alias("n"), F.sum("row").alias("rows"))
+    together = places.where(F.col("n") >= support * total).groupBy("n", "rows").agg(
+        F.min("token").alias("item"), F.array_sort(F.collect_list("token")).alias("members")).checkpoint()
+    # Every URL has few tokens, so few of them reach the support.
+    frequent = F.array(*[F.lit(r.item) for r in together.select("item").collect()]).cast("array<string>")
     known = F.array_compact(F.array(F.concat(F.lit(VERDICT), "verdict")))
-    basket = F.concat("tokens", known).alias("items")
+    basket = F.concat(F.array_intersect("tokens", frequent), known).alias("items")
     model = FPGrowth(minSupport=support, minConfidence=confidence).fit(baskets.select(basket))
     rules = model.associationRules.where(F.col("consequent")[0].startswith(VERDICT))
     rules = rules.select(F.array_sort("antecedent").alias("tokens"), F.substring(F.col("consequent")[0], len(VERDICT) + 1, 99).alias(
@@ -74,8 +86,11 @@ def mine(baskets: DataFrame, support: float = 0.01, confidence: float = 0.9) ->
     shorter = rules.select(F.col("tokens").alias("part"), "verdict", F.col("confidence").alias("c"))
     parts = F.explode(F.transform("tokens", lambda t: F.array_remove("tokens", t))).alias("part")
     wider = rules.select("tokens", "verdict", "confidence", parts).join(shorter, ["part", "verdict"]).where("c >= confidence")
-    return rules.join(wider.select("tokens", "verdict").distinct(), ["tokens", "verdict"], "left_anti").select(
-        "tokens", "verdict", "confidence", "support")
+    rules = rules.join(wider.select("tokens", "verdict").distinct(), ["tokens", "verdict"], "left_anti")
+    return rules.withColumn("item", F.explode("tokens")).join(together, "item").groupBy("tokens", "verdict").agg(
+        F.first("confidence").alias("confidence"), F.first("support").alias("support"), F.min_by("item", F.struct("n", "item")).alias("rarest"),
+        F.array_sort(F.flatten(F.collect_list("members"))).alias("every")).select(
+        F.col("every").alias("tokens"), "verdict", "confidence", "support", "rarest")
 
 
 def judge(urls: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
@@ -85,9 +100,7 @@ def judge(urls: DataFrame, rules: DataFrame, default: str = "allow") -> DataFram
     comes last in the alphabet. URLs that no rule matches get ``default``.
     """
     different = urls.select("url").distinct().withColumn("tokens", tokens(F.col("url")))
-    counts = rules.select(F.explode("tokens").alias("token"), "tokens", "verdict", "confidence", "support").groupBy(
-        "tokens", "verdict", "confidence", "support").agg(F.max("token").alias("token"))
-    index = counts.withColumnRenamed("tokens", "needs")
+    index = rules.withColumnsRenamed({"tokens": "needs", "rarest": "token"})
     best = F.max(F.struct("confidence", "support", "verdict"))["verdict"].alias("verdict")
     met = different.withColumn("token", F.explode("tokens")).join(index, "token").where(F.size(F.array_except("needs", "tokens")) == 0)
     found = met.groupBy("url").agg(best)
