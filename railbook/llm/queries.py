@@ -72,7 +72,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Take passages of 13 words and more that an earlier document has out of all documents."""
     docs = read(spark, folder, "documents").select("doc_id", "text")
     blanks = "[ \\t-\\r]+"
-    words = F.regexp_replace(F.regexp_replace("text", f"^{blanks}|{blanks}$", ""), blanks, " ")
+    words = F.regexp_replace(F.regexp_replace("text", f"\\A{blanks}|{blanks}\\z", ""), blanks, " ")
     return substrings.without_repeats(docs, width=13).select(
         "doc_id", "n_words", "n_removed", F.sha2(words.cast("binary"), 256).alias("kept_sha256"))
 
