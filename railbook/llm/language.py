@@ -23,11 +23,11 @@ from xxhash import xxh3_64_intdigest
 from railbook.llm.maxent import KINDS, ROWS, SIDE, MaxEnt, classes, history
 from railbook.session import run_dir
 
-BLOCK_WORDS = 500_000  # a block closes at the end of the document that reaches this
+BLOCK_WORDS = 2_000_000  # a block closes at the end of the document that reaches this
 FREQUENT = 768  # words that are a kind of their own
 END = b" "  # closes every text; no word is like it
 NEAR = 64  # words of this rank and above are told apart as neighbours
-SUMS = 8
+SUMS = 4
 
 _BLOCK = pa.schema([("block", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("learned", pa.list_(pa.bool_())),
                     ("lengths", pa.list_(pa.int64())), ("words", pa.binary()), ("codes", pa.binary()), ("ends", pa.binary()),
@@ -36,7 +36,16 @@ _BLOCK_SQL = ("block long, doc_ids array<long>, learned array<boolean>, lengths
               "ends binary, counts binary")
 
 
-def _parsed(docs: DataFrame, folder: str) -> DataFrame:
+def _planes(numbers: np.ndarray) -> bytes:
+    """Unsigned 32-bit numbers, first all their lowest bytes, last the highest, which are mostly zero and compress well."""
+    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _numbers(planes: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+
+
+def _parsed(docs: DataFrame) -> DataFrame:
     """Blocks of documents: each word's number among the block's different words, and those words' codes and training counts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -49,8 +58,8 @@ def _parsed(docs: DataFrame, folder: str) -> DataFrame:
             lengths = [len(x) for x in found]
             codes = np.fromiter(map(xxh3_64_intdigest, seen), np.uint64, len(seen))
             ends = np.fromiter((xxh3_64_intdigest(w[-2:]) % (KINDS - FREQUENT) for w in seen), np.uint16, len(seen))
-            counts = np.bincount(words[np.repeat(learned, lengths)], minlength=len(seen)).astype("<u4")
-            values = (ids[0], ids, learned, lengths, words.tobytes(), codes.tobytes(), ends.tobytes(), counts.tobytes())
+            counts = np.bincount(words[np.repeat(learned, lengths)], minlength=len(seen))
+            values = (ids[0], ids, learned, lengths, _planes(words), codes.tobytes(), ends.tobytes(), _planes(counts))
             return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(values, _BLOCK, strict=True)], schema=_BLOCK)
 
         for batch in batches:
@@ -67,9 +76,14 @@ def _parsed(docs: DataFrame, folder: str) -> DataFrame:
         if ids:
             yield close()
 
-    docs.mapInArrow(run, _BLOCK_SQL).withColumn("block", F.monotonically_increasing_id()).write.option(
-        "compression", "zstd").parquet(folder)
-    return docs.sparkSession.read.parquet(folder)
+    return _stored(docs.mapInArrow(run, _BLOCK_SQL).withColumn("block", F.monotonically_increasing_id()), "words")
+
+
+def _stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """``rows`` written to the shared folder and read again, compressed, unlike a checkpoint."""
+    folder = run_dir(rows.sparkSession, purpose)
+    rows.write.option("compression", "zstd").parquet(folder)
+    return rows.sparkSession.read.parquet(folder)
 
 
 def _asked(blocks: DataFrame) -> DataFrame:
@@ -82,7 +96,7 @@ def _asked(blocks: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(codes), block.as_py())), pa.array(np.arange(len(codes), dtype=np.int32)), pa.array(codes),
                      pa.array(np.frombuffer(ends.as_py(), np.uint16).astype(np.int32)),
-                     pa.array(np.frombuffer(counts.as_py(), np.uint32).astype(np.int64))], ["block", "number", "code", "ending", "n"])
+                     pa.array(_numbers(counts.as_py()).astype(np.int64))], ["block", "number", "code", "ending", "n"])
 
     return blocks.select("block", "codes", "ends", "counts").mapInArrow(run, "block long, number int, code long, ending int, n long")
 
@@ -103,27 +117,26 @@ def _added_up(parts: DataFrame) -> np.ndarray:
     return np.sum([np.frombuffer(r.part, np.float32) for r in rows], axis=0) if rows else np.zeros(0, np.float32)
 
 
-def _sequence(row: dict, frequent: np.ndarray, ranks: np.ndarray, learned: bool) -> tuple[np.ndarray, np.ndarray]:
+def _kinds(codes: np.ndarray, ends: np.ndarray, frequent: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """Kinds of words: the rank of a frequent one (``frequent`` has their codes in ascending order), else one for its ending."""
+    kinds = ends + np.uint16(FREQUENT)
+    if len(frequent):
+        at = np.minimum(np.searchsorted(frequent, codes), len(frequent) - 1)
+        kinds = np.where(frequent[at] == codes, ranks[at].astype(np.uint16), kinds)
+    return kinds
+
+
+def _sequence(row: dict, learned: bool) -> tuple[np.ndarray, np.ndarray]:
     """Kind and position in its text of each word of a block's training documents, or of all its documents."""
-    kinds = _kinds(np.frombuffer(row["codes"], np.int64), np.frombuffer(row["ends"], np.uint16), frequent, ranks)
     lengths = np.array(row["lengths"])
     position = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    kinds = kinds[np.frombuffer(row["words"], np.uint32)]
+    kinds = np.frombuffer(row["kinds"], np.uint16).astype(np.int64)[_numbers(row["words"])]
     if learned:
         mine = np.repeat(np.array(row["learned"]), lengths)
         return kinds[mine], position[mine]
     return kinds, position
 
 
-def _kinds(codes: np.ndarray, ends: np.ndarray, frequent: np.ndarray, ranks: np.ndarray) -> np.ndarray:
-    """Kinds of words: the rank of a frequent one (``frequent`` has their codes in ascending order), else one for its ending."""
-    kinds = ends.astype(np.int64) + FREQUENT
-    if len(frequent):
-        at = np.minimum(np.searchsorted(frequent, codes), len(frequent) - 1)
-        kinds = np.where(frequent[at] == codes, ranks[at], kinds)
-    return kinds
-
-
 def _arrays(blocks: DataFrame, make) -> DataFrame:
     """The array that ``make`` builds from all of a task's blocks."""
 
@@ -131,7 +144,7 @@ def _arrays(blocks: DataFrame, make) -> DataFrame:
         part = make(row for batch in batches for at in range(batch.num_rows) for row in batch.slice(at, 1).to_pylist())
         yield pa.RecordBatch.from_arrays([pa.array([part.astype(np.float32).tobytes()], pa.binary())], ["part"])
 
-    return blocks.select("learned", "lengths", "words", "codes", "ends").mapInArrow(run, "part binary")
+    return blocks.select("learned", "lengths", "words", "kinds").mapInArrow(run, "part binary")
 
 
 def log_scores(docs: DataFrame, learn_col: str, id_col: str = "doc_id", text_col: str = "text", rounds: int = 1) -> DataFrame:
@@ -147,9 +160,10 @@ def log_scores(docs: DataFrame, learn_col: str, id_col: str = "doc_id", text_col
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(learn_col), F.lit(False)).alias("learn"),
                        F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
-    blocks = _parsed(rows, run_dir(spark, "words"))
+    blocks = _parsed(rows)
     asked = _asked(blocks)
-    known = asked.where("n > 0").groupBy("code").agg(F.sum("n").alias("n"), F.first("ending").alias("ending")).checkpoint()
+    known = asked.where("n > 0").groupBy("code").agg(F.sum("n").alias("n"), F.first("ending").alias("ending"))
+    known = _stored(known, "counts")
 
     best = known.orderBy(F.desc("n"), "code").limit(FREQUENT).select("code").toPandas()["code"].to_numpy(np.int64)
     ranks = np.argsort(best)
@@ -160,13 +174,19 @@ def log_scores(docs: DataFrame, learn_col: str, id_col: str = "doc_id", text_col
     for row in rare.groupBy("ending").agg(F.sum("n"), F.count("*")).collect():  # one row for each ending
         inside[FREQUENT + row[0]] = row[1:]
 
+    def kinds(codes: pa.Array, ends: pa.Array) -> pa.Array:
+        return pa.array([_kinds(np.frombuffer(c.as_py(), np.int64), np.frombuffer(e.as_py(), np.uint16), frequent, ranks).tobytes()
+                         for c, e in zip(codes, ends, strict=True)], pa.binary())
+
+    blocks = blocks.select("block", "doc_ids", "learned", "lengths", "words", F.arrow_udf(kinds, "binary")("codes", "ends").alias("kinds"))
+
     def neighbours(found: Iterator[dict]) -> np.ndarray:
         counts = np.zeros(KINDS * NEAR)
         for row in found:
-            kinds, position = _sequence(row, frequent, ranks, True)
+            seen, position = _sequence(row, True)
             for back in (1, 2, 3):
                 inner = position >= back
-                one, other = kinds[inner], history(kinds, position, back)[inner]
+                one, other = seen[inner], history(seen, position, back)[inner]
                 for a, b in ((one, other), (other, one)):
                     counts += np.bincount(a * NEAR + np.minimum(b, NEAR - 1), minlength=len(counts))
         return counts
@@ -179,9 +199,9 @@ def log_scores(docs: DataFrame, learn_col: str, id_col: str = "doc_id", text_col
         def updated(found: Iterator[dict], start=start) -> np.ndarray:
             model, seen = MaxEnt(start.value.copy()), np.zeros(ROWS, np.float32)
             for row in found:
-                kinds, position = _sequence(row, frequent, ranks, True)
-                if len(kinds):
-                    model.learn(place[kinds], position, seen)
+                words, position = _sequence(row, True)
+                if len(words):
+                    model.learn(place[words], position, seen)
             return np.column_stack([model.weights * seen[:, None], seen])
 
         sums = _added_up(_arrays(blocks, updated)).reshape(ROWS, SIDE + 1)
@@ -191,14 +211,13 @@ def log_scores(docs: DataFrame, learn_col: str, id_col: str = "doc_id", text_col
 
     def score(block: pa.Table, counts: pa.Table) -> pa.Table:
         row = block.to_pylist()[0]
-        codes, ends = np.frombuffer(row["codes"], np.int64), np.frombuffer(row["ends"], np.uint16)
-        n = np.zeros(len(codes))
+        kinds = np.frombuffer(row["kinds"], np.uint16)
+        n = np.zeros(len(kinds))
         n[counts["number"].to_numpy()] = counts["n"].to_numpy()
-        kinds = _kinds(codes, ends, frequent, ranks)
         base = np.log10((n + 0.1) / (words + 0.1 * (different + 1)))
         share = np.where(kinds < FREQUENT, 0, np.log10((n + 0.1) / (inside[kinds, 0] + 0.1 * (inside[kinds, 1] + 1))))
-        number = np.frombuffer(row["words"], np.uint32)
-        sequence, position = _sequence(row, frequent, ranks, False)
+        number = _numbers(row["words"])
+        sequence, position = _sequence(row, False)
         by_model = MaxEnt(model.value).log10(place[sequence], position) + share[number]
         lengths = np.array(row["lengths"])
         starts = np.cumsum(lengths) - lengths

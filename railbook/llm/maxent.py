@@ -15,7 +15,7 @@ import numpy as np
 SIDE = 32
 KINDS = SIDE * SIDE
 START = KINDS  # stands before the first word
-ROWS = 1 << 16
+ROWS = 1 << 15
 BATCH = 16_384  # words of one gradient step
 
 # What each feature looks at: how far back its words are, and whether it tells kinds of a class apart.
@@ -64,7 +64,7 @@ class MaxEnt:
                 code = own * np.uint64(inner) + np.uint64(1000 * number)
                 for back in backs:
                     code = code * np.uint64(KINDS + 1) + past[back][part]
-                rows[inner].append((code * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(48)).astype(np.uint16))
+                rows[inner].append((code * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(49)).astype(np.uint16))
             yield part, *rows
 
     def _shares(self, rows: list[np.ndarray]) -> np.ndarray:
