@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from railbook.functions.ordering import consecutive_ids
 from railbook.session import shared_dir
+from railbook.sources.tables import bounded_broadcast
 
 ARITY = 8
 LEVELS = 4  # of a block
@@ -80,7 +81,7 @@ def _grow(nodes: DataFrame) -> DataFrame:
     """``nodes`` (tree, place in it from 0, digest) with their tree's ``top`` and their ``witness``."""
     sizes = nodes.groupBy("tree").agg(F.count("*").alias("size"))
     width = ARITY**LEVELS
-    blocks = nodes.join(sizes, "tree").withColumn("block", F.floor(F.col("place") / width))
+    blocks = nodes.join(bounded_broadcast(sizes), "tree").withColumn("block", F.floor(F.col("place") / width))
 
     def append(table: pa.Table) -> pa.Table:
         table = table.sort_by("place")
@@ -119,7 +120,7 @@ def build(leaves: DataFrame, group_col: str, order: Sequence[str], leaf_col: str
     kept = leaves.drop("subroot", "root", "witness").withColumn("_tree", group).checkpoint()
     numbered = consecutive_ids(kept, ["_tree", *order, leaf_col], "_number", 0)
     firsts = numbered.groupBy("_tree").agg(F.min("_number").alias("_first"))
-    placed = numbered.join(firsts, "_tree").withColumn("_place", F.col("_number") - F.col("_first")).drop("_first", "_number").checkpoint()
+    placed = numbered.join(bounded_broadcast(firsts), "_tree").withColumn("_place", F.col("_number") - F.col("_first")).drop("_first", "_number").checkpoint()
     grown = _grow(placed.select(F.col("_tree").alias("tree"), F.col("_place").alias("place"), F.unhex(leaf_col).alias("digest")))
     subroots = grown.where("place = 0").select(F.col("tree").alias("_tree"), F.col("top").alias("digest"))
     tops = consecutive_ids(subroots, ["_tree"], "place", 0)
@@ -128,7 +129,7 @@ def build(leaves: DataFrame, group_col: str, order: Sequence[str], leaf_col: str
     named = tops.join(above, tops.place == above._at).select("_tree", "_root", "_more")
     steps = grown.select(F.col("tree").alias("_tree"), F.col("place").alias("_place"), "top", "witness")
     columns = [c for c in kept.columns if c != "_tree"]
-    return placed.join(steps, ["_tree", "_place"]).join(named, "_tree").select(
+    return placed.join(steps, ["_tree", "_place"]).join(bounded_broadcast(named), "_tree").select(
         *columns, F.lower(F.hex("top")).alias("subroot"), F.lower(F.hex("_root")).alias("root"),
         F.concat("witness", "_more").alias("witness"))
 
