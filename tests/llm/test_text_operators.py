@@ -10,7 +10,8 @@ from xxhash import xxh64_intdigest
 
 import corpus_pipeline
 from railbook.llm import (
-    embeddings, merkle, packing, pieces, quality, sharding, simhash, substrings, token_files, url_rules)
+    embeddings, language, manifest, merkle, packing, pieces, quality, queries, runs, sharding, simhash, substrings,
+    token_files, url_rules)
 from railbook.llm.common import tokenizer_file
 from railbook.llm.components import components
 from railbook.llm.order import with_next
@@ -283,3 +284,105 @@ def test_pipeline_stages_keep_columns(spark, docs, rows, scratch_dir):
         assert kept.columns == table.columns
     packed = corpus_pipeline.run(spark, scratch_dir).toPandas()
     assert set(packed.doc_id) == {r.doc_id for r in kept.collect()} < {r[0] for r in rows}
+
+
+def test_long_urls_are_mined_in_time(spark):
+    long = [(["host:x", *[f"path:{i}" for i in range(30)]], "block")] * 10
+    rows = long + [(["host:x", f"path:p{i % 7}"], "allow" if i % 2 else None) for i in range(190)]
+    rules = url_rules.mine(spark.createDataFrame(rows, "tokens array<string>, verdict string")).collect()
+    assert [(len(r.tokens), r.verdict, r.support, r.rarest) for r in rules] == [(30, "block", 0.05, "path:0")]
+
+
+def _runs(words: list, least: int) -> list:
+    """All runs by trying every period."""
+    found, seen = [], set()
+    for p in range(1, len(words) // 2 + 1):
+        start = 0
+        while start + p < len(words):
+            end = start
+            while end + p < len(words) and words[end] == words[end + p]:
+                end += 1
+            if end - start + p >= max(least, 2 * p) and (start, end + p) not in seen:
+                seen.add((start, end + p))
+                found.append((start, end - start + p, p))
+            start = end + 1
+    return sorted(found, key=lambda r: (r[0], r[2]))
+
+
+def test_runs_are_those_of_every_period():
+    rng = np.random.default_rng(0)
+    for _ in range(800):
+        words = [bytes([97 + x]) for x in rng.integers(0, rng.integers(1, 5), rng.integers(0, 60))]
+        if len(words) > 6 and rng.random() < 0.5:
+            words = words[:4] + [words[i % 5] for i in range(len(words) - 4)]
+        least = int(rng.choice([2, 5, 12]))
+        assert runs.find_runs(words, least) == _runs(words, least)
+
+
+def test_repetitions_collapse_to_one_period(docs, rows, spark):
+    found = {r.doc_id: r for r in queries.periodic_passages(docs).collect()}
+    assert len(found) == len(rows)
+    for doc, text, *_ in rows:
+        words = (text or "").encode().split()
+        some = _runs(words, 12) if len(words) < 1000 else runs.find_runs(words)
+        gone = {i for start, length, period in some for i in range(start + period, start + length)}
+        kept = b" ".join(w for i, w in enumerate(words) if i not in gone)
+        assert (found[doc].n_runs, found[doc].collapsed_sha256) == (len(some), _sha(kept))
+        if text == " ".join(["same"] * 50):
+            assert (found[doc].start, found[doc].length, found[doc].period, found[doc].exponent_milli, kept) == (0, 50, 1, 50000, b"same")
+    assert runs.periodic_runs(docs.limit(0)).count() == 0
+
+
+def _field(value) -> str:
+    return "-" if value is None else f"{len(str(value).encode())}:{value}"
+
+
+def _tree(nodes: list[str]) -> str:
+    while len(nodes) > 1:
+        nodes = [_sha("".join(nodes[i : i + 8])) for i in range(0, len(nodes), 8)]
+    return nodes[0]
+
+
+def test_every_witness_leads_to_the_root(spark, monkeypatch):
+    monkeypatch.setattr(manifest, "LEVELS", 1)  # so that a few rows fill several blocks
+    langs = ["en"] * 150 + ["de"] * 9 + [None, "fr"]
+    rows = [(i, lang, None if i % 9 == 0 else f"Text {i}", "x") for i, lang in enumerate(langs)]
+    table = spark.createDataFrame(rows, "doc_id long, lang string, text string, root string").repartition(5)
+    leaves = table.withColumn("leaf", manifest.digest("doc_id", "lang", "text"))
+    built = manifest.build(leaves, "lang", ["doc_id"]).withColumns({
+        "folded": manifest.fold("leaf", "witness"), "other": manifest.fold(manifest.digest("doc_id"), "witness")}).collect()
+    groups = {}
+    for i, lang, text, _ in rows:
+        groups.setdefault(lang, []).append(_sha(_field(i) + _field(lang) + _field(text)))
+    subroots = {lang: _tree(leaves) for lang, leaves in groups.items()}
+    root = _tree([subroots[lang] for lang in (None, "de", "en", "fr")])
+    assert len(built) == len(rows)
+    assert {(r.lang, r.subroot, r.root, r.folded) for r in built} == {(lang, s, root, root) for lang, s in subroots.items()}
+    assert root not in {r.other for r in built}
+    assert manifest.build(leaves.limit(0), "lang", ["doc_id"]).count() == 0
+
+
+def test_log_scores_count_words_and_favour_known_order(spark):
+    order = "alpha beta gamma delta epsilon zeta".split()
+    known = " ".join(order * 20)
+    rows = [(i, known, True, 1.0) for i in range(60)] + [(100, known, False, 1.0), (101, " ".join(sorted(order * 20)), None, 1.0),
+                                                         (102, None, False, 1.0), (103, "Alpha unheard", False, 1.0)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, learn boolean, score double").repartition(3)
+    found = {r.doc_id: r for r in language.log_scores(table, "learn").collect()}
+    total, different = 60 * 121, 7
+    assert len(found) == 64 and {r.train_tokens for r in found.values()} == {total}
+    assert (found[103].n_tokens, found[103].n_known) == (3, 2)
+    base = sum(np.log10((n + 0.1) / (total + 0.1 * (different + 1))) for n in (1200, 0, 60))
+    assert found[103].base_score == pytest.approx(base)
+    assert found[100].score > found[101].score and found[100].score > found[100].base_score
+    assert found[102].n_tokens == 1
+    nothing = language.log_scores(table.withColumn("learn", F.lit(None).cast("boolean")), "learn").collect()
+    assert {r.n_known for r in nothing} == {0} and all(np.isfinite(r.score) for r in nothing)
+    assert language.log_scores(table.limit(0), "learn").count() == 0
+
+
+def test_kept_words_are_hashed_whatever_white_space_follows(spark, tmp_path):
+    texts = ["one two \u2028", "\x85one\x0btwo\t", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: r.kept_sha256 for r in queries.repeated_passages(spark, str(tmp_path)).collect()}
+    assert found == {i: hashlib.sha256(b" ".join((t or "").encode().split())).hexdigest() for i, t in enumerate(texts)}
