@@ -69,6 +69,18 @@ def refreshed_seats(tables: Tables, pools: DataFrame) -> DataFrame:
     return replace_rows(_seats_of(tables), fresh, POOL)
 
 
+def _sliced(seat_table: DataFrame) -> DataFrame:
+    return seat_table.withColumn(snapshot.SLICE, F.col("travel_date"))
+
+
+def _near(tables: Tables, store: str, pools: DataFrame) -> Tables:
+    """``tables`` with passengers and seats of the journey dates of ``pools`` alone; whole while the store has no seat table."""
+    if "seats" not in tables:
+        return tables
+    dates = [str(r[0]) for r in pools.select("travel_date").distinct().collect()]  # a season has few
+    return snapshot.only_slices(tables, store, dates)
+
+
 def load_job(spark: SparkSession, store: str, input_root: str) -> JobResult:
     """Read the twelve tables with declared types, normalise them and publish the first version."""
     version, summary = snapshot.load_snapshot_job(spark, input_root, store)
@@ -87,23 +99,29 @@ def book_job(spark: SparkSession, store: str, requests_path: str, as_of: dt.date
         calls = calls.join(tables["receipts"].select("request_seq"), "request_seq", "left_anti")
     batch = BookingBatch(tables, calls, as_of)
     new_tickets, new_pax = batch.new_tickets(), batch.new_passengers()
-    after = tables.with_tables(tickets=tables["tickets"].unionByName(new_tickets),
-                               passengers=tables["passengers"].unionByName(new_pax))
     touched = seats.pool_passengers(new_pax, new_tickets).select(*POOL).distinct()
+    near = _near(tables, store, touched)
+    after = near.with_tables(tickets=tables["tickets"].unionByName(new_tickets),
+                             passengers=near["passengers"].unionByName(new_pax))
     receipts = batch.receipts()
     version = snapshot.publish(
-        spark, store, {"seats": refreshed_seats(after, touched)},
-        {"tickets": new_tickets, "passengers": new_pax, "payments": batch.payments(with_ids=True), "receipts": receipts},
-        base=tables.version)
+        spark, store, None,
+        {"tickets": new_tickets, "passengers": snapshot.by_journey_date(new_pax, new_tickets),
+         "payments": batch.payments(with_ids=True), "receipts": receipts},
+        base=tables.version, updated={"seats": _sliced(refreshed_seats(after, touched))})
     return JobResult(version, receipts)
 
 
 def cancel_job(spark: SparkSession, store: str, cancels_path: str) -> JobResult:
-    """Apply whole-PNR cancellation calls: ledger rows, cancelled passengers, freed seats, promotion."""
+    """Apply whole-PNR cancellation calls: ledger rows, cancelled passengers, freed seats, promotion.
+
+    Only the journey dates of the cancelled passengers are read for promotion and written again.
+    """
     tables = snapshot.open_snapshot(spark, store)
     run = CancellationBatch(tables, _read_calls(spark, cancels_path, "cancel_requests"))
-    touched = run.touched_pools()
-    after = tables.with_tables(passengers=run.updated_passengers())
+    touched = run.touched_pools().checkpoint()
+    near = _near(tables, store, touched)
+    after = near.with_tables(passengers=promotion.apply_changes(near["passengers"], run.cancelled_passengers()))
     changes = promotion.upgrade_cascade(after, touched).changes
     version = _publish_passengers(after, store, changes, touched, {"cancellations": run.ledger_rows()}, tables.version)
     return JobResult(version, run.summary())
@@ -111,33 +129,43 @@ def cancel_job(spark: SparkSession, store: str, cancels_path: str) -> JobResult:
 
 def _publish_passengers(tables: Tables, store: str, changes: DataFrame, pools: DataFrame,
                         appended: dict[str, DataFrame] | None, base: int | None) -> int:
-    """Publish ``tables``' passengers with ``changes`` applied, and the seats of the pools they touch."""
+    """Publish ``tables``' passengers with ``changes`` applied, and the seats of the pools they touch.
+
+    ``tables`` has whole journey dates: those of ``pools`` at least, others are published again as they were.
+    """
     passengers = promotion.apply_changes(tables["passengers"], changes)
     inventory = refreshed_seats(tables.with_tables(passengers=passengers), pools)
-    return snapshot.publish(tables.spark, store, {"passengers": passengers, "seats": inventory}, appended, base)
+    return snapshot.publish(tables.spark, store, None, appended, base, {
+        "passengers": snapshot.by_journey_date(passengers, tables["tickets"]), "seats": _sliced(inventory)})
 
 
 def promote_job(spark: SparkSession, store: str) -> JobResult:
-    """Run the upgrade cascade in every pool and publish the passengers and seats it changes."""
+    """Run the upgrade cascade in every pool and publish the journey dates that it changes."""
     tables = snapshot.open_snapshot(spark, store)
-    promoted = promotion.upgrade_cascade(tables)
-    pools = promoted.new_seats.select(*POOL).distinct()
-    return JobResult(_publish_passengers(tables, store, promoted.changes, pools, None, tables.version), promoted.changes)
+    changes = promotion.upgrade_cascade(tables).changes.checkpoint()
+    return JobResult(_publish_changes(tables, store, changes), changes)
+
+
+def _publish_changes(tables: Tables, store: str, changes: DataFrame) -> int:
+    """Publish changed passengers and the seats of their pools, on their journey dates alone."""
+    changed = tables["passengers"].join(changes.select("srl_no"), "srl_no", "left_semi")
+    pools = seats.pools(seats.pool_passengers(changed, tables["tickets"])).checkpoint()
+    near = _near(tables, store, pools)
+    return _publish_passengers(near, store, changes, pools, None, tables.version)
 
 
 def upgrade_job(spark: SparkSession, store: str, pools_path: str | None = None) -> JobResult:
     """Give free seats to RAC passengers in the pools listed at ``pools_path`` (all pools without it)."""
     tables = snapshot.open_snapshot(spark, store)
     upgraded = promotion.upgrade_rac_dated(tables, spark.read.parquet(pools_path) if pools_path else None)
-    pools = upgraded.summary.where("upgrades_processed > 0").select(*POOL)
-    return JobResult(_publish_passengers(tables, store, upgraded.changes, pools, None, tables.version), upgraded.summary)
+    return JobResult(_publish_changes(tables, store, upgraded.changes.checkpoint()), upgraded.summary)
 
 
 def seats_job(spark: SparkSession, store: str) -> JobResult:
     """Rebuild the whole seat inventory from the passengers."""
     tables = snapshot.open_snapshot(spark, store)
     inventory = seats.refresh_seat_inventory(tables)
-    return JobResult(snapshot.publish(spark, store, {"seats": inventory}, base=tables.version), inventory)
+    return JobResult(snapshot.publish(spark, store, {"seats": _sliced(inventory)}, base=tables.version), inventory)
 
 
 def tariff_job(spark: SparkSession, store: str, as_of: dt.date) -> JobResult:
@@ -184,6 +212,9 @@ def withdraw_job(spark: SparkSession, store: str, frequency: str = "Sun") -> Job
     for name, parent, key in (("seats", "trains", "train_code"), ("logins", "passengers", "passenger_id")):
         if name in tables:
             remaining[name] = tables[name].join(remaining[parent].select(key), key, "left_semi").select(tables[name].columns)
+    if "seats" in remaining:
+        remaining["seats"] = _sliced(remaining["seats"])
+    remaining["passengers"] = snapshot.by_journey_date(remaining["passengers"], remaining["tickets"])
     version = snapshot.publish(spark, store, remaining, base=tables.version)
     return JobResult(version, result.summary)
 

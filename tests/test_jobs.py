@@ -10,6 +10,7 @@ from railbook.operators.booking import BookingBatch
 from railbook.plans import jobs
 from railbook.sources import snapshot
 from railbook.sources.tables import load_tables
+from tests.builders import frame
 from tests.conftest import data_dir
 
 
@@ -37,7 +38,7 @@ def test_load_book_cancel_publish_versions(spark, scratch_dir):
     for name in ("tickets", "passengers", "payments"):
         earlier = snapshot.manifest(spark, store, 0)[name]
         parts = snapshot.manifest(spark, store, 1)[name]
-        assert parts[:-1] == earlier and spark.read.parquet(parts[-1]).count() == accepted
+        assert parts[: len(earlier)] == earlier and spark.read.parquet(*parts[len(earlier) :]).count() == accepted
 
     # The same file delivered again books nothing.
     jobs.book_job(spark, store, os.path.join(root, "booking_requests.parquet"), dt.date(2026, 3, 1))
@@ -52,6 +53,34 @@ def test_load_book_cancel_publish_versions(spark, scratch_dir):
     assert snapshot.open_snapshot(spark, store, 1)["cancellations"].count() == after["cancellations"].count()
 
 
+def test_a_small_cancellation_writes_only_its_journey_date(spark, scratch_dir):
+    store, calls = os.path.join(scratch_dir, "store"), os.path.join(scratch_dir, "calls")
+    jobs.load_job(spark, store, data_dir("sf0.001"))
+    jobs.seats_job(spark, store)
+    before = snapshot.open_snapshot(spark, store)
+    live = before["passengers"].where("booking_status = 'Confirmed'").join(before["tickets"], "pnr_no").join(
+        before["trains"], "train_code").join(before["cancellations"], "pnr_no", "left_anti").orderBy("srl_no").first()
+    frame(spark, "cancel_requests", [(1, live["pnr_no"], dt.datetime(2026, 1, 5))]).write.parquet(calls)
+    jobs.cancel_job(spark, store, calls)
+    old, new = (snapshot.parts(spark, store, version) for version in (1, 2))
+    for name in ("passengers", "seats"):
+        changed = set(new[name]) ^ set(old[name])
+        assert {slice_ for _, slice_ in changed} == {str(live["from_date"])} and len(changed) == 2
+    after = snapshot.open_snapshot(spark, store)
+    assert after["passengers"].count() == before["passengers"].count() and after["seats"].count() == before["seats"].count()
+    assert {r[0] for r in after["passengers"].where(F.col("pnr_no") == live["pnr_no"]).select("booking_status").collect()} == {"Cancelled"}
+
+
+def test_a_job_that_dies_while_publishing_blocks_nobody(spark, scratch_dir):
+    zones = spark.createDataFrame([("Z1", "North", "N")], "zone_id string, zone_name string, zone_code string")
+    snapshot.publish(spark, scratch_dir, {"zones": zones})
+    # What is left of a manifest that was never finished.
+    with open(os.path.join(scratch_dir, snapshot.MANIFEST, ".unfinished"), "w"):
+        pass
+    assert snapshot.open_snapshot(spark, scratch_dir)["zones"].count() == 1
+    assert snapshot.publish(spark, scratch_dir, appended={"zones": zones}, base=0) == 1
+
+
 def test_new_bookings_keep_the_laws(spark):
     t = load_tables(spark, data_dir("sf0.01"))
     batch = BookingBatch(t)
