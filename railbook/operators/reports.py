@@ -308,8 +308,10 @@ def pnr_status(tables: Tables, pnr_no: str | None = None, train_code: str | None
     )
     periods = tables.lookup("fare_periods", lambda: _fare_periods(tables["fares"], tables["classes"]))
     cls = seat_ops.class_seats(classes).select("class_code", "seats")
+    # Rows without a seat number get one that no seat has, so that they spread over all tasks of the join.
+    no_seat = -1 - F.pmod(F.hash("pnr_no"), F.lit(10_000))
     with_seat = (
-        rows.withColumn("_seat", C.seat_number("seat_no"))
+        rows.withColumn("_seat", F.coalesce(C.seat_number("seat_no"), no_seat))
         .join(cls, "class_code", "left")
         .join(held, ["train_code", "class_code", "from_date", "_seat"], "left")
         .withColumn(

@@ -6,7 +6,7 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
-from railbook.operators import accounts, booking, cancellation, fares, promotion, reports, seats
+from railbook.operators import accounts, audits, booking, cancellation, fares, promotion, reports, seats
 from railbook.operators.booking import BookingBatch
 from railbook.operators.cancellation import CancellationBatch
 from railbook.sources.tables import load_tables
@@ -205,3 +205,11 @@ def test_a_train_whose_passengers_lack_ids_has_no_travellers(spark):
         passengers=[(1, "PNR00000001", "Pat Doe", 30, "general", "M", "1A", "A1", D("1500.00"), "Confirmed", None, None)],
     )
     assert [tuple(r) for r in reports.approx_distinct_travellers(t).collect()] == [(TRAIN, 0)]
+
+
+def test_missing_keys_and_broken_values_are_reported_once(spark):
+    t = rail_tables(spark, cancellations=[(None, "PNR00000001", dt.datetime(2026, 3, 1), D("1.00"), None)] * 2,
+                    passengers=[(1, "PNR00000001", "Pat Doe", 0, None, "X", "1A", None, None, "Confirmed", None, None)])
+    assert {tuple(r) for r in audits.check_domains(t).collect()} == {
+        ("cancellations", None, "cancellation_id:not null"), ("passengers", "1", "pax_age:positive"), ("passengers", "1", "pax_sex:enum")}
+    assert audits.check_domains(t).count() == 3
