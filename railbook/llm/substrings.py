@@ -21,7 +21,7 @@ from xxhash import xxh3_64_intdigest
 from railbook.llm.common import shuffle_partitions
 from railbook.llm.order import id_ranges
 
-BLOCK_BYTES = 16_000_000  # text of a reference block, on average
+BLOCK_BYTES = 8_000_000  # text of a reference block, on average
 WORD = re.compile(rb"[ \t-\r]*[^ \t-\r]+")  # a word with the white space before it
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("words", pa.int64()), ("block", pa.int32())]))
