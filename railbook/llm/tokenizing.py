@@ -2,12 +2,17 @@
 
 Byte-level and word BPE never join characters across the start of a run of white
 space, so a text can be cut there and each chunk encoded on its own. Chunks repeat
-a lot, so a worker remembers the ids of those it has seen.
+a lot, so a worker remembers the ids of those it has seen. New chunks of a text are
+encoded in one call, and the ids are cut apart again.
+
+Where the merges of a file stand in the order of their ids, tiktoken applies them to the
+new chunks, as it does so several times faster and gives the same ids.
 """
 
 from __future__ import annotations
 
 import functools
+import json
 import os
 import re
 
@@ -20,6 +25,40 @@ CONTROL = re.compile("[\x1c-\x1f]")
 
 WORD_END = "</w>"  # end of the last token of a word, where a vocabulary marks it
 MARKS = ".,!?;:"
+SHORT = 100  # tiktoken slows down on longer words
+LATIN_END = "ɐ"  # letters before it are letters in every version of Unicode in use
+
+# How byte-level BPE cuts a text before it merges.
+BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+
+def _byte_letters() -> dict[str, int]:
+    """The letter that stands for each byte in a byte-level vocabulary: printable ones for themselves, the others from 256 on."""
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in set(plain)]
+    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
+def _merger(path: str, words: bool):
+    """The BPE model of a file as a tiktoken encoding, or None if the order of its merges isn't that of its ids.
+
+    In a vocabulary with word ends, a blank stands for the end.
+    """
+    import tiktoken
+
+    with open(path, encoding="utf-8") as file:
+        model = json.load(file)["model"]
+    pairs = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
+    made = [model["vocab"].get("".join(p), -1) for p in pairs]
+    if any(a >= b for a, b in zip(made, made[1:], strict=False)):
+        return None
+    letters = _byte_letters()
+    ranks = {}
+    for token, i in model["vocab"].items():
+        body = token.removesuffix(WORD_END) if words else token
+        if all(c in letters for c in body):
+            ranks[bytes(letters[c] for c in body) + b" " * (body != token)] = i
+    return tiktoken.Encoding("merges", pat_str="[^ ]+ " if words else BYTE_LEVEL, mergeable_ranks=ranks, special_tokens={})
 
 
 class ChunkEncoder:
@@ -32,33 +71,66 @@ class ChunkEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.limit = limit
         self.seen: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}  # chunks seen before the last half of the limit
         # A tokenizer that drops white space and marks the ends of words can take many words in one call.
         one, *others = self._each(["stop", " stop", "\n\tstop"])
         self.words = others == [one, one]
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
+        self.merger = _merger(path, self.words)
+        self.sizes = np.zeros(self.tokenizer.get_vocab_size(), np.int64)  # bytes of each token
         self.closes = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
-        self.closes[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
+        for token, i in vocabulary.items():
+            self.sizes[i] = len(token)
+            self.closes[i] = token.endswith(WORD_END)
 
     def _each(self, chunks: list[str]) -> list[bytes]:
         coded = self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)
         return [np.array(x.ids, dtype="<u4").tobytes() for x in coded]
 
+    def _cut(self, chunks: list[str], ids: list[int], ends: np.ndarray) -> dict[str, bytes]:
+        data = np.array(ids, dtype="<u4").tobytes()
+        ends = (ends * 4).tolist()
+        return {c: data[at:end] for c, at, end in zip(chunks, [0, *ends], ends, strict=False)}
+
+    def _words(self, words: list[str]) -> dict[str, bytes]:
+        """Ids of words of letters alone."""
+        text = " ".join(words)
+        ids = None
+        if self.merger and words:
+            plain = self.tokenizer.normalizer.normalize_str(text) if self.tokenizer.normalizer else text
+            if max(plain) < LATIN_END and plain.replace(" ", "").isalpha():
+                ids = self.merger.encode_ordinary(plain + " ")
+        if ids is None:
+            ids = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        ends = np.flatnonzero(self.closes[np.array(ids, np.int64)]) + 1
+        return self._cut(words, ids, ends) if len(ends) == len(words) else {}
+
+    def _chunks(self, chunks: list[str]) -> dict[str, bytes]:
+        """Ids of chunks of byte-level BPE that begin with white space and end without it; of others, none."""
+        chunks = [c for c in chunks if len(c) <= SHORT and c[0].isspace() and not c[-1].isspace()]
+        if not chunks:
+            return {}
+        ids = self.merger.encode_ordinary("".join(chunks))
+        tokens = np.cumsum(self.sizes[np.array(ids, np.int64)])
+        size = np.cumsum([len(c.encode()) for c in chunks])
+        ends = np.searchsorted(tokens, size) + 1
+        return self._cut(chunks, ids, ends) if np.array_equal(tokens[ends - 1], size) else {}
+
+    def _known(self, chunk: str) -> bytes | None:
+        return self.seen.get(chunk) or self.older.get(chunk)
+
     def _encode(self, chunks: list[str]) -> dict[str, bytes]:
-        """Ids of new chunks. Words of letters alone go to the tokenizer together, without the marks that follow them."""
+        """Ids of new chunks. Words of letters alone are encoded together, without the marks that follow them."""
         if not self.words:
-            return dict(zip(chunks, self._each(chunks), strict=True))
+            found = self._chunks(chunks) if self.merger and len(chunks) > 1 else {}
+            rest = [c for c in chunks if c not in found]
+            return found | dict(zip(rest, self._each(rest), strict=True))
         bare = {c: c.rstrip(MARKS) for c in chunks}
-        plain = list({w for w in bare.values() if w.isalpha() and w not in self.seen})
-        ids = self.tokenizer.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids
-        ids = np.array(ids, dtype="<u4")
-        ends = ((np.flatnonzero(self.closes[ids]) + 1) * 4).tolist()
-        found = {}
-        if len(ends) == len(plain):
-            data = ids.tobytes()
-            found = {w: data[at:end] for w, at, end in zip(plain, [0, *ends], ends, strict=False)}
+        found = self._words(list({w for w in bare.values() if len(w) <= SHORT and w.isalpha() and self._known(w) is None}))
         for c, w in bare.items():
             marks = c[len(w) :]
-            known = found.get(w) or self.seen.get(w)
+            known = found.get(w) or self._known(w)
             if known and marks and marks not in self.seen:
                 self.seen[marks] = self._each([marks])[0]
             if known:
@@ -67,16 +139,18 @@ class ChunkEncoder:
         return found | dict(zip(rest, self._each(rest), strict=True))
 
     def encode(self, text: str) -> bytes:
-        if CONTROL.search(text):
+        if CONTROL.search(text) or any(a in text for a in self.added):
             return self._each([text])[0]
         chunks = text.split() if self.words else CHUNK.findall(text)
         ids = list(map(self.seen.get, chunks))
         if None in ids:
-            new = list({c for c, i in zip(chunks, ids, strict=True) if i is None})
-            coded = self._encode(new)
+            new = {c for c, i in zip(chunks, ids, strict=True) if i is None}
+            coded = {c: self.older[c] for c in new if c in self.older}
+            if len(coded) < len(new):
+                coded |= self._encode([c for c in new if c not in coded])
             ids = [coded[c] if i is None else i for c, i in zip(chunks, ids, strict=True)]
-            if len(self.seen) + len(coded) > self.limit:
-                self.seen.clear()
+            if 2 * (len(self.seen) + len(coded)) > self.limit:
+                self.older, self.seen = self.seen, {}
             self.seen.update((c, i) for c, i in coded.items() if len(c) <= 40)
         return b"".join(ids)
 
