@@ -6,21 +6,23 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from railbook.llm.common import shuffle_partitions
+from railbook.llm.common import shuffle_partitions, unused_name
 
 
 def id_ranges(rows: DataFrame, id_col: str, out_col: str, parts: int | None = None) -> DataFrame:
     """Add the number of the id range, of about equally many rows, that each row falls in.
 
-    The bounds, at most one for each shuffle partition, are quantiles over all ids.
+    The bounds, at most one for each shuffle partition, are quantiles over all ids. Null ids have
+    a range of their own, the last one.
     """
     parts = parts or shuffle_partitions(rows)
     cuts = [i / parts for i in range(1, parts)] or [0.5]
     found = rows.agg(F.percentile_approx(id_col, cuts, 20 * parts).alias("at")).first()["at"]
     bounds = sorted({float(x) for x in found or []}) or [0.0]
-    cut = Bucketizer(splits=[float("-inf"), *bounds, float("inf")], inputCol="_id", outputCol="_range", handleInvalid="keep")
-    return cut.transform(rows.withColumn("_id", F.col(id_col).cast("double"))).withColumn(
-        out_col, F.col("_range").cast("int")).drop("_id", "_range")
+    number, label = unused_name(rows, "number"), unused_name(rows, "range")
+    cut = Bucketizer(splits=[float("-inf"), *bounds, float("inf")], inputCol=number, outputCol=label, handleInvalid="keep")
+    return cut.transform(rows.withColumn(number, F.coalesce(F.col(id_col).cast("double"), F.lit(float("nan"))))).withColumn(
+        out_col, F.col(label).cast("int")).drop(number, label)
 
 
 def with_next(rows: DataFrame, id_col: str, next_cols: dict[str, str]) -> DataFrame:

@@ -1,16 +1,20 @@
-"""Passages repeated across documents, found by hashes of word windows.
-
-Documents are cut by id into reference blocks of bounded size. A block's index holds the
-hashes of all its windows of consecutive words, each once. The indexes are dealt out by hash
-range, and every window learns the first block that has it. Neighbouring windows with the
-same first block make up one duplicate span. Each window of a span is somewhere in that
-block, but a span longer than a window need not stand there in one piece. The next span may
-begin inside the last one. Windows count as equal if their 64-bit hashes are.
+"""Passages repeated across documents, found by relative Lempel-Ziv parsing.
+
+Documents are cut by id into reference blocks of bounded size. A block's index holds each of its
+windows of consecutive words once, by hash and place. The indexes are dealt out by hash range, where
+every window learns its place in the first block that has it. The words around these places are then
+fetched from the reference blocks, and each document is parsed greedily: a factor begins at a repeated
+window and goes on as long as the words of document and reference are the same. The next factor begins
+at the first repeated window that is not wholly inside the last one, so that windows across the
+border of two factors are found as well.
+
+Hashes only propose places. No word leaves unless the words themselves were compared.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,45 +22,65 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from railbook.llm.common import shuffle_partitions
+from railbook.llm.common import shuffle_partitions, unused_name
 from railbook.llm.order import id_ranges
 
 BLOCK_BYTES = 8_000_000  # text of a reference block, on average
+ANSWER_BYTES = 4_000_000  # fetched text that one batch holds, on average
 WORD = re.compile(rb"[ \t-\r]*[^ \t-\r]+")  # a word with the white space before it
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("words", pa.int64()), ("block", pa.int32())]))
 
 
+class _Words:
+    """The words of a block's documents, one after the other, in order of id and text.
+
+    ``text`` has a blank after each word and a line feed after the last one of a document; ``ends`` has their places.
+    """
+
+    def __init__(self, ids: list, texts: list[bytes | None]):
+        texts = [t or b"" for t in texts]
+        self.order = sorted(range(len(ids)), key=lambda i: (ids[i] is None, ids[i] or 0, texts[i]))
+        self.texts = [texts[i] for i in self.order]
+        ranked = [ids[i] for i in self.order]
+        self.rank = np.cumsum([n > 0 and ranked[n] != ranked[n - 1] for n in range(len(ranked))])  # the same for equal ids
+        split = [b" ".join(t.split()) for t in self.texts]
+        self.text = np.frombuffer(b"".join(s + b"\n" for s in split if s), np.uint8)
+        self.ends = _word_ends(self.text)
+        self.lengths = np.array([s.count(b" ") + 1 if s else 0 for s in split], np.int64)
+        self.stops = np.cumsum(self.lengths)  # number of the word after each document's last one
+
+    def cut(self, start: int, words: int) -> bytes:
+        """A stretch of one document's words, with a line feed after the last one."""
+        begin = self.ends[start - 1] + 1 if start else 0
+        return self.text[begin : self.ends[start + words - 1]].tobytes() + b"\n"
+
+
+def _word_ends(text: np.ndarray) -> np.ndarray:
+    return np.flatnonzero((text == 32) | (text == 10))
+
+
 class _Windows:
-    """Hashes of all windows of a block's documents; ``uniq`` has each once, in ascending order."""
-
-    def __init__(self, table: pa.Table, id_col: str, text_col: str, width: int):
-        self.ids = table[id_col].to_numpy()
-        self.order = np.argsort(self.ids, kind="stable")
-        self.texts = [(table[text_col][int(i)].as_py() or "").encode() for i in self.order]
-        words, self.lengths = [], np.zeros(len(self.order), dtype=np.int64)
-        for n, text in enumerate(self.texts):
-            found = text.split()
-            self.lengths[n] = len(found)
-            words.append(np.fromiter(map(xxh3_64_intdigest, found), np.uint64, len(found)))
-        every = np.concatenate([np.zeros(0, np.uint64), *words])
+    """Hashes of all windows of a block; ``uniq`` has each once, in ascending order, and ``head`` where it is first."""
+
+    def __init__(self, block: _Words, width: int):
+        every = np.fromiter((xxh3_64_intdigest(w) for t in block.texts for w in t.split()), np.uint64, len(block.ends))
         count = max(0, len(every) - width + 1)
         hashes = np.zeros(count, np.uint64)
         for i in range(width):
             hashes *= _BASE
             hashes += every[i : i + count]
-        self.ends = np.cumsum(self.lengths)
-        doc = np.repeat(np.arange(len(self.lengths)), self.lengths)[:count]
-        self.at = np.flatnonzero(np.arange(count) + width <= self.ends[doc])  # windows within one document
+        doc = np.repeat(np.arange(len(block.lengths), dtype=np.int32), block.lengths)[:count]
+        self.at = np.flatnonzero(np.arange(count) + width <= block.stops[doc])  # windows within one document
         self.doc = doc[self.at]
         hashes = hashes[self.at]
         rank = np.argsort(hashes, kind="stable")
         ranked = hashes[rank]
         fresh = np.append(True, ranked[1:] != ranked[:-1])[: len(ranked)]
         self.uniq = ranked[fresh]
-        self.place = np.empty(len(rank), np.int64)  # of each window's hash in uniq
+        self.head = rank[fresh]
+        self.place = np.empty(len(rank), np.int32)  # of each window's hash in uniq
         self.place[rank] = np.cumsum(fresh) - 1
-        self.first = self.ids[self.order][self.doc[rank[fresh]]] if len(rank) else self.ids[:0]  # smallest id that has it
 
 
 def _cuts(hashes: np.ndarray, buckets: int) -> np.ndarray:
@@ -65,24 +89,144 @@ def _cuts(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return np.array([0, *np.searchsorted(hashes, np.array(bounds, dtype=np.uint64)), len(hashes)])
 
 
-def _squeezed(hashes: np.ndarray) -> bytes:
-    """Steps between ascending hashes, first all their lowest bytes, last the highest, which are mostly zero."""
-    steps = np.diff(hashes, prepend=np.uint64(0))
-    return steps.view(np.uint8).reshape(-1, 8).T.tobytes()
+def _planes(numbers: np.ndarray) -> bytes:
+    """Numbers as bytes, first all their lowest ones, last the highest, which are mostly zero and compress well."""
+    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+
+
+def _numbers(planes: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(size, -1).T).view(kind).ravel()
+
+
+def _first_places(table: pa.Table) -> pa.Table:
+    """For each block, the windows of a hash range that an earlier block has: their place, that block, and the place there."""
+    table = table.sort_by("block")
+    parts = [np.cumsum(_numbers(h.as_py(), np.uint64), dtype=np.uint64) for h in table["steps"]]
+    owner = np.repeat(table["block"].to_numpy().astype(np.int32), [len(p) for p in parts])
+    place = np.concatenate([_numbers(p.as_py(), np.int32) for p in table["places"]])
+    hashes = np.concatenate(parts)
+    rank = np.argsort(hashes, kind="stable")
+    ranked = hashes[rank]
+    fresh = np.append(True, ranked[1:] != ranked[:-1])
+    first = rank[np.maximum.accumulate(np.where(fresh, np.arange(len(rank)), 0))]
+    rank, first = rank[~fresh], first[~fresh]
+    asking = np.argsort(owner[rank], kind="stable")
+    rank, first = rank[asking], first[asking]
+    blocks, starts = np.unique(owner[rank], return_index=True)
+    found = np.column_stack([place[rank], owner[first], place[first]])
+    return pa.table({"block": pa.array(blocks, pa.int32()),
+                     "found": pa.array([f.tobytes() for f in np.split(found, starts[1:])] if len(blocks) else [], pa.binary())})
 
 
-def _restored(data: bytes) -> np.ndarray:
-    steps = np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<u8").ravel()
-    return np.cumsum(steps, dtype=np.uint64)
+def _requests(table: pa.Table) -> pa.Table:
+    """One row for each reference block that a block needs words of, with runs of windows: place, place there, and number."""
+    found = np.frombuffer(b"".join(f.as_py() for f in table["found"]), np.int32).reshape(-1, 3)
+    found = found[np.argsort(found[:, 0])]
+    steps = np.diff(found, axis=0)
+    begin = np.flatnonzero(np.append(True, (steps != (1, 0, 1)).any(axis=1)))
+    runs = np.column_stack([found[begin], np.diff(begin, append=len(found)).astype(np.int32)])
+    runs = runs[np.lexsort((runs[:, 2], runs[:, 1]))]
+    blocks, starts = np.unique(runs[:, 1], return_index=True)
+    return pa.table({"block": pa.array(blocks, pa.int32()), "asker": pa.array([table["block"][0].as_py()] * len(blocks), pa.int32()),
+                     "runs": pa.array([r[:, [0, 2, 3]].tobytes() for r in np.split(runs, starts[1:])], pa.binary())})
 
 
-def _factors(found: np.ndarray, source: np.ndarray, width: int) -> list[dict]:
-    """Spans of a document from its repeated windows, in order, and the block that has the windows of each."""
-    if not len(found):
-        return []
-    breaks = np.flatnonzero((np.diff(found) != 1) | (np.diff(source) != 0)) + 1
-    return [{"start": int(f[0]), "words": len(f) + width - 1, "block": int(s[0])}
-            for f, s in zip(np.split(found, breaks), np.split(source, breaks), strict=True)]
+def _pieces(runs: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """First word and number of words of the stretches that the runs, in order of their reference places, cover together."""
+    ends = np.maximum.accumulate(runs[:, 1] + runs[:, 2] + width - 1)
+    begin = np.flatnonzero(np.append(True, runs[1:, 1] >= ends[:-1]))
+    last = np.append(begin[1:], len(runs)) - 1
+    return runs[begin, 1], ends[last] - runs[begin, 1]
+
+
+def _answers(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """Add the reference words to each request. A block's documents come before the requests for them."""
+    now, block, ids, texts, answers, size = None, None, [], [], [], 0
+
+    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+        kinds = (pa.int32(), pa.int32(), pa.binary(), pa.binary())
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)],
+                                          ["block", "source", "runs", "words"])
+
+    for batch in batches:
+        for number, asker, doc, text, runs in zip(*(batch[c] for c in ("block", "asker", "id", "text", "runs")), strict=True):
+            if number.as_py() != now:
+                now, block, ids, texts = number.as_py(), None, [], []
+            if not asker.is_valid:
+                ids.append(doc.as_py())
+                texts.append(text.as_py())
+                continue
+            if block is None:
+                block, ids, texts = _Words(ids, texts), [], []
+            runs = runs.as_py()
+            starts, lengths = _pieces(np.frombuffer(runs, np.int32).reshape(-1, 3), width)
+            words = b"".join(block.cut(s, n) for s, n in zip(starts.tolist(), lengths.tolist(), strict=True))
+            answers.append((asker.as_py(), now, runs, words))
+            size += len(words) + len(runs)
+            if size >= ANSWER_BYTES:
+                yield batch_of(answers)
+                answers, size = [], 0
+    if answers:
+        yield batch_of(answers)
+
+
+class _Parser:
+    """Greedy parse of a block's documents against earlier documents of the block and the fetched words of earlier blocks."""
+
+    def __init__(self, block: _Words, own: int, answers: pa.Table, width: int):
+        self.width, self.stops = width, block.stops
+        w = _Windows(block, width)
+        reference = np.full(len(w.uniq), -1)  # number of the word where each window begins in its reference
+        source = np.full(len(w.uniq), own, np.int32)
+        texts, base = [block.text], len(block.ends)
+        for number, runs, words in zip(answers["source"], answers["runs"], answers["words"], strict=True):
+            runs = np.frombuffer(runs.as_py(), np.int32).reshape(-1, 3)
+            starts, lengths = _pieces(runs, width)
+            before = base + np.cumsum(lengths) - lengths - starts  # from a place in the reference block to a number here
+            one = np.repeat(np.arange(len(runs)), runs[:, 2])
+            step = np.arange(len(one)) - np.repeat(np.cumsum(runs[:, 2]) - runs[:, 2], runs[:, 2])
+            hits = w.place[np.searchsorted(w.at, runs[one, 0] + step)]
+            reference[hits] = runs[one, 1] + step + before[np.searchsorted(starts, runs[one, 1], "right") - 1]
+            source[hits] = number.as_py()
+            texts.append(np.frombuffer(words.as_py(), np.uint8))
+            base += int(lengths.sum())
+        self.text = np.concatenate(texts)
+        self.ends = _word_ends(self.text)
+        earlier = block.rank[w.doc[w.head[w.place]]] < block.rank[w.doc]
+        place = np.where(reference[w.place] >= 0, reference[w.place], np.where(earlier, w.at[w.head[w.place]], -1))
+        repeated = place >= 0
+        self.at, self.place, self.source = w.at[repeated], place[repeated], source[w.place[repeated]]
+        self.bounds = np.searchsorted(w.doc[repeated], np.arange(len(block.texts) + 1))
+
+    def _agreeing(self, word: int, other: int, stop: int) -> int:
+        """How many words from ``word`` on, before ``stop``, are those from ``other`` on."""
+        i, j = (int(self.ends[n - 1]) + 1 if n else 0 for n in (word, other))
+        most, same, step = int(self.ends[stop - 1]) - i, 0, 256
+        while same < most:
+            step = min(step, most - same, len(self.text) - j - same)
+            differs = self.text[i + same : i + same + step] != self.text[j + same : j + same + step]
+            at = int(differs.argmax())
+            if differs[at]:
+                same += at
+                break
+            same, step = same + step, 2 * step
+        whole = self.text[j + same] in (10, 32)  # the reference's word ends here too
+        return int(np.searchsorted(self.ends, i + same, "right" if whole else "left")) - word
+
+    def factors(self, doc: int) -> list[dict]:
+        """Repeated spans of a document, in order, and the block of each one's reference."""
+        found, at, end = [], int(self.bounds[doc]), int(self.bounds[doc + 1])
+        begin = int(self.stops[doc - 1]) if doc else 0
+        while at < end:
+            word = int(self.at[at])
+            words = self._agreeing(word, int(self.place[at]), int(self.stops[doc]))
+            if words >= self.width:
+                found.append({"start": word - begin, "words": words, "block": int(self.source[at])})
+                at += int(np.searchsorted(self.at[at:end], word + words - self.width, "right"))
+            else:  # other words with the same hash
+                at += 1
+        return found
 
 
 def without_repeats(docs: DataFrame, width: int = 13, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -91,56 +235,41 @@ def without_repeats(docs: DataFrame, width: int = 13, id_col: str = "doc_id", te
     Words are what white space (blank, tab to carriage return) separates. Windows are
     ``width`` consecutive words of one document of the input. Words leave with the white space
     before them; a text that loses none stays as it is, and null becomes empty. Columns are
-    those of ``docs`` and n_words, n_removed and spans (start and length in words and the
-    block that has each of their windows), which replace columns of these names. Windows that only documents of
-    equal id share stay. An empty table gives no rows.
+    those of ``docs`` and n_words, n_removed and spans (start and length in words, and the
+    block whose words it repeats), which replace columns of these names. Windows that only
+    documents of equal id share stay; null ids are equal to each other and come last. An empty
+    table gives no rows. A repeated window stays in the rare case that the first window with its
+    64-bit hash has other words.
     """
     added = ("n_words", "n_removed", "spans")
     kept = docs.drop(*added)
     names = kept.columns
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     blocks = max(shuffle_partitions(docs), -(-size // BLOCK_BYTES))
-    ranged = id_ranges(kept, id_col, "_block", blocks)
+    block_col = unused_name(kept, "block")
+    ranged = id_ranges(kept, id_col, block_col, blocks)
+
+    def words_of(table: pa.Table) -> _Words:
+        return _Words(table[id_col].to_pylist(), table[text_col].cast(pa.binary()).to_pylist())
 
     def index(table: pa.Table) -> pa.Table:
-        hashes = _Windows(table, id_col, text_col, width).uniq
-        cuts = _cuts(hashes, blocks)
+        w = _Windows(words_of(table), width)
+        places = w.at[w.head].astype(np.int32)
+        cuts = _cuts(w.uniq, blocks)
         full = np.flatnonzero(np.diff(cuts))
-        return pa.table({"_range": pa.array(full, pa.int32()), "_block": pa.array([table["_block"][0].as_py()] * len(full), pa.int32()),
-                         "hashes": pa.array([_squeezed(hashes[cuts[i] : cuts[i + 1]]) for i in full], pa.binary())})
-
-    def look_up(table: pa.Table) -> pa.Table:
-        table = table.sort_by("_block")
-        parts = [_restored(h.as_py()) for h in table["hashes"]]
-        owner = np.repeat(table["_block"].to_numpy().astype(np.int32), [len(p) for p in parts])
-        hashes = np.concatenate(parts)
-        rank = np.argsort(hashes, kind="stable")
-        ranked = hashes[rank]
-        fresh = np.append(True, ranked[1:] != ranked[:-1])
-        first = np.empty(len(rank), np.int32)
-        first[rank] = owner[rank[np.maximum.accumulate(np.where(fresh, np.arange(len(rank)), 0))]]
-        first[first == owner] = -1
-        ends = np.cumsum([len(p) for p in parts])
-        return pa.table({"_block": table["_block"], "_range": table["_range"], "first": pa.array(
-            [first[e - len(p) : e].tobytes() for e, p in zip(ends, parts, strict=True)], pa.binary())})
-
-    def parse(table: pa.Table, found: pa.Table) -> pa.Table:
-        if not table.num_rows:
-            return _result(table, [], [], [], [])
-        w = _Windows(table, id_col, text_col, width)
-        earlier = np.frombuffer(b"".join(f.as_py() for f in found.sort_by("_range")["first"]), np.int32)
-        own = table["_block"][0].as_py()
-        block = earlier[w.place] if len(w.place) else np.zeros(0, np.int32)
-        local = (block < 0) & (w.first[w.place] < w.ids[w.order][w.doc]) if len(w.place) else np.zeros(0, bool)
-        block = np.where(local, own, block)
-        repeated = block >= 0
-        at, doc, block = w.at[repeated], w.doc[repeated], block[repeated]
-        bounds = np.searchsorted(doc, np.arange(len(w.texts) + 1))
+        parts = [slice(cuts[i], cuts[i + 1]) for i in full]
+        return pa.table({
+            "range": pa.array(full, pa.int32()), "block": pa.array([table[block_col][0].as_py()] * len(full), pa.int32()),
+            "steps": pa.array([_planes(np.diff(w.uniq[p], prepend=np.uint64(0))) for p in parts], pa.binary()),
+            "places": pa.array([_planes(places[p]) for p in parts], pa.binary())})
+
+    def parse(table: pa.Table, answers: pa.Table) -> pa.Table:
+        block = words_of(table)
+        parser = _Parser(block, table[block_col][0].as_py(), answers, width) if table.num_rows else None
         removed, spans, out = [], [], []
-        for n, text in enumerate(w.texts):
-            mine = slice(bounds[n], bounds[n + 1])
-            factors = _factors(at[mine] - (w.ends[n] - w.lengths[n]), block[mine], width)
-            gone = np.zeros(w.lengths[n], bool)
+        for n, text in enumerate(block.texts):
+            factors = parser.factors(n)
+            gone = np.zeros(block.lengths[n], bool)
             for f in factors:
                 gone[f["start"] : f["start"] + f["words"]] = True
             if factors:
@@ -148,15 +277,18 @@ def without_repeats(docs: DataFrame, width: int = 13, id_col: str = "doc_id", te
             removed.append(int(gone.sum()))
             spans.append(factors)
             out.append(text.decode())
-        return _result(table.take(pa.array(w.order)), out, w.lengths.tolist(), removed, spans)
-
-    def _result(table: pa.Table, text: list, n_words: list, removed: list, spans: list) -> pa.Table:
-        columns = {c: table[c] for c in names} | {text_col: pa.array(text, pa.string())}
-        return pa.table(columns | {"n_words": pa.array(n_words, pa.int64()), "n_removed": pa.array(removed, pa.int64()),
+        table = table.take(pa.array(block.order, pa.int64()))
+        columns = {c: table[c] for c in names} | {text_col: pa.array(out, pa.string())}
+        return pa.table(columns | {"n_words": pa.array(block.lengths), "n_removed": pa.array(removed, pa.int64()),
                                    "spans": pa.array(spans, _SPANS)})
 
-    indexes = ranged.groupBy("_block").applyInArrow(index, "_range int, _block int, hashes binary")
-    firsts = indexes.groupBy("_range").applyInArrow(look_up, "_block int, _range int, first binary")
+    indexes = ranged.groupBy(block_col).applyInArrow(index, "range int, block int, steps binary, places binary")
+    firsts = indexes.groupBy("range").applyInArrow(_first_places, "block int, found binary")
+    requests = firsts.groupBy("block").applyInArrow(_requests, "block int, asker int, runs binary")
+    references = ranged.select(F.col(block_col).alias("block"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    asked = references.withColumn("text", F.col("text").cast("binary")).unionByName(requests, allowMissingColumns=True)
+    answers = asked.repartition("block").sortWithinPartitions("block", F.asc_nulls_first("asker")).mapInArrow(
+        lambda batches: _answers(batches, width), "block int, source int, runs binary, words binary")
     schema = kept.withColumns({"n_words": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long"), "spans": F.lit(None).cast(
         "array<struct<start: long, words: long, block: int>>")}).schema
-    return ranged.groupBy("_block").cogroup(firsts.groupBy("_block")).applyInArrow(parse, schema)
+    return ranged.groupBy(block_col).cogroup(answers.groupBy("block")).applyInArrow(parse, schema)

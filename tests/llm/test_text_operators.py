@@ -4,6 +4,7 @@ import hashlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -205,6 +206,46 @@ def test_repeated_passages_leave(docs, rows):
     assert substrings.without_repeats(docs.limit(0)).count() == 0
 
 
+def test_factors_across_many_blocks_cover_every_repeated_window(spark):
+    rng = np.random.default_rng(11)
+    passages = [_text(100 + i, int(n)).split() for i, n in enumerate(rng.integers(13, 60, 12))]
+    table = []
+    for i in range(300):
+        words = []
+        for p in rng.choice(len(passages), rng.integers(0, 5)):  # whole passages, parts of them, and edited ones
+            part = passages[p][rng.integers(0, 6) : len(passages[p]) - rng.integers(0, 6)]
+            if rng.random() < 0.3:
+                part[rng.integers(0, len(part))] = f"edit{i}"
+            words += part + [f"new{i}"] * int(rng.integers(0, 2))
+        table.append((None if i % 97 == 5 else i // 2 * 2 if i % 10 == 1 else i, " ".join(words), i, i, i, i))
+    # The last columns have names that the work itself could use.
+    docs = spark.createDataFrame(table, "doc_id long, text string, nr int, _id int, _block int, block int").repartition(5)
+    first = {}
+    for doc, text, *_ in table:
+        words, key = text.split(), float("inf") if doc is None else doc
+        for i in range(len(words) - 12):
+            window = tuple(words[i : i + 13])
+            first[window] = min(first.get(window, key), key)
+    found = {r.nr: r for r in substrings.without_repeats(docs).collect()}
+    assert len(found) == len(table) and sum(r.n_removed for r in found.values()) > 5000
+    for doc, text, nr, *_ in table:
+        words, key = text.split(), float("inf") if doc is None else doc
+        gone = {j for i in range(len(words) - 12) if first[tuple(words[i : i + 13])] < key for j in range(i, i + 13)}
+        row = found[nr]
+        assert row.text.split() == [w for i, w in enumerate(words) if i not in gone]
+        assert (row.doc_id, row._id, row._block, row.block, row.n_removed) == (doc, nr, nr, nr, len(gone))
+
+
+def test_words_leave_only_if_they_are_the_same():
+    words = _text(12, 20)
+    block = substrings._Words([7], [words.encode()])
+    run = np.array([[0, 5, 8]], np.int32).tobytes()  # all eight windows are said to begin at word 5 of block 2
+    for fetched, factors in ((words, [{"start": 0, "words": 20, "block": 2}]), (" ".join(["other"] * 20), []),
+                             (words + "s", [{"start": 0, "words": 19, "block": 2}])):
+        answers = pa.table({"source": [2], "runs": [run], "words": [f"{fetched}\n".encode()]})
+        assert substrings._Parser(block, 3, answers, 13).factors(0) == factors
+
+
 @pytest.mark.parametrize("part", [2000, 5])
 def test_close_vectors(spark, monkeypatch, part):
     monkeypatch.setattr(embeddings, "PART", part)  # 5: buckets are compared in parts
