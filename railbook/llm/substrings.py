@@ -2,8 +2,8 @@
 
 Documents are cut by id into reference blocks of bounded size. A block's index holds each of its
 windows of consecutive words once, by hash and place. The indexes are dealt out by hash range, where
-every window learns its place in the first block that has it. The words around these places are then
-fetched from the reference blocks, and each document is parsed greedily: a factor begins at a repeated
+every window learns its place in the first block that has it. The pages of words around these places are
+then fetched from the reference blocks, and each document is parsed greedily: a factor begins at a repeated
 window and goes on as long as the words of document and reference are the same. The next factor begins
 at the first repeated window that is not wholly inside the last one, so that windows across the
 border of two factors are found as well.
@@ -14,7 +14,6 @@ Hashes only propose places. No word leaves unless the words themselves were comp
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +25,7 @@ from railbook.llm.common import shuffle_partitions, unused_name
 from railbook.llm.order import id_ranges
 
 BLOCK_BYTES = 8_000_000  # text of a reference block, on average
-ANSWER_BYTES = 4_000_000  # fetched text that one batch holds, on average
+PAGE = 64  # words of a reference block that are fetched together
 WORD = re.compile(rb"[ \t-\r]*[^ \t-\r]+")  # a word with the white space before it
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("words", pa.int64()), ("block", pa.int32())]))
@@ -50,10 +49,10 @@ class _Words:
         self.lengths = np.array([s.count(b" ") + 1 if s else 0 for s in split], np.int64)
         self.stops = np.cumsum(self.lengths)  # number of the word after each document's last one
 
-    def cut(self, start: int, words: int) -> bytes:
-        """A stretch of one document's words, with a line feed after the last one."""
-        begin = self.ends[start - 1] + 1 if start else 0
-        return self.text[begin : self.ends[start + words - 1]].tobytes() + b"\n"
+    def page(self, number: int) -> bytes:
+        """PAGE words, or those that are left, each with the blank or line feed after it."""
+        start = number * PAGE
+        return self.text[self.ends[start - 1] + 1 if start else 0 : self.ends[start : start + PAGE][-1] + 1].tobytes()
 
 
 def _word_ends(text: np.ndarray) -> np.ndarray:
@@ -119,56 +118,25 @@ def _first_places(table: pa.Table) -> pa.Table:
                      "found": pa.array([f.tobytes() for f in np.split(found, starts[1:])] if len(blocks) else [], pa.binary())})
 
 
-def _requests(table: pa.Table) -> pa.Table:
-    """One row for each reference block that a block needs words of, with runs of windows: place, place there, and number."""
+def _requests(table: pa.Table, width: int) -> pa.Table:
+    """What a block asks for: one row for each page of words of a reference block, and one with all runs of repeated windows.
+
+    A run has the place of its first window, the reference block, the place there, and the number of windows.
+    """
     found = np.frombuffer(b"".join(f.as_py() for f in table["found"]), np.int32).reshape(-1, 3)
     found = found[np.argsort(found[:, 0])]
-    steps = np.diff(found, axis=0)
-    begin = np.flatnonzero(np.append(True, (steps != (1, 0, 1)).any(axis=1)))
+    begin = np.flatnonzero(np.append(True, (np.diff(found, axis=0) != (1, 0, 1)).any(axis=1)))
     runs = np.column_stack([found[begin], np.diff(begin, append=len(found)).astype(np.int32)])
-    runs = runs[np.lexsort((runs[:, 2], runs[:, 1]))]
-    blocks, starts = np.unique(runs[:, 1], return_index=True)
-    return pa.table({"block": pa.array(blocks, pa.int32()), "asker": pa.array([table["block"][0].as_py()] * len(blocks), pa.int32()),
-                     "runs": pa.array([r[:, [0, 2, 3]].tobytes() for r in np.split(runs, starts[1:])], pa.binary())})
-
-
-def _pieces(runs: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """First word and number of words of the stretches that the runs, in order of their reference places, cover together."""
-    ends = np.maximum.accumulate(runs[:, 1] + runs[:, 2] + width - 1)
-    begin = np.flatnonzero(np.append(True, runs[1:, 1] >= ends[:-1]))
-    last = np.append(begin[1:], len(runs)) - 1
-    return runs[begin, 1], ends[last] - runs[begin, 1]
-
-
-def _answers(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """Add the reference words to each request. A block's documents come before the requests for them."""
-    now, block, ids, texts, answers, size = None, None, [], [], [], 0
-
-    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
-        kinds = (pa.int32(), pa.int32(), pa.binary(), pa.binary())
-        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)],
-                                          ["block", "source", "runs", "words"])
-
-    for batch in batches:
-        for number, asker, doc, text, runs in zip(*(batch[c] for c in ("block", "asker", "id", "text", "runs")), strict=True):
-            if number.as_py() != now:
-                now, block, ids, texts = number.as_py(), None, [], []
-            if not asker.is_valid:
-                ids.append(doc.as_py())
-                texts.append(text.as_py())
-                continue
-            if block is None:
-                block, ids, texts = _Words(ids, texts), [], []
-            runs = runs.as_py()
-            starts, lengths = _pieces(np.frombuffer(runs, np.int32).reshape(-1, 3), width)
-            words = b"".join(block.cut(s, n) for s, n in zip(starts.tolist(), lengths.tolist(), strict=True))
-            answers.append((asker.as_py(), now, runs, words))
-            size += len(words) + len(runs)
-            if size >= ANSWER_BYTES:
-                yield batch_of(answers)
-                answers, size = [], 0
-    if answers:
-        yield batch_of(answers)
+    first, last = runs[:, 2] // PAGE, (runs[:, 2] + runs[:, 3] + width - 2) // PAGE
+    source, page = np.unique(np.column_stack([np.repeat(runs[:, 1], last - first + 1), _counted(first, last - first + 1)]), axis=0).T
+    return pa.table({"asker": pa.array(np.full(len(page) + 1, table["block"][0].as_py()), pa.int32()),
+                     "source": pa.array([*source.tolist(), None], pa.int32()), "page": pa.array([*page.tolist(), None], pa.int32()),
+                     "runs": pa.array([None] * len(page) + [runs.tobytes()], pa.binary())})
+
+
+def _counted(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its length says, one after the other."""
+    return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
 
 
 class _Parser:
@@ -179,18 +147,21 @@ class _Parser:
         w = _Windows(block, width)
         reference = np.full(len(w.uniq), -1)  # number of the word where each window begins in its reference
         source = np.full(len(w.uniq), own, np.int32)
-        texts, base = [block.text], len(block.ends)
-        for number, runs, words in zip(answers["source"], answers["runs"], answers["words"], strict=True):
-            runs = np.frombuffer(runs.as_py(), np.int32).reshape(-1, 3)
-            starts, lengths = _pieces(runs, width)
-            before = base + np.cumsum(lengths) - lengths - starts  # from a place in the reference block to a number here
-            one = np.repeat(np.arange(len(runs)), runs[:, 2])
-            step = np.arange(len(one)) - np.repeat(np.cumsum(runs[:, 2]) - runs[:, 2], runs[:, 2])
-            hits = w.place[np.searchsorted(w.at, runs[one, 0] + step)]
-            reference[hits] = runs[one, 1] + step + before[np.searchsorted(starts, runs[one, 1], "right") - 1]
-            source[hits] = number.as_py()
-            texts.append(np.frombuffer(words.as_py(), np.uint8))
-            base += int(lengths.sum())
+        runs = np.frombuffer(b"".join(r.as_py() for r in answers["runs"] if r.is_valid), np.int32).reshape(-1, 4)
+        texts = [block.text]
+        if len(runs):
+            pages = answers.filter(answers["page"].is_valid()).sort_by([("source", "ascending"), ("page", "ascending")])
+            keys = (pages["source"].to_numpy().astype(np.int64) << 32) + pages["page"].to_numpy()
+            follows = np.append(np.diff(keys) == 1, False)  # else the words after a page are others than in the reference
+            texts += [np.frombuffer(t.as_py() if f else t.as_py()[:-1] + b"\n", np.uint8)
+                      for t, f in zip(pages["words"], follows, strict=True)]
+            lengths = np.array([len(_word_ends(t)) for t in texts])
+            one = np.repeat(np.arange(len(runs)), runs[:, 3])
+            there = _counted(runs[:, 2], runs[:, 3])
+            hits = w.place[np.searchsorted(w.at, _counted(runs[:, 0], runs[:, 3]))]
+            at = np.searchsorted(keys, (runs[one, 1].astype(np.int64) << 32) + there // PAGE)
+            reference[hits] = np.cumsum(lengths)[at] + there % PAGE
+            source[hits] = runs[one, 1]
         self.text = np.concatenate(texts)
         self.ends = _word_ends(self.text)
         earlier = block.rank[w.doc[w.head[w.place]]] < block.rank[w.doc]
@@ -263,6 +234,11 @@ def without_repeats(docs: DataFrame, width: int = 13, id_col: str = "doc_id", te
             "steps": pa.array([_planes(np.diff(w.uniq[p], prepend=np.uint64(0))) for p in parts], pa.binary()),
             "places": pa.array([_planes(places[p]) for p in parts], pa.binary())})
 
+    def cut_out(table: pa.Table, wanted: pa.Table) -> pa.Table:
+        block = words_of(table) if wanted.num_rows else None
+        return pa.table({"source": wanted["source"], "page": wanted["page"],
+                         "words": pa.array([block.page(n) for n in wanted["page"].to_pylist()], pa.binary())})
+
     def parse(table: pa.Table, answers: pa.Table) -> pa.Table:
         block = words_of(table)
         parser = _Parser(block, table[block_col][0].as_py(), answers, width) if table.num_rows else None
@@ -284,11 +260,13 @@ def without_repeats(docs: DataFrame, width: int = 13, id_col: str = "doc_id", te
 
     indexes = ranged.groupBy(block_col).applyInArrow(index, "range int, block int, steps binary, places binary")
     firsts = indexes.groupBy("range").applyInArrow(_first_places, "block int, found binary")
-    requests = firsts.groupBy("block").applyInArrow(_requests, "block int, asker int, runs binary")
-    references = ranged.select(F.col(block_col).alias("block"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    asked = references.withColumn("text", F.col("text").cast("binary")).unionByName(requests, allowMissingColumns=True)
-    answers = asked.repartition("block").sortWithinPartitions("block", F.asc_nulls_first("asker")).mapInArrow(
-        lambda batches: _answers(batches, width), "block int, source int, runs binary, words binary")
+    requests = firsts.groupBy("block").applyInArrow(lambda t: _requests(t, width), "asker int, source int, page int, runs binary")
+    asked = requests.where("page is not null").drop("runs")
+    # However many blocks ask for a page, its block cuts it out once.
+    pages = ranged.groupBy(block_col).cogroup(asked.select("source", "page").distinct().groupBy("source")).applyInArrow(
+        cut_out, "source int, page int, words binary")
+    answers = asked.join(pages, ["source", "page"]).unionByName(
+        requests.where("runs is not null").select("asker", "runs"), allowMissingColumns=True)
     schema = kept.withColumns({"n_words": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long"), "spans": F.lit(None).cast(
         "array<struct<start: long, words: long, block: int>>")}).schema
-    return ranged.groupBy(block_col).cogroup(answers.groupBy("block")).applyInArrow(parse, schema)
+    return ranged.groupBy(block_col).cogroup(answers.groupBy("asker")).applyInArrow(parse, schema)

@@ -239,10 +239,10 @@ def test_factors_across_many_blocks_cover_every_repeated_window(spark):
 def test_words_leave_only_if_they_are_the_same():
     words = _text(12, 20)
     block = substrings._Words([7], [words.encode()])
-    run = np.array([[0, 5, 8]], np.int32).tobytes()  # all eight windows are said to begin at word 5 of block 2
+    run = np.array([[0, 2, 0, 8]], np.int32).tobytes()  # all eight windows are said to begin block 2
     for fetched, factors in ((words, [{"start": 0, "words": 20, "block": 2}]), (" ".join(["other"] * 20), []),
                              (words + "s", [{"start": 0, "words": 19, "block": 2}])):
-        answers = pa.table({"source": [2], "runs": [run], "words": [f"{fetched}\n".encode()]})
+        answers = pa.table({"source": [None, 2], "page": [None, 0], "runs": [run, None], "words": [None, f"{fetched}\n".encode()]})
         assert substrings._Parser(block, 3, answers, 13).factors(0) == factors
 
 
