@@ -17,6 +17,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -89,13 +90,13 @@ def _cuts(hashes: np.ndarray, buckets: int) -> np.ndarray:
 
 
 def _planes(numbers: np.ndarray) -> bytes:
-    """Numbers as bytes, first all their lowest ones, last the highest, which are mostly zero and compress well."""
-    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+    """Numbers as compressed bytes, first all their lowest ones, last the highest, which are mostly zero."""
+    return zstandard.compress(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes(), 1)
 
 
 def _numbers(planes: bytes, kind: type) -> np.ndarray:
     size = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(size, -1).T).view(kind).ravel()
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(planes), np.uint8).reshape(size, -1).T).view(kind).ravel()
 
 
 def _first_places(table: pa.Table) -> pa.Table:
