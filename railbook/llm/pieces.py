@@ -2,9 +2,9 @@
 
 A text's encoding is the one sequence of pieces in which no two neighbours would have
 merged differently, had they been encoded together. So the encoder tries the longest
-piece at each position (an Aho-Corasick automaton finds them all), checks it against
-the piece before by merging the two again, and steps back where nothing fits. The
-pieces before a position are always the same, so a position that failed once is marked
+piece at each position (an Aho-Corasick automaton finds it), then the shorter ones that
+it begins with. It checks each against the piece before by merging the two again, and
+steps back where nothing fits. The pieces before a position are always the same, so a position that failed once is marked
 in a bitfield and never tried again.
 """
 
@@ -64,20 +64,28 @@ class PieceCoder:
         known = {c for p in self.ids for c in p}
         if not any(self.bytes) or not known <= self.ids.keys() or any(re.search(f"[^{SPACE}]{SPACE}|\n", p) for p in self.ids):
             raise ValueError("the model must have byte fallback, every character as a piece, and blanks only where words begin")
+        self.codes = {p: i.to_bytes(4, "little") for p, i in self.ids.items()}
         self.found = ahocorasick.Automaton()
-        for piece in self.ids:
-            if self._merge(piece) == [piece]:  # other pieces never come out of merging
-                self.found.add_word(piece, piece)
+        whole = {p for p in self.ids if self._merge(p) == [p]}  # other pieces never come out of merging
+        # The longest other piece that each piece begins with, "" for a single character.
+        self.shorter = {p: next((p[:n] for n in range(len(p) - 1, 0, -1) if p[:n] in whole), "") for p in whole}
+        for piece in whole:
+            self.found.add_word(piece, piece)
         self.found.make_automaton()
 
     def _merge(self, text: str) -> list[str]:
         """Merge the best-scored neighbours, the first of equals, until no two make a piece."""
+        score = self.score.get
         parts = list(text)
-        while len(parts) > 1:
-            score, at = max((self.score.get(a + b, -np.inf), -i) for i, (a, b) in enumerate(zip(parts, parts[1:], strict=False)))
-            if score == -np.inf:
-                break
-            parts[-at : 2 - at] = [parts[-at] + parts[1 - at]]
+        joint = [score(a + b, -np.inf) for a, b in zip(parts, parts[1:], strict=False)]  # what each pair of neighbours scores
+        while joint and (best := max(joint)) > -np.inf:
+            at = joint.index(best)
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            del joint[at]
+            if at:
+                joint[at - 1] = score(parts[at - 1] + parts[at], -np.inf)
+            if at < len(joint):
+                joint[at] = score(parts[at] + parts[at + 1], -np.inf)
         return parts
 
     def _fit(self, before: str, piece: str) -> bool:
@@ -89,18 +97,23 @@ class PieceCoder:
             fit = self.pairs[key] = self._merge(before + piece) == [before, piece]
         return fit
 
-    def _known(self, text: str) -> list[int]:
+    def _known(self, text: str) -> bytes:
         """Ids of a text whose characters are all pieces."""
-        if text in self.ids and text in self.found:
-            return [self.ids[text]]
-        starts: list[list[str]] = [[] for _ in text]
-        for last, piece in self.found.iter(text):
-            starts[last - len(piece) + 1].append(piece)  # shorter ones end, and so come, first
+        if text in self.shorter:
+            return self.codes[text]
         failed = bytearray(len(text) // 8 + 1)
         taken: list[str] = []
         at = 0
         while at < len(text):
-            for piece in reversed(starts[at]):
+            for _, piece in self.found.iter_long(text, at):  # the longest piece, and the longest after it while they fit
+                end = at + len(piece)
+                if failed[end >> 3] >> (end & 7) & 1 or taken and not self._fit(taken[-1], piece):
+                    break
+                taken.append(piece)
+                at = end
+            else:
+                break
+            while piece := self.shorter[piece]:
                 end = at + len(piece)
                 if not failed[end >> 3] >> (end & 7) & 1 and (not taken or self._fit(taken[-1], piece)):
                     taken.append(piece)
@@ -109,19 +122,21 @@ class PieceCoder:
             else:
                 failed[at >> 3] |= 1 << (at & 7)
                 at -= len(taken.pop())
-        return [self.ids[p] for p in taken]
+        return b"".join([self.codes[p] for p in taken])
 
     def _chunk(self, text: str) -> bytes:
-        ids: list[int] = []
+        if self.ids.keys() >= set(text):
+            return self._known(text)
+        ids: list[bytes] = []
         known = ""
         for c in text:
             if c in self.ids:
                 known += c
                 continue
-            ids += self._known(known) if known else []
-            ids += [self.bytes[b] for b in c.encode()]
+            ids += [self._known(known)] if known else []
+            ids.append(np.array([self.bytes[b] for b in c.encode()], dtype="<u4").tobytes())
             known = ""
-        return np.array(ids + (self._known(known) if known else []), dtype="<u4").tobytes()
+        return b"".join([*ids, self._known(known)] if known else ids)
 
     def encode(self, text: str) -> bytes:
         """Ids of a text between the begin and end ids, unsigned 32-bit and little-endian."""
