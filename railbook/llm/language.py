@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from railbook.llm.maxent import KINDS, ROWS, SIDE, MaxEnt, classes, history
+from railbook.llm.maxent import KINDS, ROWS, SIDE, MaxEnt, classes, history, in_batches
 from railbook.session import run_dir
 
 BLOCK_WORDS = 2_000_000  # a block closes at the end of the document that reaches this
@@ -129,22 +129,30 @@ def _kinds(codes: np.ndarray, ends: np.ndarray, frequent: np.ndarray, ranks: np.
 def _sequence(row: dict, learned: bool) -> tuple[np.ndarray, np.ndarray]:
     """Kind and position in its text of each word of a block's training documents, or of all its documents."""
     lengths = np.array(row["lengths"])
-    position = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    kinds = np.frombuffer(row["kinds"], np.uint16).astype(np.int64)[_numbers(row["words"])]
+    position = np.arange(lengths.sum(), dtype=np.int32) - np.repeat((np.cumsum(lengths) - lengths).astype(np.int32), lengths)
+    kinds = np.frombuffer(row["kinds"], np.uint16)[_numbers(row["words"])]
     if learned:
         mine = np.repeat(np.array(row["learned"]), lengths)
         return kinds[mine], position[mine]
     return kinds, position
 
 
-def _arrays(blocks: DataFrame, make) -> DataFrame:
-    """The array that ``make`` builds from all of a task's blocks."""
+def _arrays(blocks: DataFrame, kinds_of, make) -> DataFrame:
+    """The array that ``make`` builds from all of a task's blocks.
+
+    ``kinds_of`` runs in the same Python process; as a column of its own it would take a second one for each task.
+    """
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in batches:
+            for at in range(batch.num_rows):
+                one = batch.slice(at, 1)
+                yield {"kinds": kinds_of(one["codes"], one["ends"])[0].as_py()} | one.drop_columns(["codes", "ends"]).to_pylist()[0]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part = make(row for batch in batches for at in range(batch.num_rows) for row in batch.slice(at, 1).to_pylist())
-        yield pa.RecordBatch.from_arrays([pa.array([part.astype(np.float32).tobytes()], pa.binary())], ["part"])
+        yield pa.RecordBatch.from_arrays([pa.array([make(rows(batches)).astype(np.float32).tobytes()], pa.binary())], ["part"])
 
-    return blocks.select("learned", "lengths", "words", "kinds").mapInArrow(run, "part binary")
+    return blocks.select("learned", "lengths", "words", "codes", "ends").mapInArrow(run, "part binary")
 
 
 def log_scores(docs: DataFrame, learn_col: str, id_col: str = "doc_id", text_col: str = "text", rounds: int = 1) -> DataFrame:
@@ -178,20 +186,20 @@ def log_scores(docs: DataFrame, learn_col: str, id_col: str = "doc_id", text_col
         return pa.array([_kinds(np.frombuffer(c.as_py(), np.int64), np.frombuffer(e.as_py(), np.uint16), frequent, ranks).tobytes()
                          for c, e in zip(codes, ends, strict=True)], pa.binary())
 
-    blocks = blocks.select("block", "doc_ids", "learned", "lengths", "words", F.arrow_udf(kinds, "binary")("codes", "ends").alias("kinds"))
-
     def neighbours(found: Iterator[dict]) -> np.ndarray:
         counts = np.zeros(KINDS * NEAR)
         for row in found:
             seen, position = _sequence(row, True)
-            for back in (1, 2, 3):
-                inner = position >= back
-                one, other = seen[inner], history(seen, position, back)[inner]
-                for a, b in ((one, other), (other, one)):
-                    counts += np.bincount(a * NEAR + np.minimum(b, NEAR - 1), minlength=len(counts))
+            for part in in_batches(seen):
+                for back in (1, 2, 3):
+                    inner = position[part] >= back
+                    one, other = seen[part][inner].astype(np.int64), history(seen, position, back, part)[inner].astype(np.int64)
+                    for a, b in ((one, other), (other, one)):
+                        counts += np.bincount(a * NEAR + np.minimum(b, NEAR - 1), minlength=len(counts))
         return counts
 
-    place = classes(_added_up(_arrays(blocks, neighbours)).reshape(-1, NEAR)) if total[0] else np.arange(KINDS)
+    place = classes(_added_up(_arrays(blocks, kinds, neighbours)).reshape(-1, NEAR)) if total[0] else np.arange(KINDS)
+    place = place.astype(np.uint16)
     weights = np.zeros((ROWS, SIDE), np.float32)
     for _ in range(rounds if total[0] else 0):
         start = spark.sparkContext.broadcast(weights)
@@ -204,7 +212,7 @@ def log_scores(docs: DataFrame, learn_col: str, id_col: str = "doc_id", text_col
                     model.learn(place[words], position, seen)
             return np.column_stack([model.weights * seen[:, None], seen])
 
-        sums = _added_up(_arrays(blocks, updated)).reshape(ROWS, SIDE + 1)
+        sums = _added_up(_arrays(blocks, kinds, updated)).reshape(ROWS, SIDE + 1)
         weights = np.where(sums[:, -1:] > 0, sums[:, :-1] / np.maximum(sums[:, -1:], 1e-30), weights).astype(np.float32)
     model = spark.sparkContext.broadcast(weights)
     words, different = total
@@ -227,5 +235,6 @@ def log_scores(docs: DataFrame, learn_col: str, id_col: str = "doc_id", text_col
             "base_score": np.add.reduceat(base[number], starts), "score": np.add.reduceat(by_model, starts)})
 
     answers = asked.select("block", "number", "code").join(known.select("code", "n"), "code").select("block", "number", "n")
+    blocks = blocks.select("block", "doc_ids", "lengths", "words", F.arrow_udf(kinds, "binary")("codes", "ends").alias("kinds"))
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")

@@ -42,10 +42,19 @@ def classes(neighbours: np.ndarray) -> np.ndarray:
     return place
 
 
-def history(kinds: np.ndarray, position: np.ndarray, back: int) -> np.ndarray:
-    """The kind ``back`` words before each word, START where the text begins later. ``position`` counts from the text's start."""
-    before = np.roll(kinds, back)
-    before[position < back] = START
+def in_batches(words: np.ndarray) -> Iterator[slice]:
+    """Slices of BATCH words, so that what is worked out for each word takes little memory."""
+    for at in range(0, len(words), BATCH):
+        yield slice(at, min(at + BATCH, len(words)))
+
+
+def history(kinds: np.ndarray, position: np.ndarray, back: int, part: slice) -> np.ndarray:
+    """The kind ``back`` words before each word of ``part``, START where the text begins later.
+
+    ``position`` counts from the text's start.
+    """
+    before = kinds[np.arange(part.start, part.stop) - back]
+    before[position[part] < back] = START
     return before
 
 
@@ -55,15 +64,14 @@ class MaxEnt:
 
     def _rows(self, places: np.ndarray, position: np.ndarray) -> Iterator[tuple[slice, list[np.ndarray], list[np.ndarray]]]:
         """For each batch of words, the weight rows of the class features and of the kind features."""
-        past = {back: history(places, position, back).astype(np.uint64) for back in (1, 2)}
-        for at in range(0, len(places), BATCH):
-            part = slice(at, at + BATCH)
+        for part in in_batches(places):
+            past = {back: history(places, position, back, part).astype(np.uint64) for back in (1, 2)}
             own = (places[part] // SIDE + 1).astype(np.uint64)
             rows: tuple[list, list] = ([], [])
             for number, (backs, inner) in enumerate(FEATURES):
                 code = own * np.uint64(inner) + np.uint64(1000 * number)
                 for back in backs:
-                    code = code * np.uint64(KINDS + 1) + past[back][part]
+                    code = code * np.uint64(KINDS + 1) + past[back]
                 rows[inner].append((code * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(49)).astype(np.uint16))
             yield part, *rows
 

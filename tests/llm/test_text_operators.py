@@ -1,6 +1,7 @@
 """Text operators against brute force, on small tables with odd rows. All texts are made up for the tests."""
 
 import hashlib
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
@@ -11,7 +12,7 @@ from xxhash import xxh64_intdigest
 
 import corpus_pipeline
 from railbook.llm import (
-    embeddings, language, manifest, merkle, packing, pieces, quality, queries, runs, sharding, simhash, substrings,
+    embeddings, language, manifest, maxent, merkle, packing, pieces, quality, queries, runs, sharding, simhash, substrings,
     token_files, url_rules)
 from railbook.llm.common import tokenizer_file
 from railbook.llm.components import components
@@ -427,3 +428,12 @@ def test_kept_words_are_hashed_whatever_white_space_follows(spark, tmp_path):
     spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     found = {r.doc_id: r.kept_sha256 for r in queries.repeated_passages(spark, str(tmp_path)).collect()}
     assert found == {i: hashlib.sha256(b" ".join((t or "").encode().split())).hexdigest() for i, t in enumerate(texts)}
+
+
+def test_long_blocks_are_scored_in_little_memory():
+    places, position = np.arange(2_000_000, dtype=np.uint16) % maxent.KINDS, np.arange(2_000_000, dtype=np.int32)
+    tracemalloc.start()
+    maxent.MaxEnt().log10(places, position)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40_000_000  # 16 of them are the result
