@@ -213,3 +213,12 @@ def test_missing_keys_and_broken_values_are_reported_once(spark):
     assert {tuple(r) for r in audits.check_domains(t).collect()} == {
         ("cancellations", None, "cancellation_id:not null"), ("passengers", "1", "pax_age:positive"), ("passengers", "1", "pax_sex:enum")}
     assert audits.check_domains(t).count() == 3
+
+
+def test_references_are_checked_in_more_parts_when_tables_grow(spark, monkeypatch):
+    monkeypatch.setattr(audits, "REFERENCES_PER_TASK", 1, raising=False)
+    payments = [(i, f"PNR{i % 3}", None, dt.date(2026, 3, 1), "Cash", D(1), "Online", D(0)) for i in range(300)]
+    tickets = [(f"PNR{i}", TRAIN, "A", "B", 0, 1, dt.date(2026, 4, 1), dt.date(2026, 4, 1)) for i in (0, 1)]
+    found = audits.check_foreign_keys(rail_tables(spark, payments=payments, tickets=tickets))
+    assert {(r.child_key, r.missing_value) for r in found.collect()} == {(str(i), "PNR2") for i in range(2, 300, 3)}
+    assert "REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
