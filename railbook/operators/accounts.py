@@ -21,9 +21,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railbook.functions.ordering import rank_within_by_number
+from railbook.session import shared_dir
 
 LOGIN_SCHEMA = "passenger_id string, srl_no bigint, login_id string"
-BUCKET = 1_000_000  # ranks of a common name that are handled together
+BUCKET = 1_000_000  # serial numbers, and ranks of a common name, that are handled together
 
 
 def login_base(name: F.Column) -> F.Column:
@@ -94,24 +95,29 @@ def _past_gaps(ranked: DataFrame, gaps: DataFrame) -> DataFrame:
 
 
 def login_ids(passengers: DataFrame) -> DataFrame:
+    shared_dir(passengers.sparkSession)
     eligible = passengers.where(F.col("pax_name").isNotNull() & F.col("passenger_id").isNotNull()).select(
         "passenger_id", "srl_no", login_base(F.col("pax_name")).alias("base")
     ).withColumn("stem", F.regexp_replace("base", "[0-9]+$", ""))
-    stems = eligible.groupBy("stem", "base").agg(F.count("*").alias("n")).groupBy("stem").agg(
+    # A very common name is ranked over buckets of serial numbers, not in one task. One small table says
+    # how many bearers each bucket's earlier ones hold and what the stem is like, so rows are shuffled once.
+    eligible = eligible.withColumn("_bucket", F.floor(F.col("srl_no") / BUCKET))
+    names = eligible.groupBy("stem", "base", "_bucket").agg(F.count("*").alias("n"))
+    stems = names.groupBy("stem", "base").agg(F.sum("n").alias("n")).groupBy("stem").agg(
         F.count("*").alias("bases"), F.max(F.struct("n", "base"))["base"].alias("common"))
-    tagged = eligible.join(stems, "stem")
-    mixed = tagged.where(F.col("bases") > 1)
-
-    # A very common name is ranked over buckets of serial numbers, not in one task.
-    def ranked(rows: DataFrame) -> DataFrame:
-        return rank_within_by_number(rows, ["base"], "srl_no", "k").select(
-            "passenger_id", "srl_no", "base", (F.col("k") - 1).cast("long").alias("k"))
+    before = Window.partitionBy("stem", "base").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = names.withColumn("_offset", F.coalesce(F.sum("n").over(before), F.lit(0))).join(stems, "stem").drop("n").checkpoint()
+    local = F.row_number().over(Window.partitionBy("base", "_bucket").orderBy("srl_no"))
+    ranked = eligible.drop("stem").withColumn("_local", local).join(offsets.drop("stem"), ["base", "_bucket"]).withColumn(
+        "k", F.col("_offset") + F.col("_local") - 1)
+    columns = ["passenger_id", "srl_no", "base", "k"]
+    mixed = eligible.drop("_bucket").join(offsets.where("bases > 1").select("stem", "common").distinct(), "stem")
 
     rarer = rank_within_by_number(mixed, ["stem"], "srl_no", "rank").where("base <> common")
     probed = rarer.select("stem", "common", "base", "passenger_id", "srl_no", "rank").groupBy("stem").applyInPandas(
-        _probe, f"{LOGIN_SCHEMA}, common string, gap bigint")
-    common = _past_gaps(ranked(mixed.where("base = common")), probed.where("gap is not null"))
-    plain = ranked(tagged.where(F.col("bases") == 1)).unionByName(common).select(
+        _probe, f"{LOGIN_SCHEMA}, common string, gap bigint").checkpoint()
+    common = _past_gaps(ranked.where("bases > 1 AND base = common").select(columns), probed.where("gap is not null"))
+    plain = ranked.where("bases = 1").select(columns).unionByName(common).select(
         "passenger_id", "srl_no",
         F.when(F.col("k") == 0, F.col("base")).otherwise(F.concat("base", F.col("k").cast("string"))).alias("login_id"),
     )

@@ -75,3 +75,9 @@ def test_party_sizes_give_one_row_per_traveller(spark):
     want = sum(r["party_size"] for r in tables["party_sizes"].collect() if r["pnr_no"] in known and (r["party_size"] or 0) > 0)
     rows = E.expand_party(spark, data_dir("odd")).collect()
     assert len(rows) == len({r["passenger_id"] for r in rows}) == want
+
+
+def test_names_are_grouped_once_for_all_stages(spark):
+    pax = load_tables(spark, data_dir("sf0.001"))["passengers"]
+    plan = login_ids(pax)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") <= 4  # reads of the table that are left when the DataFrame is built
