@@ -64,6 +64,7 @@ class PieceCoder:
         known = {c for p in self.ids for c in p}
         if not any(self.bytes) or not known <= self.ids.keys() or any(re.search(f"[^{SPACE}]{SPACE}|\n", p) for p in self.ids):
             raise ValueError("the model must have byte fallback, every character as a piece, and blanks only where words begin")
+        self.characters = frozenset(known)
         self.codes = {p: i.to_bytes(4, "little") for p, i in self.ids.items()}
         self.found = ahocorasick.Automaton()
         whole = {p for p in self.ids if self._merge(p) == [p]}  # other pieces never come out of merging
@@ -89,43 +90,54 @@ class PieceCoder:
         return parts
 
     def _fit(self, before: str, piece: str) -> bool:
-        key = before, piece
-        fit = self.pairs.get(key)
-        if fit is None:
-            if len(self.pairs) >= self.limit:
-                self.pairs.clear()
-            fit = self.pairs[key] = self._merge(before + piece) == [before, piece]
+        if len(self.pairs) >= self.limit:
+            self.pairs.clear()
+        fit = self.pairs[before, piece] = self._merge(before + piece) == [before, piece]
         return fit
 
     def _known(self, text: str) -> bytes:
         """Ids of a text whose characters are all pieces."""
         if text in self.shorter:
             return self.codes[text]
-        failed = bytearray(len(text) // 8 + 1)
+        size = len(text)
+        failed = None  # a bit for each position, from the first failure on
+        fits, longest, shorter = self.pairs.get, self.found.iter_long, self.shorter
         taken: list[str] = []
+        last = ""
         at = 0
-        while at < len(text):
-            for _, piece in self.found.iter_long(text, at):  # the longest piece, and the longest after it while they fit
+        while at < size:
+            for _, piece in longest(text, at):  # the longest piece, and the longest after it while they fit
                 end = at + len(piece)
-                if failed[end >> 3] >> (end & 7) & 1 or taken and not self._fit(taken[-1], piece):
+                if failed and failed[end >> 3] >> (end & 7) & 1:
                     break
+                if last:
+                    fit = fits((last, piece))
+                    if not (self._fit(last, piece) if fit is None else fit):
+                        break
                 taken.append(piece)
+                last = piece
                 at = end
             else:
                 break
-            while piece := self.shorter[piece]:
+            while piece := shorter[piece]:
                 end = at + len(piece)
-                if not failed[end >> 3] >> (end & 7) & 1 and (not taken or self._fit(taken[-1], piece)):
+                if failed and failed[end >> 3] >> (end & 7) & 1:
+                    continue
+                fit = not last or fits((last, piece))
+                if self._fit(last, piece) if fit is None else fit:
                     taken.append(piece)
+                    last = piece
                     at = end
                     break
             else:
+                failed = failed or bytearray(size // 8 + 1)
                 failed[at >> 3] |= 1 << (at & 7)
                 at -= len(taken.pop())
+                last = taken[-1] if taken else ""
         return b"".join([self.codes[p] for p in taken])
 
     def _chunk(self, text: str) -> bytes:
-        if self.ids.keys() >= set(text):
+        if self.characters.issuperset(text):
             return self._known(text)
         ids: list[bytes] = []
         known = ""
