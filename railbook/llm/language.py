@@ -24,6 +24,7 @@ from railbook.llm.maxent import KINDS, ROWS, SIDE, MaxEnt, classes, history, in_
 from railbook.session import run_dir
 
 BLOCK_WORDS = 2_000_000  # a block closes at the end of the document that reaches this
+WAITING = 16_384  # words kept as Python objects before they go into an Arrow array
 FREQUENT = 768  # words that are a kind of their own
 END = b" "  # closes every text; no word is like it
 NEAR = 64  # words of this rank and above are told apart as neighbours
@@ -45,20 +46,25 @@ def _numbers(planes: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view("<u4").ravel()
 
 
+def _numbered(words: list[pa.Array]) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's number among the different words, and these in the order in which they first come."""
+    parts = pa.chunked_array(words).dictionary_encode().chunks
+    return np.concatenate([x.indices.to_numpy() for x in parts]), parts[0].dictionary.to_numpy(zero_copy_only=False)
+
+
 def _parsed(docs: DataFrame) -> DataFrame:
     """Blocks of documents: each word's number among the block's different words, and those words' codes and training counts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: dict[bytes, int] = {}
-        ids, learned, found = [], [], []
+        ids, learned, lengths, found, waiting = [], [], [], [], []
         held = 0
 
         def close() -> pa.RecordBatch:
-            words = np.concatenate(found)
-            lengths = [len(x) for x in found]
-            codes = np.fromiter(map(xxh3_64_intdigest, seen), np.uint64, len(seen))
-            ends = np.fromiter((xxh3_64_intdigest(w[-2:]) % (KINDS - FREQUENT) for w in seen), np.uint16, len(seen))
-            counts = np.bincount(words[np.repeat(learned, lengths)], minlength=len(seen))
+            words, different = _numbered([*found, pa.array(waiting, pa.binary())])
+            found.clear()
+            codes = np.fromiter(map(xxh3_64_intdigest, different), np.uint64, len(different))
+            ends = np.fromiter((xxh3_64_intdigest(w[-2:]) % (KINDS - FREQUENT) for w in different), np.uint16, len(different))
+            counts = np.bincount(words[np.repeat(learned, lengths)], minlength=len(different))
             values = (ids[0], ids, learned, lengths, _planes(words), codes.tobytes(), ends.tobytes(), _planes(counts))
             return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(values, _BLOCK, strict=True)], schema=_BLOCK)
 
@@ -68,11 +74,16 @@ def _parsed(docs: DataFrame) -> DataFrame:
                 words.append(END)
                 ids.append(doc)
                 learned.append(learn)
-                found.append(np.fromiter((seen.setdefault(w, len(seen)) for w in words), "<u4", len(words)))
+                lengths.append(len(words))
                 held += len(words)
+                waiting += words
+                if len(waiting) >= WAITING:
+                    found.append(pa.array(waiting, pa.binary()))
+                    waiting = []
                 if held >= BLOCK_WORDS:
                     yield close()
-                    seen, held, ids, learned, found = {}, 0, [], [], []
+                    ids, learned, lengths, found, waiting = [], [], [], [], []
+                    held = 0
         if ids:
             yield close()
 

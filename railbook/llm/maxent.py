@@ -17,6 +17,8 @@ KINDS = SIDE * SIDE
 START = KINDS  # stands before the first word
 ROWS = 1 << 15
 BATCH = 16_384  # words of one gradient step
+SORTED = 16 * BATCH  # words that are scored together
+FEW = 2048  # contexts whose weights fit the processor's cache
 
 # What each feature looks at: how far back its words are, and whether it tells kinds of a class apart.
 FEATURES = [((), False), ((1,), False), ((2,), False), ((1, 2), False), ((), True), ((1,), True), ((2,), True)]
@@ -42,10 +44,10 @@ def classes(neighbours: np.ndarray) -> np.ndarray:
     return place
 
 
-def in_batches(words: np.ndarray) -> Iterator[slice]:
-    """Slices of BATCH words, so that what is worked out for each word takes little memory."""
-    for at in range(0, len(words), BATCH):
-        yield slice(at, min(at + BATCH, len(words)))
+def in_batches(words: np.ndarray, size: int = BATCH) -> Iterator[slice]:
+    """Slices of ``size`` words, so that what is worked out for each word takes little memory."""
+    for at in range(0, len(words), size):
+        yield slice(at, min(at + size, len(words)))
 
 
 def history(kinds: np.ndarray, position: np.ndarray, back: int, part: slice) -> np.ndarray:
@@ -58,52 +60,77 @@ def history(kinds: np.ndarray, position: np.ndarray, back: int, part: slice) ->
     return before
 
 
+def contexts(places: np.ndarray, position: np.ndarray, part: slice) -> tuple[np.ndarray, np.ndarray]:
+    """All that the features of each word's class look at, as one number, and all that those of its kind look at."""
+    last, second = (history(places, position, back, part).astype(np.uint32) for back in (1, 2))
+    before = last * np.uint32(KINDS + 1) + second
+    return before, (places[part] // SIDE + 1).astype(np.uint32) * np.uint32((KINDS + 1) ** 2) + before
+
+
+def weight_rows(code: np.ndarray, inner: int) -> list[np.ndarray]:
+    """The weight row of each feature for these contexts; ``inner`` is 1 for those that tell kinds of a class apart."""
+    code = code.astype(np.uint64)
+    own, past = code // (KINDS + 1) ** 2, {1: code // (KINDS + 1) % (KINDS + 1), 2: code % (KINDS + 1)}
+    rows = []
+    for number, (backs, kind) in enumerate(FEATURES):
+        if kind == inner:
+            row = own + np.uint64(1000 * number)
+            for back in backs:
+                row = row * np.uint64(KINDS + 1) + past[back]
+            rows.append((row * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(49)).astype(np.intp))
+    return rows
+
+
 class MaxEnt:
     def __init__(self, weights: np.ndarray | None = None):
         self.weights = np.zeros((ROWS, SIDE), np.float32) if weights is None else weights
 
-    def _rows(self, places: np.ndarray, position: np.ndarray) -> Iterator[tuple[slice, list[np.ndarray], list[np.ndarray]]]:
-        """For each batch of words, the weight rows of the class features and of the kind features."""
-        for part in in_batches(places):
-            past = {back: history(places, position, back, part).astype(np.uint64) for back in (1, 2)}
-            own = (places[part] // SIDE + 1).astype(np.uint64)
-            rows: tuple[list, list] = ([], [])
-            for number, (backs, inner) in enumerate(FEATURES):
-                code = own * np.uint64(inner) + np.uint64(1000 * number)
-                for back in backs:
-                    code = code * np.uint64(KINDS + 1) + past[back]
-                rows[inner].append((code * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(49)).astype(np.uint16))
-            yield part, *rows
-
     def _shares(self, rows: list[np.ndarray]) -> np.ndarray:
-        score = self.weights[rows[0]]
-        for row in rows[1:]:
-            score += self.weights[row]
-        score -= score.max(axis=1, keepdims=True)
-        np.exp(score, out=score)
-        score /= score.sum(axis=1, keepdims=True)
-        return score
+        """Probabilities by the weights of these rows, one column for each context."""
+        out = np.empty((SIDE, len(rows[0])), np.float32)
+        for at in range(0, len(rows[0]), FEW):
+            score = self.weights.take(rows[0][at:at + FEW], axis=0)
+            for row in rows[1:]:
+                score += self.weights.take(row[at:at + FEW], axis=0)
+            score = np.ascontiguousarray(score.T)
+            score -= score.max(axis=0)
+            np.exp(score, out=score)
+            np.divide(score, score.sum(axis=0), out=out[:, at:at + FEW])
+        return out
 
     def log10(self, places: np.ndarray, position: np.ndarray) -> np.ndarray:
         """Logarithm of the probability of each word's kind."""
         out = np.empty(len(places))
-        for part, outer, inner in self._rows(places, position):
-            at = np.arange(len(outer[0]))
-            chance = self._shares(outer)[at, places[part] // SIDE].astype(np.float64) * self._shares(inner)[at, places[part] % SIDE]
+        for part in in_batches(places, SORTED):
+            chance = np.ones(part.stop - part.start)
+            for inner, code in enumerate(contexts(places, position, part)):
+                right = places[part] % SIDE if inner else places[part] // SIDE
+                order = np.argsort(code)  # brings equal contexts together, so that few are worked out twice
+                for some in in_batches(order):
+                    at = order[some]
+                    different, which = np.unique(code[at], return_inverse=True)
+                    chance[at] *= self._shares(weight_rows(different, inner))[right[at], which]
             out[part] = np.log10(np.maximum(chance, 1e-30))
         return out
 
     def learn(self, places: np.ndarray, position: np.ndarray, seen: np.ndarray, rate: float = 1.0) -> None:
         """One gradient step for each batch of words. ``seen`` sums up each row's squared gradients and damps its steps."""
-        for part, outer, inner in self._rows(places, position):
-            at = np.arange(len(outer[0]))
-            for rows, right in ((outer, places[part] // SIDE), (inner, places[part] % SIDE)):
-                error = self._shares(rows)
-                error[at, right] -= 1
+        there, number = np.zeros(ROWS, bool), np.empty(ROWS, np.intp)  # the rows of one feature, numbered without gaps
+        for part in in_batches(places):
+            for inner, code in enumerate(contexts(places, position, part)):
+                right = places[part] % SIDE if inner else places[part] // SIDE
+                different, which, times = np.unique(code, return_inverse=True, return_counts=True)
+                rows = weight_rows(different, inner)
+                error = self._shares(rows) * times.astype(np.float32)
+                np.subtract.at(error.reshape(-1), right.astype(np.int64) * len(different) + which, np.float32(1))
                 for row in rows:
-                    order = np.argsort(row, kind="stable")
-                    ranked = row[order]
-                    first = np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1]))
-                    step, touched = np.add.reduceat(error[order], first, axis=0), ranked[first]
-                    seen[touched] += np.einsum("ij,ij->i", step, step)
-                    self.weights[touched] -= rate * step / np.sqrt(seen[touched] + 1)[:, None]
+                    there[row] = True
+                    touched = np.flatnonzero(there)
+                    there[touched] = False
+                    number[touched] = np.arange(len(touched))
+                    mine = number[row]
+                    step = np.empty((SIDE, len(touched)), np.float32)
+                    for at, errors in enumerate(error):
+                        step[at] = np.bincount(mine, errors, len(touched))
+                    seen[touched] += np.einsum("ij,ij->j", step, step)
+                    self.weights[touched] -= (rate * step / np.sqrt(seen[touched] + 1)).T

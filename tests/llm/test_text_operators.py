@@ -437,3 +437,37 @@ def test_long_blocks_are_scored_in_little_memory():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 40_000_000  # 16 of them are the result
+
+
+def test_equal_contexts_are_worked_out_once(monkeypatch):
+    worked, shares = [], maxent.MaxEnt._shares
+    monkeypatch.setattr(maxent.MaxEnt, "_shares", lambda self, rows: worked.append(len(rows[0])) or shares(self, rows))
+    places, position = np.arange(100_000, dtype=np.uint16) % 6 * 40, np.arange(100_000, dtype=np.int32)
+    model = maxent.MaxEnt()
+    model.learn(places, position, np.zeros(maxent.ROWS, np.float32))
+    model.log10(places, position)
+    assert sum(worked) < 1000
+
+
+def test_learning_and_scoring_follow_the_softmax_of_each_word():
+    chance = np.random.default_rng(5)
+    places, position = (chance.integers(0, 90, 600) * 11).astype(np.uint16), (np.arange(600) % 50).astype(np.int32)
+    start = chance.normal(size=(maxent.ROWS, maxent.SIDE)).astype(np.float32)
+    model, expected, seen = maxent.MaxEnt(start.copy()), start.astype(float), np.zeros(maxent.ROWS)
+    scores = np.zeros(600)
+    for inner, right in enumerate((places // maxent.SIDE, places % maxent.SIDE)):
+        rows = np.array(maxent.weight_rows(maxent.contexts(places, position, slice(0, 600))[inner], inner))
+        for weights in (start, expected):
+            shares = np.exp(weights[rows].sum(axis=0))
+            shares /= shares.sum(axis=1, keepdims=True)
+            if weights is start:
+                scores += np.log10(shares[np.arange(600), right])
+        shares[np.arange(600), right] -= 1
+        for feature in rows:
+            for row in set(feature.tolist()):
+                step = shares[feature == row].sum(axis=0)
+                seen[row] += step @ step
+                expected[row] -= step / np.sqrt(seen[row] + 1)
+    assert model.log10(places, position) == pytest.approx(scores, abs=1e-4)
+    model.learn(places, position, np.zeros(maxent.ROWS, np.float32))
+    assert model.weights == pytest.approx(expected, abs=1e-4)
