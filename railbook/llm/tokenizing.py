@@ -1,12 +1,13 @@
 """Fast exact encoding with a ``tokenizers`` file.
 
-Byte-level and word BPE never join characters across the start of a run of white
-space, so a text can be cut there and each chunk encoded on its own. Chunks repeat
-a lot, so a worker remembers the ids of those it has seen. New chunks of a text are
-encoded in one call, and the ids are cut apart again.
+tiktoken merges whole texts several times faster than tokenizers and gives the same ids,
+for the two kinds of BPE file that it can follow:
 
-Where the merges of a file stand in the order of their ids, tiktoken applies them to the
-new chunks, as it does so several times faster and gives the same ids.
+- byte-level BPE, which cuts a text by one pattern and changes nothing in it;
+- word BPE, which normalises a text, drops its white space and marks the end of each word.
+  Here the words are parted first, and a blank behind each one stands for that mark.
+
+tokenizers encodes texts that hold an added token, and all texts for any other file.
 """
 
 from __future__ import annotations
@@ -15,21 +16,27 @@ import functools
 import json
 import os
 import re
-
-import numpy as np
-
-# One run of white space with the characters after it.
-CHUNK = re.compile(r"\s*\S+|\s+")
-# Python counts these control characters as white space, tokenizers do not.
-CONTROL = re.compile("[\x1c-\x1f]")
+from array import array
+from string import punctuation
 
 WORD_END = "</w>"  # end of the last token of a word, where a vocabulary marks it
-MARKS = ".,!?;:"
-SHORT = 100  # tiktoken slows down on longer words
-LATIN_END = "ɐ"  # letters before it are letters in every version of Unicode in use
 
 # How byte-level BPE cuts a text before it merges.
 BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# tiktoken gives up on runs of about a million blanks.
+BLANKS = 100_000
+LONG_BLANK = re.compile(rf"\s{{{BLANKS}}}")
+
+# How word BPE normalises a text and cuts it into words.
+NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+WORD = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+# What this pattern takes apart from letters, for the characters that UNUSUAL leaves.
+MARK = re.compile(r"'(?:[stmd]|re|ve|ll)|(?:[^\s\w]|_)+|[\d¹²³¼½¾]")
+# All but Latin and Cyrillic letters, Han, kana and common marks. On these, Python and tokenizers agree
+# about letters, digits and lower case, and none of them is composed with another.
+UNUSUAL = re.compile("[^\0-\x1b\x20-ɏЀ-џ‐-‧、。ぁ-ゖァ-ヺ一-龥]")
+# Python counts these control characters as white space, tokenizers do not.
+CONTROL = re.compile("[\x1c-\x1f]")
 
 
 def _byte_letters() -> dict[str, int]:
@@ -39,123 +46,98 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-def _merger(path: str, words: bool):
-    """The BPE model of a file as a tiktoken encoding, or None if the order of its merges isn't that of its ids.
-
-    In a vocabulary with word ends, a blank stands for the end.
-    """
+def _kind(file: dict) -> str | None:
+    """``bytes`` or ``words`` for a file whose steps are those described above, otherwise None."""
+    model, cut = file["model"], file.get("pre_tokenizer") or {}
+    options = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
+    if model.get("type") != "BPE" or any(model.get(o) for o in options) or file.get("truncation") or file.get("padding"):
+        return None
+    if cut.get("type") == "ByteLevel" and cut.get("use_regex", True) and not cut["add_prefix_space"]:
+        return None if file.get("normalizer") or model.get("end_of_word_suffix") else "bytes"
+    split, *letters = cut.get("pretokenizers") or [{}]
+    if (
+        model.get("end_of_word_suffix") == WORD_END
+        and (file.get("normalizer") or {}).get("normalizers") == NORMALIZERS
+        and split == {"type": "Split", "pattern": {"Regex": WORD}, "behavior": "Removed", "invert": True}
+        and [(x["type"], x.get("use_regex"), x.get("add_prefix_space")) for x in letters] == [("ByteLevel", False, False)]
+    ):
+        return "words"
+    return None
+
+
+def _merger(model: dict, words: bool):
+    """A BPE model as a tiktoken encoding, or None if the order of its merges isn't that of its ids."""
     import tiktoken
 
-    with open(path, encoding="utf-8") as file:
-        model = json.load(file)["model"]
-    pairs = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
-    made = [model["vocab"].get("".join(p), -1) for p in pairs]
-    if any(a >= b for a, b in zip(made, made[1:], strict=False)):
+    vocab, letters = model["vocab"], _byte_letters()
+    alphabet = [c + end for c in letters for end in (("", WORD_END) if words else ("",))]
+    merged = ["".join(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
+    order = [max(vocab.get(t, -1) for t in alphabet), *(vocab.get(t, -1) for t in merged)]
+    if any(t not in vocab for t in alphabet) or any(a >= b for a, b in zip(order, order[1:], strict=False)):
         return None
-    letters = _byte_letters()
     ranks = {}
-    for token, i in model["vocab"].items():
+    for token in alphabet + merged:
         body = token.removesuffix(WORD_END) if words else token
-        if all(c in letters for c in body):
-            ranks[bytes(letters[c] for c in body) + b" " * (body != token)] = i
+        ranks[bytes(map(letters.__getitem__, body)) + b" " * (body != token)] = vocab[token]
     return tiktoken.Encoding("merges", pat_str="[^ ]+ " if words else BYTE_LEVEL, mergeable_ranks=ranks, special_tokens={})
 
 
-class ChunkEncoder:
-    """Encodes texts to little-endian unsigned 32-bit ids, remembering up to ``limit`` chunks."""
+def _parted(word: str) -> str:
+    """A lower-case word without unusual characters, with blanks between its letters, digits and marks."""
+    bare = word.rstrip(punctuation)
+    if not bare or bare.isalpha():
+        return f"{bare} {word[len(bare) :]}"
+    return MARK.sub(r" \g<0> ", word)
+
 
-    def __init__(self, path: str, limit: int = 1_000_000):
+class TextEncoder:
+    """Encodes texts to little-endian unsigned 32-bit ids."""
+
+    def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.limit = limit
-        self.seen: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}  # chunks seen before the last half of the limit
-        # A tokenizer that drops white space and marks the ends of words can take many words in one call.
-        one, *others = self._each(["stop", " stop", "\n\tstop"])
-        self.words = others == [one, one]
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
-        self.merger = _merger(path, self.words)
-        self.sizes = np.zeros(self.tokenizer.get_vocab_size(), np.int64)  # bytes of each token
-        self.closes = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
-        for token, i in vocabulary.items():
-            self.sizes[i] = len(token)
-            self.closes[i] = token.endswith(WORD_END)
-
-    def _each(self, chunks: list[str]) -> list[bytes]:
-        coded = self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)
-        return [np.array(x.ids, dtype="<u4").tobytes() for x in coded]
-
-    def _cut(self, chunks: list[str], ids: list[int], ends: np.ndarray) -> dict[str, bytes]:
-        data = np.array(ids, dtype="<u4").tobytes()
-        ends = (ends * 4).tolist()
-        return {c: data[at:end] for c, at, end in zip(chunks, [0, *ends], ends, strict=False)}
-
-    def _words(self, words: list[str]) -> dict[str, bytes]:
-        """Ids of words of letters alone."""
-        text = " ".join(words)
-        ids = None
-        if self.merger and words:
-            plain = self.tokenizer.normalizer.normalize_str(text) if self.tokenizer.normalizer else text
-            if max(plain) < LATIN_END and plain.replace(" ", "").isalpha():
-                ids = self.merger.encode_ordinary(plain + " ")
-        if ids is None:
-            ids = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-        ends = np.flatnonzero(self.closes[np.array(ids, np.int64)]) + 1
-        return self._cut(words, ids, ends) if len(ends) == len(words) else {}
-
-    def _chunks(self, chunks: list[str]) -> dict[str, bytes]:
-        """Ids of chunks of byte-level BPE that begin with white space and end without it; of others, none."""
-        chunks = [c for c in chunks if len(c) <= SHORT and c[0].isspace() and not c[-1].isspace()]
-        if not chunks:
-            return {}
-        ids = self.merger.encode_ordinary("".join(chunks))
-        tokens = np.cumsum(self.sizes[np.array(ids, np.int64)])
-        size = np.cumsum([len(c.encode()) for c in chunks])
-        ends = np.searchsorted(tokens, size) + 1
-        return self._cut(chunks, ids, ends) if np.array_equal(tokens[ends - 1], size) else {}
-
-    def _known(self, chunk: str) -> bytes | None:
-        return self.seen.get(chunk) or self.older.get(chunk)
-
-    def _encode(self, chunks: list[str]) -> dict[str, bytes]:
-        """Ids of new chunks. Words of letters alone are encoded together, without the marks that follow them."""
-        if not self.words:
-            found = self._chunks(chunks) if self.merger and len(chunks) > 1 else {}
-            rest = [c for c in chunks if c not in found]
-            return found | dict(zip(rest, self._each(rest), strict=True))
-        bare = {c: c.rstrip(MARKS) for c in chunks}
-        found = self._words(list({w for w in bare.values() if len(w) <= SHORT and w.isalpha() and self._known(w) is None}))
-        for c, w in bare.items():
-            marks = c[len(w) :]
-            known = found.get(w) or self._known(w)
-            if known and marks and marks not in self.seen:
-                self.seen[marks] = self._each([marks])[0]
-            if known:
-                found[c] = known + self.seen[marks] if marks else known
-        rest = [c for c in chunks if c not in found]
-        return found | dict(zip(rest, self._each(rest), strict=True))
+        with open(path, encoding="utf-8") as opened:
+            file = json.load(opened)
+        kind = _kind(file)
+        self.words = kind == "words"
+        self.merger = _merger(file["model"], self.words) if kind else None
+        self._unusual = functools.lru_cache(maxsize=100_000)(self._parted_by_tokenizer)
+
+    def _parted_by_tokenizer(self, word: str) -> str:
+        plain = self.tokenizer.normalizer.normalize_str(word)
+        return " ".join(plain[a:b] for _, (a, b) in self.tokenizer.pre_tokenizer.pre_tokenize_str(plain))
+
+    def _word_text(self, text: str) -> str | None:
+        """The normalised words of a text, each with a blank behind it; None if Python would cut it elsewhere."""
+        if not UNUSUAL.search(text):
+            words = [w if w.isalpha() else _parted(w) for w in text.lower().split()]
+        elif CONTROL.search(text):
+            return None
+        else:
+            words = [self._unusual(w) if UNUSUAL.search(w) else _parted(w.lower()) for w in text.split()]
+        return " ".join(words) + " "
+
+    def _mergeable(self, text: str) -> str | None:
+        """A text as tiktoken takes it, or None if tokenizers must encode it."""
+        if self.merger is None or any(a in text for a in self.added):
+            return None
+        if self.words:
+            return self._word_text(text)
+        return None if len(text) >= BLANKS and LONG_BLANK.search(text) else text
 
     def encode(self, text: str) -> bytes:
-        if CONTROL.search(text) or any(a in text for a in self.added):
-            return self._each([text])[0]
-        chunks = text.split() if self.words else CHUNK.findall(text)
-        ids = list(map(self.seen.get, chunks))
-        if None in ids:
-            new = {c for c, i in zip(chunks, ids, strict=True) if i is None}
-            coded = {c: self.older[c] for c in new if c in self.older}
-            if len(coded) < len(new):
-                coded |= self._encode([c for c in new if c not in coded])
-            ids = [coded[c] if i is None else i for c, i in zip(chunks, ids, strict=True)]
-            if 2 * (len(self.seen) + len(coded)) > self.limit:
-                self.older, self.seen = self.seen, {}
-            self.seen.update((c, i) for c, i in coded.items() if len(c) <= 40)
-        return b"".join(ids)
+        plain = self._mergeable(text)
+        if plain is None:
+            ids = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        else:
+            ids = self.merger.encode_ordinary(plain)
+        return array("I", ids).tobytes()
 
 
 @functools.lru_cache(maxsize=2)
-def encoder(path: str) -> ChunkEncoder:
+def encoder(path: str) -> TextEncoder:
     """The encoder of a file, kept for the life of the Python worker."""
-    return ChunkEncoder(path)
+    return TextEncoder(path)

@@ -18,6 +18,7 @@ from railbook.llm.common import tokenizer_file
 from railbook.llm.components import components
 from railbook.llm.order import with_next
 from railbook.llm.rans import Coder, frequencies
+from railbook.llm.tokenizing import encoder
 
 WORDS = np.array("the of a river stone walks quickly under seven green lamps while old maps fold Near café Straße 12 end. so".split())
 
@@ -67,6 +68,28 @@ def test_packing_keeps_every_token_once(docs, rows):
     assert packing.pack_documents(docs.limit(0), path).count() == 0
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_ids_are_those_of_the_library(name):
+    coder = encoder(tokenizer_file(name))
+    letters = [chr(c) for c in range(0x3200) if not 0xD800 <= c < 0xE000]
+    texts = [f"{a}{c}{b}" for c in letters for a, b in (("", ""), ("ab", "cd"), ("x'", "s 1"))]
+    texts += ["it's we'LL ''s can't__stop 12½ ...", "ΌΣΟΣ e\u0301 \u212b 東京 🙂", " " * 1_200_000, "<|endoftext|> end", "q" * 3000]
+    coded = coder.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    assert [t for t, c in zip(texts, coded, strict=True) if coder.encode(t) != np.array(c.ids, "<u4").tobytes()] == []
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_new_words_are_encoded_without_being_kept(name):
+    coder = encoder(tokenizer_file(name))
+    coder.encode("warm up")
+    tracemalloc.start()
+    for i in range(100):
+        coder.encode(" ".join("".join(chr(97 + int(d)) for d in str(n)) for n in range(i * 1000, i * 1000 + 1000)))
+    kept, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert kept < 1_000_000
+
+
 def test_token_store_round_trip(spark, docs, rows, scratch_dir):
     from tokenizers import Tokenizer
 
